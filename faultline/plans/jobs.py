@@ -10,14 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.functions.codes import is_error, is_warning
+from faultline.functions.times import event_time as event_time_of
+from faultline.functions.times import parse_report_time, window_bounds
+from faultline.operators import analytics as A
 from faultline.operators import counts as C
+from faultline.operators import periods as P
+from faultline.operators import snapshots as S
+from faultline.operators import workflow as W
 from faultline.operators.filters import (
+    filter_key_range,
     filter_recent,
     filter_status,
     filter_system_history,
     system_history_bounds,
 )
-from faultline.operators.versions import current_rows
+from faultline.operators.payload import keep_rows, with_payload
+from faultline.operators.versions import current_rows, earliest_rows
 from faultline.plans import reports as R
 from faultline.sources.sinks import read_count_history as _read_count_history
 from faultline.sources.tables import read_table
@@ -165,3 +174,243 @@ def read_count_history(spark: SparkSession, folder: str) -> DataFrame:
     """Stored count snapshots without the row id."""
     return _read_count_history(spark, read_table(spark, folder, "count_snapshots"))
 
+
+
+# -- shared inputs ------------------------------------------------------------
+
+def _updates(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "status_updates")
+
+
+def _keep(df: DataFrame, condition, columns) -> DataFrame:
+    return keep_rows(df, condition, columns)
+
+
+def _counted_in_range(spark: SparkSession, folder: str, columns=("row_key", "err_id"),
+                      event_time: bool = False) -> DataFrame:
+    """Current in-range rows that feed the counts (usable payload, non-blank id)."""
+    rows = R.all_rows(_messages(spark, folder))
+    if event_time:
+        rows = rows.withColumn("event_time", event_time_of("create_date"))
+    return _keep(rows, F.col("counted"), columns)
+
+
+def _counted_whole_table(spark: SparkSession, folder: str, columns,
+                         fields=("errId",)) -> DataFrame:
+    """Current rows of the whole table (no key range) that feed the counts."""
+    rows = with_payload(current_rows(_messages(spark, folder)), fields)
+    rows = rows.withColumn("event_time", event_time_of("create_date"))
+    return _keep(rows, F.col("counted"), columns)
+
+
+# -- workflow -------------------------------------------------------------------
+
+def apply_status_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Current messages carrying the latest status from the change log."""
+    return W.apply_status_updates(current_rows(_messages(spark, folder)), _updates(spark, folder))
+
+
+def status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per system: in-range messages by workflow state after applying changes."""
+    current = R.current_in_range(_messages(spark, folder))
+    return W.status_funnel(W.apply_status_updates(current, _updates(spark, folder)))
+
+
+def _resolution(spark: SparkSession, folder: str) -> DataFrame:
+    msgs = R.current_in_range(_messages(spark, folder), columns=["row_key", "create_date",
+                                                                  "process_status", "mes_value",
+                                                                  "write_ts"])
+    timed = msgs.select("row_key", event_time_of("create_date").alias("event_time")).where(
+        F.col("event_time").isNotNull())
+    return W.resolution_seconds(timed, _updates(spark, folder))
+
+
+def resolution_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per system: resolved messages and exact nearest-rank p50/p90 seconds."""
+    q = W.exact_quantiles(_resolution(spark, folder), "sys_code", "seconds",
+                          {"p50_seconds": 0.5, "p90_seconds": 0.9})
+    return q.select("sys_code", "resolved", "p50_seconds", "p90_seconds")
+
+
+def approx_resolution_quantiles(spark: SparkSession, folder: str,
+                                accuracy: int = 10_000) -> DataFrame:
+    """Per system: resolved count and sketch-based p50/p90/p99 seconds."""
+    q = _resolution(spark, folder).groupBy("sys_code").agg(
+        F.count(F.lit(1)).alias("resolved"),
+        F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy).alias("_q"))
+    return q.select("sys_code", "resolved",
+                    F.col("_q")[0].alias("p50_seconds"),
+                    F.col("_q")[1].alias("p90_seconds"),
+                    F.col("_q")[2].alias("p99_seconds"))
+
+
+def status_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages reopened after being marked done."""
+    return W.status_regressions(_updates(spark, folder))
+
+
+def handler_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes per handler and day, messages touched and closes."""
+    return W.handler_workload(_updates(spark, folder))
+
+
+def orphan_status_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes naming no stored message."""
+    return W.orphan_changes(_updates(spark, folder), _messages(spark, folder))
+
+
+def stuck_in_progress(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                      hours: int = 24) -> DataFrame:
+    """Messages in progress for at least ``hours`` as of ``as_of``."""
+    now = F.lit(parse_report_time(as_of)).cast("timestamp_ntz")
+    msgs = _messages(spark, folder).where(F.col("write_ts") <= now)
+    ups = _updates(spark, folder).where(F.col("updated_at") <= now)
+    applied = W.apply_status_updates(current_rows(msgs), ups)
+    limit = now - F.make_dt_interval(hours=F.lit(hours))
+    stuck = applied.where((F.col("process_status") == "1") & (F.col("status_time") <= limit))
+    waited = F.floor(F.timestamp_diff("SECOND", F.col("status_time"), now) / 3600)
+    return stuck.select("row_key", "status_time", waited.cast("bigint").alias("hours_waiting"))
+
+
+# -- message analytics ------------------------------------------------------------
+
+def level_flag_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per system, level and flag, across the whole table."""
+    return A.level_flag_matrix(_counted_whole_table(spark, folder, ["row_key", "err_id"]))
+
+
+def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Replays and extra versions per system."""
+    return A.duplicate_message_report(_messages(spark, folder))
+
+
+def key_payload_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose row key disagrees with their payload."""
+    rows = with_payload(current_rows(_messages(spark, folder)), ("errId", "sysCode", "busiCode"))
+    is_object = F.col("reason").isNull() | (F.col("reason") == "short_id")
+    kept = _keep(rows, is_object, ["row_key", "err_id", "sys_code", "busi_code"])
+    return A.key_payload_mismatches(kept)
+
+
+def system_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily dashboard row per system."""
+    rows = _counted_whole_table(spark, folder, ["err_id", "process_status", "event_time"])
+    return A.system_daily_summary(rows.where(F.col("event_time").isNotNull()))
+
+
+def business_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each business's share of its system's messages."""
+    return A.business_share(_counted_in_range(spark, folder))
+
+
+def top_error_codes(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The five most frequent error codes per system."""
+    return A.top_codes(_counted_in_range(spark, folder), k)
+
+
+def heavy_hitter_errors(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Error codes with at least one percent of all counted messages."""
+    return A.heavy_hitters(_counted_in_range(spark, folder), share)
+
+
+def new_error_codes(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                    minutes: int = MINUTES) -> DataFrame:
+    """Error codes first seen inside the recent window."""
+    lo, hi = window_bounds(as_of, minutes)
+    rows = _counted_in_range(spark, folder, ("err_id", "create_date"))
+    return A.new_codes(rows, lo, hi)
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """How late messages reach the store, per system."""
+    first = earliest_rows(_messages(spark, folder).select("row_key", "write_ts", "create_date"))
+    return A.late_arrivals(first.withColumn("event_time", event_time_of("create_date")))
+
+
+def approx_distinct_messages_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct messages per system and event day."""
+    rows = filter_key_range(_messages(spark, folder).select("row_key", "create_date"))
+    rows = rows.select("row_key", event_time_of("create_date").alias("event_time")).where(
+        F.col("event_time").isNotNull())
+    return A.approx_distinct_daily(rows)
+
+
+def window_over_window(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                       minutes: int = MINUTES) -> DataFrame:
+    """System counts of the recent window next to those of the window before."""
+    lo, hi = window_bounds(as_of, minutes)
+    prev_lo, _ = window_bounds(lo, minutes)
+    rows = R.all_rows(_messages(spark, folder))
+    cd = F.col("create_date")
+    in_cur = cd.isNull() | cd.between(lo, hi)
+    in_prev = cd.isNull() | cd.between(prev_lo, lo)
+    kept = _keep(rows, F.col("counted") & (in_cur | in_prev),
+                 [F.col("err_id"), in_cur.alias("in_cur"), in_prev.alias("in_prev")])
+    i = F.col("err_id")
+    return kept.groupBy(F.substring(i, 3, 2).alias("code")).agg(
+        F.count_if(F.col("in_cur") & is_warning(i)).alias("warn_count"),
+        F.count_if(F.col("in_cur") & is_error(i)).alias("error_count"),
+        F.count_if(F.col("in_prev") & is_warning(i)).alias("prev_warn_count"),
+        F.count_if(F.col("in_prev") & is_error(i)).alias("prev_error_count"))
+
+
+def _errors_with_time(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _counted_in_range(spark, folder, ("err_id", "event_time"), event_time=True)
+    return rows.where(is_error("err_id") & F.col("event_time").isNotNull()).select(
+        F.substring("err_id", 3, 2).alias("sys_code"), "event_time")
+
+
+def error_burst_sessions(spark: SparkSession, folder: str, gap_seconds: int = 300,
+                         min_errors: int = 20) -> DataFrame:
+    """Bursts of errors per system, gaps of at most five minutes."""
+    return A.error_sessions(_errors_with_time(spark, folder), gap_seconds, min_errors)
+
+
+def hourly_error_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Clock hours with errors above mean + 3 standard deviations of the system."""
+    return A.hourly_anomalies(_errors_with_time(spark, folder))
+
+
+def backlog_aging(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    """Backlog per system by age bucket, with the oldest age in days."""
+    rows = R.backlog_rows(_messages(spark, folder))
+    rows = rows.withColumn("event_time", event_time_of("create_date"))
+    return P.backlog_aging(_keep(rows, F.col("counted"), ["err_id", "event_time"]), as_of)
+
+
+def _period(spark: SparkSession, folder: str, period: str) -> DataFrame:
+    rows = _counted_in_range(spark, folder, ("err_id", "event_time"), event_time=True)
+    return P.period_report(rows, period)
+
+
+def period_report_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per clock hour of creation and code."""
+    return _period(spark, folder, "hour")
+
+
+def period_report_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per calendar day of creation and code."""
+    return _period(spark, folder, "day")
+
+
+def period_report_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per Monday-based week of creation and code."""
+    return _period(spark, folder, "week")
+
+
+# -- count snapshots ----------------------------------------------------------------
+
+def snapshot_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Run-over-run change of each code's stored counts."""
+    return S.snapshot_trend(read_table(spark, folder, "count_snapshots"))
+
+
+def snapshot_rerun_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Report runs appended to the count table more than once."""
+    return S.rerun_duplicates(read_table(spark, folder, "count_snapshots"))
+
+
+def count_reconciliation(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    """Latest stored backlog snapshot against a fresh backlog report."""
+    stored = S.latest_backlog_snapshot(read_table(spark, folder, "count_snapshots"))
+    return S.reconcile(stored, backlog_report(spark, folder, as_of))
