@@ -72,14 +72,15 @@ def count_occurrences(text: Column, pattern: Column) -> Column:
     return F.when(F.length(pattern) > 0, removed / F.length(pattern)).cast("bigint")
 
 
+def code_points(c: Column) -> Column:
+    """Array of the code points of a string, each as a one-character string."""
+    return F.regexp_extract_all(c, F.lit("(?s)."), 0)
+
+
 def common_prefix(a: Column, b: Column) -> Column:
-    """Longest common prefix of two strings, in code points."""
-    n = F.least(F.length(a), F.length(b))
-    same = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        F.lit(0),
-        lambda acc, i: F.when(
-            (acc == i - 1) & (i <= n) & (F.substring(a, i, 1) == F.substring(b, i, 1)), i
-        ).otherwise(acc),
-    )
-    return F.substring(a, 1, same)
+    """Longest common prefix of two strings, in code points (linear time)."""
+    same = F.zip_with(code_points(a), code_points(b),
+                      lambda x, y: F.coalesce(x == y, F.lit(False)))
+    first_diff = F.array_position(same, False)
+    n = F.when(first_diff == 0, F.size(same)).otherwise(first_diff - 1)
+    return F.substring(a, 1, n.cast("int"))

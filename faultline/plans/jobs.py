@@ -14,9 +14,11 @@ from faultline.functions.codes import is_error, is_warning
 from faultline.functions.times import event_time as event_time_of
 from faultline.functions.times import parse_report_time, window_bounds
 from faultline.operators import analytics as A
+from faultline.operators import catalog as K
 from faultline.operators import counts as C
 from faultline.operators import periods as P
 from faultline.operators import snapshots as S
+from faultline.operators import text as X
 from faultline.operators import workflow as W
 from faultline.operators.filters import (
     filter_key_range,
@@ -414,3 +416,78 @@ def count_reconciliation(spark: SparkSession, folder: str, as_of: str = AS_OF) -
     """Latest stored backlog snapshot against a fresh backlog report."""
     stored = S.latest_backlog_snapshot(read_table(spark, folder, "count_snapshots"))
     return S.reconcile(stored, backlog_report(spark, folder, as_of))
+
+
+# -- text and catalog ---------------------------------------------------------------
+
+TEXT_FIELD_NAMES = ("errId", "sysCode", "busiDesc", "errDesc", "throwableDesc", "sysErrDesc")
+
+
+def _decoded(spark: SparkSession, folder: str, fields=TEXT_FIELD_NAMES) -> DataFrame:
+    """Current rows with a usable payload and the named fields."""
+    rows = with_payload(current_rows(_messages(spark, folder).select(*R.MESSAGE_COLUMNS)), fields)
+    cols = ["row_key"] + [c for c in rows.columns
+                          if c not in R.MESSAGE_COLUMNS and c not in ("reason", "counted")]
+    return _keep(rows, F.col("reason").isNull(), cols)
+
+
+def _catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "busi_catalog")
+
+
+def text_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, blanks, character classes and lengths of the free-text fields per system."""
+    return X.text_quality_profile(_decoded(spark, folder, ("errId", "sysCode", "busiDesc",
+                                                           "errDesc", "throwableDesc")))
+
+
+def keyword_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and occurrences per keyword rule and system."""
+    return X.keyword_rule_hits(_decoded(spark, folder), read_table(spark, folder, "keyword_rules"))
+
+
+def exception_class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per system and exception class."""
+    return X.exception_class_counts(_decoded(spark, folder, ("errId", "sysCode", "throwableDesc")))
+
+
+def throwable_signatures(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct failure shapes (first line, digits masked) per system."""
+    return X.throwable_signatures(_decoded(spark, folder, ("errId", "sysCode", "throwableDesc")))
+
+
+def scrub_message_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail texts rewritten with the scrub rules."""
+    return X.scrub_text(_decoded(spark, folder, ("errId", "throwableDesc")),
+                        read_table(spark, folder, "scrub_rules"))
+
+
+def normalize_create_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload creation times in one timestamp, canonical text and validity flag."""
+    return X.normalize_create_dates(_decoded(spark, folder, ("errId", "createDate")))
+
+
+def clean_business_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows with standardized labels."""
+    return K.clean_business_labels(_catalog(spark, folder))
+
+
+def catalog_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog pairs stored with more than one spelling of their label."""
+    return K.label_conflicts(_catalog(spark, folder))
+
+
+def merge_business_catalog(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                           minutes: int = MINUTES) -> DataFrame:
+    """The recent window's catalog upserted into the stored catalog."""
+    return K.merge_catalog(recent_catalog(spark, folder, as_of, minutes), _catalog(spark, folder))
+
+
+def near_duplicate_labels(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
+    """Label pairs of one system within ``max_edits`` edits."""
+    return K.near_duplicate_labels(_catalog(spark, folder), max_edits)
+
+
+def label_clusters(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
+    """Clusters of cleaned labels per system joined through small edits."""
+    return K.label_clusters(_catalog(spark, folder), max_edits)
