@@ -117,8 +117,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: str = "sys_c
     its neighbours; the loop ends when no label changes.  Rounds checkpoint
     to the session's shared checkpoint folder so the lineage stays short.
     """
-    spark = nodes.sparkSession
-    spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    checkpoint_dir(nodes.sparkSession)
     both = edges.select(group, F.col("label_a").alias("src"), F.col("label_b").alias("dst")).union(
         edges.select(group, F.col("label_b").alias("src"), F.col("label_a").alias("dst")))
     both = both.checkpoint()

@@ -29,7 +29,10 @@ from faultline.operators.filters import (
 )
 from faultline.operators.payload import keep_rows, with_payload
 from faultline.operators.versions import current_rows, earliest_rows
+from faultline.plans import pipelines as PL
 from faultline.plans import reports as R
+from faultline.session import scratch_path
+from faultline.sources import records as rec
 from faultline.sources.sinks import read_count_history as _read_count_history
 from faultline.sources.tables import read_table
 
@@ -491,3 +494,34 @@ def near_duplicate_labels(spark: SparkSession, folder: str, max_edits: int = 2)
 def label_clusters(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
     """Clusters of cleaned labels per system joined through small edits."""
     return K.label_clusters(_catalog(spark, folder), max_edits)
+
+
+# -- record interchange and ingestion -----------------------------------------------
+
+def recent_tagged_records(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                          minutes: int = MINUTES) -> DataFrame:
+    """Recent counts and catalog rows as tagged JSON records."""
+    msgs = _messages(spark, folder)
+    return rec.tagged_union(R.recent_report(msgs, as_of, minutes),
+                            R.recent_catalog(msgs, as_of, minutes))
+
+
+def load_tagged_records(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                        minutes: int = MINUTES, records_path: str | None = None) -> DataFrame:
+    """Run the recent pipeline's record stage and read its count records back."""
+    path = records_path or scratch_path(spark, "recent-records")
+    counts, _ = PL.run_recent(_messages(spark, folder), as_of, minutes, path)
+    return counts
+
+
+def load_backlog_records(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                         records_path: str | None = None) -> DataFrame:
+    """Run the backlog pipeline's record stage and read its records back."""
+    path = records_path or scratch_path(spark, "backlog-records")
+    return PL.run_backlog(_messages(spark, folder), _roster(spark, folder), as_of, path)
+
+
+def ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, deduplicated message rows with their event date."""
+    clean, _ = PL.ingested(_messages(spark, folder))
+    return clean

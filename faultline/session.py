@@ -8,17 +8,31 @@ from pyspark.sql import SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Streaming state and iterative jobs write there, so it must be a folder
-    every executor can reach (HDFS, S3, a shared mount), never a local one.
+    Streaming state, iterative jobs and staged record folders write there, so
+    it must be a folder every executor can reach (HDFS, S3, a shared mount).
+    When the session names none, a folder inside the SQL warehouse (the
+    cluster's shared table storage) is used and registered as the session's
+    checkpoint folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = warehouse.rstrip("/") + "/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh, uniquely named folder under the shared checkpoint folder."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def build_session(app: str = "faultline", master: str | None = None, **conf) -> SparkSession:
     """A session with the settings the reports are tuned for.
 

@@ -19,7 +19,11 @@ from pyspark.sql import types as T
 
 from faultline.schema import TAG_CATALOG, TAG_COUNTS
 
-_NULL_STR = F.lit(None).cast("string")
+
+
+def _null_str() -> Column:
+    return F.lit(None).cast("string")
+
 _JSON_OPTS = {"ignoreNullFields": "false"}
 
 COUNT_RECORD = T.StructType([
@@ -59,8 +63,8 @@ def catalog_record(df: DataFrame) -> Column:
         F.lit(None).cast("bigint").alias("id"),
         F.col("busi_code").alias("busiCode"),
         F.col("busi_desc").alias("busiDesc"),
-        _NULL_STR.alias("sysId"),
-        _NULL_STR.alias("sysDesc"),
+        _null_str().alias("sysId"),
+        _null_str().alias("sysDesc"),
         F.col("sys_code").alias("sysCode"),
     ), _JSON_OPTS)
 
@@ -122,13 +126,13 @@ def read_tagged_records(spark: SparkSession, path: str, tag: str = TAG_COUNTS) -
     """
     lines = spark.read.text(path)
     parts = F.split(F.col("value"), "\t", 3)
-    kept = lines.select(parts.alias("p")).where(_java_trim(F.col("p")[1]) == F.lit(tag))
+    kept = lines.select(parts.alias("p")).where(_java_trim(F.get(F.col("p"), 1)) == F.lit(tag))
     if tag == TAG_CATALOG:
-        parsed = F.from_json(F.col("p")[2], CATALOG_RECORD)
+        parsed = F.from_json(F.get(F.col("p"), 2), CATALOG_RECORD)
         return kept.select(parsed["busiCode"].alias("busi_code"),
                            parsed["busiDesc"].alias("busi_desc"),
                            parsed["sysCode"].alias("sys_code"))
-    parsed = F.from_json(F.col("p")[2], COUNT_RECORD)
+    parsed = F.from_json(F.get(F.col("p"), 2), COUNT_RECORD)
     return kept.select(*_count_columns(parsed))
 
 
@@ -139,7 +143,7 @@ def read_count_records(spark: SparkSession, path: str, keyed: bool = True) -> Da
     """
     if keyed:
         lines = spark.read.text(path)
-        text = F.split(F.col("value"), "\t", 2)[1]
+        text = F.get(F.split(F.col("value"), "\t", 2), 1)
         return lines.select(*_count_columns(F.from_json(text, COUNT_RECORD)))
     df = spark.read.schema(COUNT_RECORD).json(path)
     return df.select(F.col("code"), F.col("warnCount").alias("warn_count"),
