@@ -53,14 +53,19 @@ def event_time(c: str | Column) -> Column:
     return F.when(c.rlike(_STRICT), made)
 
 
+def as_utc_instant(ntz: Column) -> Column:
+    """A TIMESTAMP_NTZ read as UTC wall-clock time, as a zone-aware TIMESTAMP.
+
+    Watermarks need the zone-aware type; the conversion goes through
+    microseconds since the epoch, so it does not depend on the session zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ntz))
+
+
 def event_instant(c: str | Column) -> Column:
-    """The same parse read as UTC, as a zone-aware TIMESTAMP for watermarks."""
-    ntz = event_time(c)
-    seconds = (
-        F.datediff(F.to_date(ntz), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
-        + F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.second(ntz)
-    )
-    return F.timestamp_seconds(seconds)
+    """The strict event-time parse read as UTC, as a zone-aware TIMESTAMP."""
+    return as_utc_instant(event_time(c))
 
 
 def floor_seconds_between(start: Column, end: Column) -> Column:
