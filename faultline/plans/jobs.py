@@ -403,6 +403,16 @@ def period_report_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return _period(spark, folder, "week")
 
 
+def period_report_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per calendar month of creation and code."""
+    return _period(spark, folder, "month")
+
+
+def period_report(spark: SparkSession, folder: str, period: str = "day") -> DataFrame:
+    """Counts per period (hour ... year, or all) of creation and code."""
+    return _period(spark, folder, period)
+
+
 # -- count snapshots ----------------------------------------------------------------
 
 def snapshot_trend(spark: SparkSession, folder: str) -> DataFrame:
