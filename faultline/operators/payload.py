@@ -57,14 +57,21 @@ def payload_reason(mes_value: Column, parsed: Column) -> Column:
     )
 
 
-def with_payload(df: DataFrame, fields=None, source: str = "mes_value") -> DataFrame:
+def with_payload(df: DataFrame, fields=None, source: str = "mes_value",
+                 on_error: str = "quarantine") -> DataFrame:
     """Add the requested payload fields (snake_case), ``reason`` and ``counted``.
 
     ``reason`` is NULL for a usable payload; ``counted`` is true when the
     payload is usable and its id is not blank, i.e. the row feeds the counts.
     The parse happens in one projection; filter on ``reason``/``counted``
     afterwards (or use :func:`keep_counted`).
+
+    ``on_error='fail'`` makes a malformed payload fail the job instead.  The
+    check sits inside the ``err_id`` expression, which every count reads, so
+    column pruning cannot drop it.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     names = ALL_FIELDS if fields is None else list(fields)
     if "errId" not in names:
         names = ["errId"] + names
@@ -72,6 +79,10 @@ def with_payload(df: DataFrame, fields=None, source: str = "mes_value") -> DataF
     p = F.col("_payload")
     reason = payload_reason(F.col(source), p)
     cols = [p[n].alias(_JSON_TO_COLUMN[n]) for n in names]
+    if on_error == "fail":
+        guard = F.raise_error(F.concat(F.lit("malformed payload ("), reason, F.lit(") at row key "),
+                                       F.coalesce(F.col("row_key"), F.lit("?"))))
+        cols[0] = F.when(reason.isNotNull(), guard).otherwise(p["errId"]).alias("err_id")
     out = parsed.select(*df.columns, *cols, reason.alias("reason"))
     return out.withColumn("counted", F.col("reason").isNull() & ~is_blank("err_id"))
 

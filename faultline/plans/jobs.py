@@ -378,7 +378,7 @@ def hourly_error_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def backlog_aging(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Backlog per system by age bucket, with the oldest age in days."""
-    rows = R.backlog_rows(_messages(spark, folder))
+    rows = R.backlog_rows(_messages(spark, folder), columns=R.MESSAGE_COLUMNS)
     rows = rows.withColumn("event_time", event_time_of("create_date"))
     return P.backlog_aging(_keep(rows, F.col("counted"), ["err_id", "event_time"]), as_of)
 

@@ -41,9 +41,17 @@ def current_in_range(messages: DataFrame, valid_only: bool = False,
     return current_rows(filter_key_range(messages.select(*columns), valid_only))
 
 
-def backlog_rows(messages: DataFrame, valid_only: bool = False, fields=("errId",)) -> DataFrame:
-    """Current in-range rows still waiting (status NULL or exactly '0'), decoded."""
-    rows = filter_status(current_in_range(messages, valid_only), STATUS_UNPROCESSED)
+BACKLOG_COLUMNS = ["row_key", "mes_value", "process_status", "write_ts"]
+
+
+def backlog_rows(messages: DataFrame, valid_only: bool = False, fields=("errId",),
+                 columns=BACKLOG_COLUMNS) -> DataFrame:
+    """Current in-range rows still waiting (status NULL or exactly '0'), decoded.
+
+    The creation time plays no part in the backlog, so by default it is not
+    read or shuffled.
+    """
+    rows = filter_status(current_in_range(messages, valid_only, columns), STATUS_UNPROCESSED)
     return with_payload(rows, fields)
 
 
