@@ -535,3 +535,19 @@ def ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, deduplicated message rows with their event date."""
     clean, _ = PL.ingested(_messages(spark, folder))
     return clean
+
+
+# -- open-ended analyses ------------------------------------------------------------
+
+def backlog_forecast(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                     days: int = 7) -> DataFrame:
+    """Next-day backlog per system: exact backlog now plus the recent mean net flow."""
+    from faultline.operators.forecast import backlog_forecast as forecast
+    return forecast(_messages(spark, folder), _updates(spark, folder),
+                    read_table(spark, folder, "count_snapshots"), as_of, days)
+
+
+def exception_text_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Families of similar exception texts across systems."""
+    from faultline.operators.clusters import exception_text_clusters as clusters
+    return clusters(_decoded(spark, folder, ("errId", "sysCode", "throwableDesc")))
