@@ -135,6 +135,8 @@ def handler_workload(updates: DataFrame) -> DataFrame:
 
 def orphan_changes(updates: DataFrame, messages: DataFrame) -> DataFrame:
     """Changes naming a row key that no stored message has."""
-    keys = messages.select("row_key")
+    # Distinct keys: partial aggregation folds a heavily replayed key before
+    # the shuffle, so no join partition inherits its copies.
+    keys = messages.select("row_key").distinct()
     return dedupe_changes(updates).join(keys, "row_key", "left_anti").select(
         "update_id", "row_key", "process_status", "updated_at", "handler")
