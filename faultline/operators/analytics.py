@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from faultline.functions.codes import is_error, is_warning
 from faultline.functions.times import floor_seconds_between
 from faultline.operators.periods import period_start
+from faultline.session import checkpoint_dir
 from faultline.schema import STATUS_UNPROCESSED
 
 
@@ -106,16 +107,22 @@ def top_codes(rows: DataFrame, k: int = 5) -> DataFrame:
 
 
 def heavy_hitters(rows: DataFrame, share: float = 0.01) -> DataFrame:
-    """Error codes holding at least ``share`` of all counted rows.
+    """Error codes holding at least ``share`` of all counted rows, in one pass.
 
-    Counts are exact (hash aggregate with partial aggregation, which spills
-    rather than growing without bound); the total is a scalar subquery
-    over the same aggregate.
+    Counts are exact (hash aggregation, partial before the shuffle, spilling
+    rather than growing without bound).  The per-code counts are checkpointed
+    to the shared checkpoint folder, so the messages are read once; the grand
+    total comes from the per-system totals, one row per system, so no step
+    gathers the codes in one task.
     """
+    checkpoint_dir(rows.sparkSession)
     per_code = rows.groupBy(F.substring("err_id", 3, 8).alias("code")).agg(
-        F.count(F.lit(1)).alias("est_rows"))
-    total = per_code.select(F.sum("est_rows")).scalar()
-    return per_code.where(F.col("est_rows") >= F.lit(share) * total)
+        F.count(F.lit(1)).alias("est_rows")).withColumn("_sys", F.substring("code", 1, 2))
+    per_code = per_code.checkpoint()
+    per_sys = per_code.groupBy("_sys").agg(F.sum("est_rows").alias("_n"))
+    totals = per_sys.select("_sys", F.sum("_n").over(Window.partitionBy()).alias("_total"))
+    return per_code.join(totals, "_sys").where(
+        F.col("est_rows") >= F.lit(share) * F.col("_total")).select("code", "est_rows")
 
 
 def new_codes(rows: DataFrame, lo: str, hi: str) -> DataFrame:
