@@ -111,3 +111,23 @@ def decode_ids(df: DataFrame, id_col: str = "err_id") -> DataFrame:
     paths = {name: F.when(~blank, code_path(id_col, w))
              for name, w in (("sys_path", 2), ("busi_path", 5), ("err_path", 8))}
     return df.withColumns({**parts, **paths})
+
+
+def decode_payloads(df: DataFrame, on_error: str = "fail", fields=None) -> DataFrame:
+    """The raw table as the thirteen message columns (or ``fields``).
+
+    ``on_error='fail'`` stops on a malformed payload; ``'quarantine'`` keeps
+    the row with its ``reason`` so callers can split good from bad.
+    """
+    return with_payload(df, fields, on_error=on_error)
+
+
+def drop_blank_ids(df: DataFrame, id_col: str = "err_id") -> DataFrame:
+    """Drop rows whose payload id is NULL, empty or only whitespace."""
+    return df.where(~is_blank(id_col))
+
+
+def add_code_paths(df: DataFrame, id_col: str = "err_id") -> DataFrame:
+    """Add the 2-, 5- and 8-character group codes cut from the id."""
+    return df.withColumns({name: code_path(id_col, w)
+                           for name, w in (("sys_path", 2), ("busi_path", 5), ("err_path", 8))})

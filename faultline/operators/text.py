@@ -256,3 +256,57 @@ def normalize_create_dates(decoded: DataFrame, column: str = "payload_create_dat
         F.date_format("create_ts", "yyyy-MM-dd HH:mm:ss").alias("create_text"),
         F.col("create_ts").isNotNull().alias("valid"))
 
+
+
+def profile_text_columns(df: DataFrame, cols, by=("sys_code",)) -> DataFrame:
+    """Data-quality counts per group and column (see :func:`text_quality_profile`)."""
+    fields = [(c, c) for c in cols]
+    keyed = df.select(*[F.col(b) for b in by], *[F.col(c) for c in cols])
+    if list(by) != ["sys_code"]:
+        keyed = keyed.withColumn("sys_code", F.concat_ws("|", *[F.col(b) for b in by]))
+    return text_quality_profile(keyed, fields)
+
+
+def match_keyword_rules(df: DataFrame, col: str, rules: DataFrame, by=("sys_code",)) -> DataFrame:
+    """Messages hit and occurrences per rule and group, for rules on one column.
+
+    ``rules`` has ``rule_id, match_kind, pattern, ignore_case, category``; its
+    size is checked before it is broadcast.
+    """
+    texts = df.select(*by, F.col(col).alias("text")).where(F.col("text").isNotNull())
+    r = checked_small(rules.select("rule_id", "match_kind", "pattern", "ignore_case", "category"))
+    ic = F.col("ignore_case")
+    t = F.when(ic, F.lower("text")).otherwise(F.col("text"))
+    p = F.when(ic, F.lower("pattern")).otherwise(F.col("pattern"))
+    hits = texts.join(r, rule_matches(F.col("text"), F.col("pattern"), F.col("match_kind"), ic))
+    occ = F.when(F.col("match_kind") == "contains", count_occurrences(t, p)).otherwise(F.lit(1))
+    return hits.groupBy("rule_id", *by, "category").agg(
+        F.count(F.lit(1)).alias("messages_hit"), F.sum(occ).cast("bigint").alias("occurrences"))
+
+
+def rewrite_text_columns(df: DataFrame, cols, rules: DataFrame) -> DataFrame:
+    """Apply the scrub rules to several text columns (one projection per step)."""
+    checked_small(rules)
+    spec = [r.asDict() for r in rules.collect()]
+    out = df
+    for step in scrub_steps(spec):
+        out = out.withColumns({c: step(F.col(c)) for c in cols})
+    return out
+
+
+def normalize_timestamps(df: DataFrame, col: str, layouts=None, default=None) -> DataFrame:
+    """Add ``<col>_ts``, ``<col>_text`` and ``<col>_valid`` from mixed-format text.
+
+    ``layouts`` is an ordered subset of the layouts in ``DATE_LAYOUTS``
+    (all by default); NULL text takes ``default`` (a layout-conforming text)
+    when given.
+    """
+    chosen = DATE_LAYOUTS if layouts is None else [d for d in DATE_LAYOUTS if d[1] in layouts]
+    c = F.col(col) if default is None else F.coalesce(F.col(col), F.lit(default))
+    ts = None
+    for regex, layout in chosen:
+        parsed = F.when(c.rlike(regex), _parse_layout(c, layout))
+        ts = parsed if ts is None else F.coalesce(ts, parsed)
+    return df.withColumns({f"{col}_ts": ts,
+                           f"{col}_text": F.date_format(ts, "yyyy-MM-dd HH:mm:ss"),
+                           f"{col}_valid": ts.isNotNull()})

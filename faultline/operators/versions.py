@@ -48,3 +48,15 @@ def current_rows(messages: DataFrame, versions: bool = False) -> DataFrame:
 def earliest_rows(messages: DataFrame) -> DataFrame:
     """One row per ``row_key``: its first stored version."""
     return _pick(messages, "row_key", EARLIEST_ORDER, F.min, False)
+
+
+def latest_per_key(df: DataFrame, version_col: str, key: str = "row_key") -> DataFrame:
+    """One row per key from a change log: the greatest ``version_col`` wins.
+
+    Ties on the version break on the row's other values (greatest first), so
+    the choice does not depend on input order.  Run it before status or time
+    filters, or an older version can come back once the newer is filtered.
+    """
+    rest = [c for c in df.columns if c not in (key, version_col)]
+    best = df.groupBy(key).agg(F.max(F.struct(version_col, *rest)).alias("_row"))
+    return best.select(key, *[F.col("_row")[c].alias(c) for c in [version_col] + rest])
