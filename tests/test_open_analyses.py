@@ -3,7 +3,7 @@
 import datetime as dt
 
 from faultline.plans import jobs
-from tests import reference_impl as ref
+from tests import plain_python as ref
 
 AS_OF = dt.datetime(2026, 3, 20, 12, 0, 30)
 LO, HI = "1" + "0" * 29, "20" + "9" * 28

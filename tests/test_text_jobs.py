@@ -3,7 +3,7 @@
 import pytest
 
 from faultline.plans import jobs
-from tests import reference_impl as ref
+from tests import plain_python as ref
 from tests.helpers import assert_same_rows
 
 
