@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultline.operators.filters import status_condition
-from faultline.operators.workflow import latest_changes
+from faultline.session import checkpoint_dir
 
 
 class KeyedLog:
@@ -88,7 +88,11 @@ class BacklogBySystem:
     """
 
     def __init__(self, current: DataFrame, path: str):
-        self.current = current.select("row_key", "process_status", "write_ts")
+        # The static side is computed once and checkpointed to the shared
+        # checkpoint folder, so batches join against stored rows instead of
+        # re-deriving the current versions, and a lost executor loses nothing.
+        checkpoint_dir(current.sparkSession)
+        self.current = current.select("row_key", "process_status", "write_ts").checkpoint()
         self.changes = KeyedLog(f"{path.rstrip('/')}/changes", ["row_key"], STATUS_TABLE)
         self.counts = KeyedLog(f"{path.rstrip('/')}/counts", ["sys_code"], BACKLOG_TABLE)
 
