@@ -149,11 +149,19 @@ def late_arrivals(first_rows: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_daily(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct row keys per system and day."""
+def approx_distinct_daily(rows: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct row keys per system and day, from HLL sketches.
+
+    The DataSketches HLL sketch keeps exact coupons while a group is small
+    and switches to registers (relative standard error about 0.8% at
+    ``lg_config_k=14``) as it grows, so small days are counted exactly and
+    large ones within a few tenths of a percent.  Sketches merge in partial
+    aggregation; no row keys are shuffled.
+    """
+    sketch = F.hll_sketch_agg("row_key", lg_config_k)
     return rows.groupBy(F.substring("row_key", 3, 2).alias("sys_code"),
                         F.to_date("event_time").alias("day")).agg(
-        F.approx_count_distinct("row_key", rsd).cast("double").alias("distinct_messages"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("distinct_messages"))
 
 
 def error_sessions(errors: DataFrame, gap_seconds: int = 300, min_errors: int = 20) -> DataFrame:
