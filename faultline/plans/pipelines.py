@@ -30,11 +30,23 @@ from faultline.sources import records as rec
 from faultline.sources.sinks import Target, append_catalog, append_counts, replace_snapshot
 
 
+def _write_quarantine(rows: DataFrame, path: str | None) -> None:
+    if path is not None:
+        bad = rows.where(F.col("reason").isNotNull()).select("row_key", "mes_value", "reason")
+        replace_snapshot(bad, path)
+
+
 def run_backlog(messages: DataFrame, roster: DataFrame, as_of: str, records_path: str,
-                counts_target: Target | None = None) -> DataFrame:
-    """Backlog report -> record folder -> count table.  Returns the loaded rows."""
+                counts_target: Target | None = None,
+                quarantine_path: str | None = None) -> DataFrame:
+    """Backlog report -> record folder -> count table.  Returns the loaded rows.
+
+    With ``quarantine_path`` the run's malformed payloads are written there
+    with their reason (replacing the previous run's).
+    """
     report = R.backlog_report(messages, as_of, roster)
     rec.write_records(report, records_path, tagged=False)
+    _write_quarantine(R.backlog_rows(messages), quarantine_path)
     loaded = rec.read_count_records(messages.sparkSession, records_path, keyed=True)
     if counts_target is not None:
         append_counts(loaded, counts_target)
@@ -43,9 +55,11 @@ def run_backlog(messages: DataFrame, roster: DataFrame, as_of: str, records_path
 
 def run_recent(messages: DataFrame, as_of: str, minutes: int, records_path: str,
                counts_target: Target | None = None,
-               catalog_target: Target | None = None) -> tuple[DataFrame, DataFrame]:
+               catalog_target: Target | None = None,
+               quarantine_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Recent counts and catalog -> tagged record folder -> count and catalog tables."""
     rows = R.recent_rows(messages, as_of, minutes, fields=R.CATALOG_FIELDS)
+    _write_quarantine(rows, quarantine_path)
     rows = keep_rows(rows, F.col("counted"),
                      ["row_key", "err_id", "sys_code", "busi_code", "busi_desc"])
     rows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -99,3 +113,21 @@ def run_ingest(spark: SparkSession, source: str, table_path: str, quarantine_pat
 def run_replace(df: DataFrame, path: str) -> None:
     """Replace a keyed table (merged catalog, merged message table) with ``df``."""
     replace_snapshot(df, path)
+
+
+def run_recent_extract(messages: DataFrame, as_of: str, minutes: int, path: str) -> None:
+    """Write the window's raw (key, payload) pairs to ``path`` in row-key order.
+
+    A range-partitioned sort: each file holds one contiguous key range and
+    the files' part numbers follow the key order.
+    """
+    from faultline.operators.filters import filter_recent
+
+    rows = filter_recent(R.current_in_range(messages), as_of, minutes)
+    replace_snapshot(rows.select("row_key", "mes_value").orderBy("row_key"), path)
+
+
+def run_decode(messages: DataFrame, path: str, quarantine_path: str) -> None:
+    """Write the decoded message table and, separately, the quarantined rows."""
+    replace_snapshot(R.decode_messages(messages), path)
+    replace_snapshot(R.quarantine(messages), quarantine_path)

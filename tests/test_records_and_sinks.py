@@ -96,3 +96,29 @@ def test_count_history_keeps_duplicates(spark, scratch_dir):
     t = Target(path=os.path.join(scratch_dir, "hist"))
     append_counts(df, t)
     assert read_count_history(spark, t).count() == 2
+
+
+def test_extract_files_follow_key_order(spark, sf001, scratch_dir):
+    path = os.path.join(scratch_dir, "extract")
+    pipelines.run_recent_extract(jobs._messages(spark, sf001), jobs.AS_OF, jobs.MINUTES, path)
+    parts = sorted(f for f in os.listdir(path) if f.endswith(".parquet"))
+    keys = []
+    for part in parts:
+        keys.extend(r.row_key for r in spark.read.parquet(os.path.join(path, part)).collect())
+    assert keys == sorted(keys)
+    assert keys == [r.row_key for r in jobs.recent_extract(spark, sf001).collect()]
+
+
+def test_decode_and_quarantine_outputs(spark, odd, scratch_dir):
+    out, bad = os.path.join(scratch_dir, "dec"), os.path.join(scratch_dir, "q")
+    pipelines.run_decode(jobs._messages(spark, odd), out, bad)
+    assert spark.read.parquet(out).count() == jobs.decode_messages(spark, odd).count()
+    assert _rows(spark.read.parquet(bad)) == _rows(jobs.payload_quarantine(spark, odd))
+
+
+def test_backlog_run_writes_quarantine(spark, odd, scratch_dir):
+    q = os.path.join(scratch_dir, "bq")
+    pipelines.run_backlog(jobs._messages(spark, odd), jobs._roster(spark, odd), jobs.AS_OF,
+                          os.path.join(scratch_dir, "br"), quarantine_path=q)
+    reasons = {r.reason for r in spark.read.parquet(q).collect()}
+    assert reasons and reasons <= {"missing_payload", "not_json", "not_object", "short_id"}
