@@ -153,7 +153,14 @@ def _replace_pass(text: Column, rules: list) -> Column:
 
     repl = F.transform(found, replacement)
     joined = F.array_join(F.zip_with(pieces, repl, lambda p, r: F.concat(p, F.coalesce(r, F.lit("")))), "")
-    return F.when(text.isNotNull(), joined)
+    # Most texts hold no match: byte-level substring tests decide, and only
+    # texts with a hit pay for the regex split.
+    hit = None
+    for r in live:
+        probe = F.contains(F.lower(text), F.lit(r["search"].lower())) if r["ignore_case"] \
+            else F.contains(text, F.lit(r["search"]))
+        hit = probe if hit is None else (hit | probe)
+    return F.when(hit, joined).otherwise(text)
 
 
 def _affix(text: Column, rule, start: bool) -> Column:
@@ -169,6 +176,28 @@ def _affix(text: Column, rule, start: bool) -> Column:
     return F.when(F.endswith(probe, lit), F.substring(text, 1, keep)).otherwise(text)
 
 
+def map_chars(text: Column, search: str, replacement: str) -> Column:
+    """Map each character of ``search`` to the one at the same position of
+    ``replacement``, deleting those without one.
+
+    When no target character is also a source character the mapping is a
+    chain of byte-level literal replacements, much cheaper than Spark's
+    per-character ``translate``; otherwise ``translate`` keeps the mapping
+    simultaneous.
+    """
+    pairs, seen = [], set()
+    for i, ch in enumerate(search):
+        if ch not in seen:
+            seen.add(ch)
+            pairs.append((ch, replacement[i] if i < len(replacement) else ""))
+    if {t for _, t in pairs} & seen:
+        return F.translate(text, search, replacement)
+    out = text
+    for src, dst in pairs:
+        out = F.replace(out, F.lit(src), F.lit(dst))
+    return out
+
+
 def scrub_steps(rules: list) -> list:
     """Scrub rules (dicts) as an ordered list of ``Column -> Column`` steps."""
     steps = []
@@ -187,7 +216,7 @@ def scrub_steps(rules: list) -> list:
             elif kind == "remove_end":
                 steps.append(lambda c, r=r: _affix(c, r, False))
             elif kind == "chars":
-                steps.append(lambda c, r=r: F.translate(c, r["search"] or "", r["replacement"] or ""))
+                steps.append(lambda c, r=r: map_chars(c, r["search"] or "", r["replacement"] or ""))
             else:
                 raise ValueError(f"unknown scrub rule kind {kind!r}")
     return steps

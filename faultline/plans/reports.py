@@ -24,7 +24,7 @@ from faultline.operators.filters import (
     filter_recent,
     filter_status,
 )
-from faultline.operators.payload import decode_ids, with_payload
+from faultline.operators.payload import decode_ids, keep_rows, with_payload
 from faultline.operators.versions import current_rows
 from faultline.schema import STATUS_UNPROCESSED
 
@@ -125,7 +125,7 @@ def drill_down_report(messages: DataFrame, parent: str, width: int = 11) -> Data
 def quarantine(messages: DataFrame) -> DataFrame:
     """Current rows whose payload no report can use, with the reason."""
     rows = with_payload(current_rows(messages.select(*MESSAGE_COLUMNS)), ("errId",))
-    return rows.where(F.col("reason").isNotNull()).select("row_key", "mes_value", "reason")
+    return keep_rows(rows, F.col("reason").isNotNull(), ["row_key", "mes_value", "reason"])
 
 
 DECODED_COLUMNS = [
@@ -144,7 +144,8 @@ def decode_messages(messages: DataFrame, fields=None) -> DataFrame:
     ``fields`` limits the payload fields parsed (for jobs that need a few).
     """
     rows = with_payload(current_rows(messages.select(*MESSAGE_COLUMNS)), fields)
-    decoded = decode_ids(rows.where(F.col("reason").isNull()))
+    keep = [c for c in rows.columns if c not in ("reason", "counted", "mes_value", "write_ts")]
+    decoded = decode_ids(keep_rows(rows, F.col("reason").isNull(), keep))
     if fields is None:
         return decoded.select(*DECODED_COLUMNS)
-    return decoded.drop("reason", "counted", "mes_value", "write_ts")
+    return decoded

@@ -102,3 +102,11 @@ def test_text_quality_profile_brute_force(spark, scale, request):
                 min((len(v) for v in nn), default=None), max((len(v) for v in nn), default=None),
                 prefix)
     assert got == expect
+
+
+def test_char_mapping_is_simultaneous(spark):
+    from faultline.operators.text import map_chars
+    df = spark.createDataFrame([("abcab",), (None,), ("x\t　y",)], "s string")
+    got = [tuple(r) for r in df.select(map_chars(df.s, "ab", "ba").alias("swap"),
+                                       map_chars(df.s, "\t　c", " ").alias("drop")).collect()]
+    assert got == [("bacba", "abab"), (None, None), ("x\t　y", "x y")]
