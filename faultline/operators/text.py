@@ -89,15 +89,23 @@ def keyword_rule_hits(decoded: DataFrame, rules: DataFrame) -> DataFrame:
     table on the field name; the match itself is the join condition, so
     only hits leave the join.
     """
-    texts = stack_fields(decoded, TEXT_FIELDS).where(F.col("text").isNotNull())
+    # Lower-case each text and pattern once, not once per (text, rule) pair.
+    texts = (stack_fields(decoded, TEXT_FIELDS).where(F.col("text").isNotNull())
+             .withColumn("text_lower", F.lower("text")))
     r = checked_small(rules.select("rule_id", "field", "match_kind", "pattern",
-                                   "ignore_case", "category"))
+                                   "ignore_case", "category")
+                      .withColumn("pattern_lower", F.lower("pattern")))
     ic = F.col("ignore_case")
-    t = F.when(ic, F.lower("text")).otherwise(F.col("text"))
-    p = F.when(ic, F.lower("pattern")).otherwise(F.col("pattern"))
-    hits = texts.join(r, on=(texts["field"] == r["field"])
-                      & rule_matches(F.col("text"), F.col("pattern"), F.col("match_kind"), ic))
-    occ = F.when(F.col("match_kind") == "contains", count_occurrences(t, p)).otherwise(F.lit(1))
+    t = F.when(ic, F.col("text_lower")).otherwise(F.col("text"))
+    p = F.when(ic, F.col("pattern_lower")).otherwise(F.col("pattern"))
+    kind = F.col("match_kind")
+    match = (F.when(kind == "contains", F.contains(t, p))
+             .when(kind == "starts_with", F.startswith(t, p))
+             .when(kind == "ends_with", F.endswith(t, p))
+             .when(kind == "equals", t == p)
+             .otherwise(F.lit(False)))
+    hits = texts.join(r, on=(texts["field"] == r["field"]) & match)
+    occ = F.when(kind == "contains", count_occurrences(t, p)).otherwise(F.lit(1))
     return hits.groupBy("rule_id", "sys_code", "category").agg(
         F.count(F.lit(1)).alias("messages_hit"),
         F.sum(occ).cast("bigint").alias("occurrences"),

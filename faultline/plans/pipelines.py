@@ -32,7 +32,7 @@ from faultline.sources.sinks import Target, append_catalog, append_counts, repla
 
 def _write_quarantine(rows: DataFrame, path: str | None) -> None:
     if path is not None:
-        bad = rows.where(F.col("reason").isNotNull()).select("row_key", "mes_value", "reason")
+        bad = keep_rows(rows, F.col("reason").isNotNull(), ["row_key", "mes_value", "reason"])
         replace_snapshot(bad, path)
 
 
@@ -86,11 +86,11 @@ def ingested(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows) of a raw export, one current row per key."""
     rows = with_payload(current_rows(messages.select(*R.MESSAGE_COLUMNS)), INGEST_FIELDS)
     err_id = F.when(~is_blank("err_id"), F.col("err_id"))
-    clean = rows.where(F.col("reason").isNull()).select(
+    clean = keep_rows(rows, F.col("reason").isNull(), [
         "row_key", err_id.alias("err_id"), "sys_code", "busi_code",
         F.substring(err_id, 1, 1).alias("level"), "create_date", "process_status",
-        F.to_date(event_time("create_date")).alias("event_date"))
-    bad = rows.where(F.col("reason").isNotNull()).select("row_key", "mes_value", "reason")
+        F.to_date(event_time("create_date")).alias("event_date")])
+    bad = keep_rows(rows, F.col("reason").isNotNull(), ["row_key", "mes_value", "reason"])
     return clean, bad
 
 
