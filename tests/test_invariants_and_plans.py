@@ -86,3 +86,12 @@ def test_clean_label_laws(spark, labels):
         assert r.c == r.cu or (r.c is not None and r.cu == r.c.upper().lower())
         if r.c is not None:
             assert r.c == r.c.strip(" \t\n　") and "  " not in r.c
+
+
+@pytest.mark.parametrize("name", ["decode_messages", "payload_quarantine", "ingest_messages",
+                                  "keyword_rule_hits", "count_hierarchy_all", "business_catalog_all",
+                                  "period_report_daily", "window_over_window", "text_quality_profile"])
+def test_payload_parsed_once(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert plan.count("from_json") == 1
+    assert "Python" not in plan
