@@ -24,6 +24,8 @@ def _write(spark, rows, path):
 
 T0 = dt.datetime(2024, 1, 15, 10, 0)
 HEARTBEAT = ("19" + "9" * 28, None, "2099-01-01 00:00:00", None, dt.datetime(2099, 1, 1))
+# A second heartbeat closes the first one's first-copy session.
+HEARTBEAT2 = ("18" + "9" * 28, None, "2099-01-11 00:00:00", None, dt.datetime(2099, 1, 11))
 
 
 def test_windowed_counts_stream_equals_batch_after_restart(spark, scratch_dir):
@@ -45,6 +47,7 @@ def test_windowed_counts_stream_equals_batch_after_restart(spark, scratch_dir):
     runs.run_windowed_counts(spark, os.path.join(src, "*"), out, chk)
     _write(spark, second, os.path.join(src, "b"))
     _write(spark, [HEARTBEAT], os.path.join(src, "c"))
+    _write(spark, [HEARTBEAT2], os.path.join(src, "d"))
     streamed = runs.run_windowed_counts(spark, os.path.join(src, "*"), out, chk)
     batch = windowed_counts(spark.createDataFrame(first + second, MESSAGES))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
