@@ -93,3 +93,10 @@ def test_normalize_timestamps_layouts(spark, text, expected):
     df = spark.createDataFrame([(text,)], "d string")
     r = normalize_timestamps(df, "d").first()
     assert r.d_text == expected and r.d_valid == (expected is not None)
+
+
+def test_command_line_lists_and_runs(spark, sf0001, capsys):
+    from faultline.__main__ import job_names, main
+    assert "backlog_report" in job_names() and "_messages" not in job_names()
+    assert main(["--list"]) == 0
+    assert "backlog_report" in capsys.readouterr().out
