@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.codes import is_error, is_warning
 from faultline.functions.times import event_time as event_time_of
-from faultline.functions.times import parse_report_time, window_bounds
+from faultline.functions.times import as_utc_instant, parse_report_time, window_bounds
 from faultline.operators import analytics as A
 from faultline.operators import catalog as K
 from faultline.operators import counts as C
@@ -40,6 +40,15 @@ AS_OF = "2026-03-20 12:00:30"
 MINUTES = 1440
 
 
+def _as_utc(df: DataFrame, *cols: str) -> DataFrame:
+    """Expose stored wall-clock times (no zone) as UTC instants (TIMESTAMP).
+
+    Work inside the jobs stays on TIMESTAMP_NTZ, so no arithmetic depends on
+    the session zone; only the published columns change type.
+    """
+    return df.withColumns({c: as_utc_instant(F.col(c)) for c in cols})
+
+
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "err_messages")
 
@@ -122,13 +131,14 @@ def drill_down_sys_err(spark: SparkSession, folder: str, parent: str = "12001")
 
 def current_messages(spark: SparkSession, folder: str) -> DataFrame:
     """One current version per row key, with the number of stored versions."""
-    return current_rows(_messages(spark, folder), versions=True).select(
+    rows = current_rows(_messages(spark, folder), versions=True).select(
         "row_key", "mes_value", "create_date", "process_status", "write_ts", "versions")
+    return _as_utc(rows, "write_ts")
 
 
 def key_range_messages(spark: SparkSession, folder: str, valid_only: bool = False) -> DataFrame:
     """Current messages whose key lies in the report range."""
-    return R.current_in_range(_messages(spark, folder), valid_only)
+    return _as_utc(R.current_in_range(_messages(spark, folder), valid_only), "write_ts")
 
 
 def unprocessed_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +222,8 @@ def _counted_whole_table(spark: SparkSession, folder: str, columns,
 
 def apply_status_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Current messages carrying the latest status from the change log."""
-    return W.apply_status_updates(current_rows(_messages(spark, folder)), _updates(spark, folder))
+    applied = W.apply_status_updates(current_rows(_messages(spark, folder)), _updates(spark, folder))
+    return _as_utc(applied, "status_time")
 
 
 def status_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +262,7 @@ def approx_resolution_quantiles(spark: SparkSession, folder: str,
 
 def status_regressions(spark: SparkSession, folder: str) -> DataFrame:
     """Messages reopened after being marked done."""
-    return W.status_regressions(_updates(spark, folder))
+    return _as_utc(W.status_regressions(_updates(spark, folder)), "done_at", "reopened_at")
 
 
 def handler_workload(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +272,7 @@ def handler_workload(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_status_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Changes naming no stored message."""
-    return W.orphan_changes(_updates(spark, folder), _messages(spark, folder))
+    return _as_utc(W.orphan_changes(_updates(spark, folder), _messages(spark, folder)), "updated_at")
 
 
 def stuck_in_progress(spark: SparkSession, folder: str, as_of: str = AS_OF,
@@ -274,7 +285,8 @@ def stuck_in_progress(spark: SparkSession, folder: str, as_of: str = AS_OF,
     limit = now - F.make_dt_interval(hours=F.lit(hours))
     stuck = applied.where((F.col("process_status") == "1") & (F.col("status_time") <= limit))
     waited = F.floor(F.timestamp_diff("SECOND", F.col("status_time"), now) / 3600)
-    return stuck.select("row_key", "status_time", waited.cast("bigint").alias("hours_waiting"))
+    return _as_utc(stuck.select("row_key", "status_time", waited.cast("bigint").alias("hours_waiting")),
+                   "status_time")
 
 
 # -- message analytics ------------------------------------------------------------
@@ -367,8 +379,9 @@ def _errors_with_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_burst_sessions(spark: SparkSession, folder: str, gap_seconds: int = 300,
                          min_errors: int = 20) -> DataFrame:
-    """Bursts of errors per system, gaps of at most five minutes."""
-    return A.error_sessions(_errors_with_time(spark, folder), gap_seconds, min_errors)
+    """Bursts of errors per system, gaps of at most five minutes (times in UTC)."""
+    sessions = A.error_sessions(_errors_with_time(spark, folder), gap_seconds, min_errors)
+    return _as_utc(sessions, "session_start", "session_end")
 
 
 def hourly_error_anomalies(spark: SparkSession, folder: str) -> DataFrame:

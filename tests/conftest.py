@@ -1,9 +1,15 @@
 import os
+import time
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Zone-aware timestamps reach Python as local wall-clock times; pin the
+# process zone so they read the same as the UTC text they came from.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
