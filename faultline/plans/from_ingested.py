@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.text import is_blank
-from faultline.functions.times import parse_report_time, window_bounds
+from faultline.functions.times import event_time, parse_report_time, window_bounds
+from faultline.operators import analytics, periods
 from faultline.operators.counts import count_hierarchy, fill_roster, stamp_report
 from faultline.operators.filters import key_range_condition, status_condition, window_condition
 from faultline.schema import STATUS_UNPROCESSED
@@ -40,3 +41,22 @@ def backlog_report(table: DataFrame, as_of: str, roster: DataFrame) -> DataFrame
     rows = _counted(table, status_condition())
     return stamp_report(fill_roster(count_hierarchy(rows), roster), as_of, STATUS_UNPROCESSED)
 
+
+
+def count_hierarchy_all(table: DataFrame) -> DataFrame:
+    """All-time counts per code from the ingested table."""
+    return count_hierarchy(_counted(table, F.lit(True)))
+
+
+def period_report(table: DataFrame, period: str) -> DataFrame:
+    """Counts per calendar period and code from the ingested table."""
+    rows = _counted(table, F.col("event_date").isNotNull()).withColumn(
+        "event_time", event_time("create_date"))
+    return periods.period_report(rows, period)
+
+
+def system_daily_summary(table: DataFrame) -> DataFrame:
+    """Daily dashboard row per system from the ingested table (all keys)."""
+    rows = table.where(~is_blank("err_id") & F.col("event_date").isNotNull()).withColumn(
+        "event_time", event_time("create_date"))
+    return analytics.system_daily_summary(rows)

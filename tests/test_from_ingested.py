@@ -29,3 +29,18 @@ def test_recent_report_prunes_partitions(spark, sf001, scratch_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "event_date" in plan
     assert "from_json" not in plan
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_analytics_from_ingested_table(spark, scale, request, scratch_dir):
+    folder = request.getfixturevalue(scale)
+    out, bad = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "bad")
+    pipelines.run_ingest(spark, os.path.join(folder, "err_messages.parquet"), out, bad)
+    table = spark.read.parquet(out)
+    pairs = [
+        (from_ingested.count_hierarchy_all(table), jobs.count_hierarchy_all(spark, folder)),
+        (from_ingested.period_report(table, "day"), jobs.period_report_daily(spark, folder)),
+        (from_ingested.system_daily_summary(table), jobs.system_daily_summary(spark, folder)),
+    ]
+    for a, b in pairs:
+        assert normalize(map(tuple, a.collect())) == normalize(map(tuple, b.collect()))
