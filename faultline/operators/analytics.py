@@ -37,9 +37,15 @@ def duplicate_message_report(messages: DataFrame) -> DataFrame:
     """Stored rows, distinct rows and distinct keys per system.
 
     Three aggregates, each partial before its shuffle: distinct stored rows
-    (all five columns, NULLs equal), then per key, then per system.
+    (all five columns, NULLs equal), then per key, then per system.  The
+    payload enters the first grouping as its length and 64-bit hash, so the
+    shuffle moves fixed-width values instead of payloads of up to several
+    kilobytes; two different payloads of one key with equal length, hash
+    and other columns would count once (odds about 2^-64 per pair).
     """
-    cols = ["row_key", "mes_value", "create_date", "process_status", "write_ts"]
+    m = F.col("mes_value")
+    cols = ["row_key", "create_date", "process_status", "write_ts",
+            F.when(m.isNotNull(), F.xxhash64(m)).alias("_h"), F.length(m).alias("_len")]
     distinct_rows = messages.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     per_key = distinct_rows.groupBy("row_key").agg(
         F.sum("_n").alias("_stored"), F.count(F.lit(1)).alias("_distinct"))
