@@ -171,6 +171,18 @@ def _replace_pass(text: Column, rules: list) -> Column:
     return F.when(hit, joined).otherwise(text)
 
 
+def _replace_once(text: Column, rule) -> Column:
+    """Replace the first occurrence of a literal (case-folded if asked)."""
+    s = rule["search"] or ""
+    if s == "":
+        return text
+    probe = F.lower(text) if rule["ignore_case"] else text
+    pos = F.instr(probe, F.lit(s.lower() if rule["ignore_case"] else s))
+    out = F.concat(F.substring(text, 1, pos - 1), F.lit(rule["replacement"] or ""),
+                   F.substring(text, pos + len(s), 2_147_483_647))
+    return F.when(pos > 0, out).otherwise(text)
+
+
 def _affix(text: Column, rule, start: bool) -> Column:
     s = rule["search"] or ""
     if s == "":
@@ -207,7 +219,13 @@ def map_chars(text: Column, search: str, replacement: str) -> Column:
 
 
 def scrub_steps(rules: list) -> list:
-    """Scrub rules (dicts) as an ordered list of ``Column -> Column`` steps."""
+    """Scrub rules (dicts) as an ordered list of ``Column -> Column`` steps.
+
+    Kinds: ``replace`` (the priority's replace rules form one left-to-right
+    pass), ``remove`` (every occurrence), ``replace_once`` (the first),
+    ``remove_start`` / ``remove_end`` (an affix, once), ``chars`` (a
+    character mapping) and ``chomp`` (one trailing line break).
+    """
     steps = []
     for priority in sorted({r["priority"] for r in rules}):
         group = sorted((r for r in rules if r["priority"] == priority), key=lambda r: r["rule_id"])
@@ -225,6 +243,12 @@ def scrub_steps(rules: list) -> list:
                 steps.append(lambda c, r=r: _affix(c, r, False))
             elif kind == "chars":
                 steps.append(lambda c, r=r: map_chars(c, r["search"] or "", r["replacement"] or ""))
+            elif kind == "remove":
+                steps.append(lambda c, r=r: _replace_pass(c, [{**r, "replacement": ""}]))
+            elif kind == "replace_once":
+                steps.append(lambda c, r=r: _replace_once(c, r))
+            elif kind == "chomp":
+                steps.append(lambda c: F.regexp_replace(c, r"(\r\n|\n|\r)\z", ""))
             else:
                 raise ValueError(f"unknown scrub rule kind {kind!r}")
     return steps

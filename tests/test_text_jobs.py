@@ -110,3 +110,15 @@ def test_char_mapping_is_simultaneous(spark):
     got = [tuple(r) for r in df.select(map_chars(df.s, "ab", "ba").alias("swap"),
                                        map_chars(df.s, "\t　c", " ").alias("drop")).collect()]
     assert got == [("bacba", "abab"), (None, None), ("x\t　y", "x y")]
+
+
+def test_more_rewrite_kinds(spark):
+    from faultline.operators.text import scrub_text
+    rules = spark.createDataFrame(
+        [(1, "remove", "ab", None, False, 1), (2, "replace_once", "X", "Y", True, 2),
+         (3, "chomp", "", None, False, 3)],
+        "rule_id bigint, kind string, search string, replacement string, ignore_case boolean, priority int")
+    texts = spark.createDataFrame([("k1", "abxabx\n\n"), ("k2", "AB\r\n"), ("k3", None)],
+                                  "row_key string, throwable_desc string")
+    got = {r.row_key: r.scrubbed for r in scrub_text(texts, rules).collect()}
+    assert got == {"k1": "Yx\n", "k2": "AB", "k3": None}
