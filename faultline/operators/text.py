@@ -319,13 +319,24 @@ def normalize_create_dates(decoded: DataFrame, column: str = "payload_create_dat
 
 
 
-def profile_text_columns(df: DataFrame, cols, by=("sys_code",)) -> DataFrame:
-    """Data-quality counts per group and column (see :func:`text_quality_profile`)."""
+def profile_text_columns(df: DataFrame, cols, by=("sys_code",), forbidden: str | None = None) -> DataFrame:
+    """Data-quality counts per group and column (see :func:`text_quality_profile`).
+
+    With ``forbidden`` (a set of characters) ``has_forbidden`` counts the
+    values containing any of them.
+    """
     fields = [(c, c) for c in cols]
     keyed = df.select(*[F.col(b) for b in by], *[F.col(c) for c in cols])
     if list(by) != ["sys_code"]:
         keyed = keyed.withColumn("sys_code", F.concat_ws("|", *[F.col(b) for b in by]))
-    return text_quality_profile(keyed, fields)
+    prof = text_quality_profile(keyed, fields)
+    if not forbidden:
+        return prof
+    cls = "[" + "".join("\\" + ch if ch in "\\^]-[" else ch for ch in forbidden) + "]"
+    stacked = stack_fields(keyed, fields)
+    bad = stacked.groupBy("sys_code", "field").agg(
+        F.count_if(F.coalesce(F.col("text").rlike(cls), F.lit(False))).alias("has_forbidden"))
+    return prof.join(bad, ["sys_code", "field"])
 
 
 def match_keyword_rules(df: DataFrame, col: str, rules: DataFrame, by=("sys_code",)) -> DataFrame:

@@ -100,3 +100,11 @@ def test_command_line_lists_and_runs(spark, sf0001, capsys):
     assert "backlog_report" in job_names() and "_messages" not in job_names()
     assert main(["--list"]) == 0
     assert "backlog_report" in capsys.readouterr().out
+
+
+def test_profile_counts_forbidden_characters(spark):
+    df = spark.createDataFrame([("04", "a-b"), ("04", "ab"), ("04", None), ("05", "x]")],
+                               "sys_code string, t string")
+    got = {r.sys_code: r.has_forbidden
+           for r in profile_text_columns(df, ["t"], forbidden="-]").collect()}
+    assert got == {"04": 1, "05": 1}
