@@ -57,6 +57,11 @@ def mask_digit_runs(c: str | Column, mask: str = "#") -> Column:
     return F.regexp_replace(col_of(c), "[0-9]+", mask)
 
 
+def char_class(chars: str) -> str:
+    """A Java regex character class matching any one of ``chars`` literally."""
+    return "[" + "".join("\\" + ch if ch in "\\^]-[" else ch for ch in chars) + "]"
+
+
 def regex_literal(text: str) -> str:
     r"""Quote ``text`` for a Java regex, keeping a literal ``\E`` intact."""
     return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"

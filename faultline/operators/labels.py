@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faultline.functions.text import JAVA_WS, col_of, is_blank
+from faultline.functions.text import JAVA_WS, char_class, col_of, is_blank
 
 
 @F.pandas_udf(T.StringType())
@@ -36,7 +36,7 @@ def _java_trim(c: Column) -> Column:
 def _strip(c: Column, chars: str | None) -> Column:
     if chars is None:
         return F.regexp_replace(c, rf"^{JAVA_WS}+|{JAVA_WS}+$", "")
-    cls = "[" + "".join("\\" + ch if ch in "\\^]-[" else ch for ch in chars) + "]"
+    cls = char_class(chars)
     return F.regexp_replace(c, rf"^{cls}+|{cls}+$", "")
 
 
@@ -54,9 +54,9 @@ STEPS = {
     "strip_to_null": lambda c, a: F.nullif(_strip(c, a), F.lit("")),
     "strip_to_empty": lambda c, a: F.coalesce(_strip(c, a), F.lit("")),
     "strip_start": lambda c, a: F.regexp_replace(c, rf"^{JAVA_WS}+", "") if a is None else
-    F.regexp_replace(c, "^[" + "".join("\\" + ch for ch in a) + "]+", ""),
+    F.regexp_replace(c, "^" + char_class(a) + "+", ""),
     "strip_end": lambda c, a: F.regexp_replace(c, rf"{JAVA_WS}+$", "") if a is None else
-    F.regexp_replace(c, "[" + "".join("\\" + ch for ch in a) + "]+$", ""),
+    F.regexp_replace(c, char_class(a) + "+$", ""),
     "strip_accents": lambda c, a: strip_accents(c),
     "delete_whitespace": lambda c, a: F.regexp_replace(c, rf"{JAVA_WS}+", ""),
     "normalize_space": lambda c, a: F.regexp_replace(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.text import (
+    char_class,
     common_prefix,
     count_occurrences,
     first_line,
@@ -332,7 +333,7 @@ def profile_text_columns(df: DataFrame, cols, by=("sys_code",), forbidden: str |
     prof = text_quality_profile(keyed, fields)
     if not forbidden:
         return prof
-    cls = "[" + "".join("\\" + ch if ch in "\\^]-[" else ch for ch in forbidden) + "]"
+    cls = char_class(forbidden)
     stacked = stack_fields(keyed, fields)
     bad = stacked.groupBy("sys_code", "field").agg(
         F.count_if(F.coalesce(F.col("text").rlike(cls), F.lit(False))).alias("has_forbidden"))

@@ -39,3 +39,9 @@ def test_count_extracted_fields(spark):
     got = sorted(tuple(r) for r in count_extracted_fields(
         df, "t", {"cls": ("before", ": ", None)}).collect())
     assert got == [("04", "cls", "a.B", 2), ("05", "cls", "c.D", 1)]
+
+
+def test_strip_given_characters_literally(spark):
+    df = spark.createDataFrame([("dxd-",)], "s string")
+    got = clean_text_columns(df, {"s": [("strip_start", "d"), ("strip_end", "-d")]}).first().s
+    assert got == "x"
