@@ -81,3 +81,12 @@ def test_exception_families_group_shapes_and_keep_every_message(spark):
     assert sql.messages == 20 and sql.shapes == 1
     assert by_label["OutOfMemoryError"].messages == 1
     assert len(fam) == 3
+
+
+def test_exception_families_cover_every_message_once(spark, sf001):
+    fam = jobs.exception_text_clusters(spark, sf001).collect()
+    decoded = jobs._decoded(spark, sf001, ("errId", "sysCode", "throwableDesc"))
+    with_text = decoded.where("throwable_desc IS NOT NULL")
+    assert sum(r.messages for r in fam) == with_text.count()
+    assert len({r.cluster_id for r in fam}) == len(fam)
+    assert all(r.shapes >= 1 and 1 <= r.systems for r in fam)
