@@ -83,3 +83,16 @@ def test_status_upserts_ignore_order_and_copies(spark, scratch_dir):
     assert [tuple(r) for r in table.collect()] == [("k", "2", T0 + dt.timedelta(hours=2), "b", 3)]
     batch = status_upserts(spark.createDataFrame(rows, schema)).collect()
     assert [tuple(r) for r in batch] == [("k", "2", T0 + dt.timedelta(hours=2), "b", 3)]
+
+
+def test_status_table_survives_a_restart(spark, scratch_dir):
+    schema = "update_id bigint, row_key string, process_status string, updated_at timestamp_ntz, handler string"
+    first = [(1, "k", "1", T0, "a"), (2, "j", "0", T0, "a")]
+    later = [(3, "k", "2", T0 + dt.timedelta(hours=1), "b"), (1, "k", "1", T0, "a"),
+             (4, "k", "0", T0 - dt.timedelta(hours=1), "c")]
+    src, table, chk = (os.path.join(scratch_dir, p) for p in ("in", "t", "chk"))
+    spark.createDataFrame(first, schema).write.parquet(os.path.join(src, "a"))
+    runs.run_status_upserts(spark, os.path.join(src, "*"), table, chk)
+    spark.createDataFrame(later, schema).write.parquet(os.path.join(src, "b"))
+    got = sorted(tuple(r) for r in runs.run_status_upserts(spark, os.path.join(src, "*"), table, chk).collect())
+    assert got == [("j", "0", T0, "a", 1), ("k", "2", T0 + dt.timedelta(hours=1), "b", 3)]
