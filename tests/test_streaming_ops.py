@@ -96,3 +96,20 @@ def test_status_table_survives_a_restart(spark, scratch_dir):
     spark.createDataFrame(later, schema).write.parquet(os.path.join(src, "b"))
     got = sorted(tuple(r) for r in runs.run_status_upserts(spark, os.path.join(src, "*"), table, chk).collect())
     assert got == [("j", "0", T0, "a", 1), ("k", "2", T0 + dt.timedelta(hours=1), "b", 3)]
+
+
+def test_live_backlog_replayed_batch_changes_nothing(spark, scratch_dir):
+    from faultline.streaming.keyed import BacklogBySystem
+    schema = "row_key string, process_status string, write_ts timestamp_ntz"
+    k1, k2, k3 = ("1004" + "0" * 26, "1005" + "0" * 26, "2004" + "1" * 26)
+    current = spark.createDataFrame([(k1, "0", T0), (k2, "0", T0), (k3, "2", T0)], schema)
+    live = BacklogBySystem(current, os.path.join(scratch_dir, "live"))
+    ups = "row_key string, process_status string, updated_at timestamp_ntz, handler string, changes bigint"
+    b0 = spark.createDataFrame([(k1, "2", T0 + dt.timedelta(hours=1), "h", 1)], ups)
+    b1 = spark.createDataFrame([(k3, "0", T0 + dt.timedelta(hours=2), "h", 1),
+                                ("9999", "0", T0 + dt.timedelta(hours=2), "h", 1)], ups)
+    live.apply(b0, 0)
+    live.apply(b1, 1)
+    first = sorted(tuple(r) for r in live.read(spark).collect())
+    live.apply(b1, 1)  # the same batch delivered again after a restart
+    assert sorted(tuple(r) for r in live.read(spark).collect()) == first == [("04", 1), ("05", 1)]
