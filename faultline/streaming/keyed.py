@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faultline.functions.times import as_utc_instant
 from faultline.operators.filters import status_condition
 from faultline.session import checkpoint_dir
 
@@ -56,15 +57,24 @@ STATUS_TABLE = T.StructType([
 ])
 
 
-def status_upserts(changes: DataFrame) -> DataFrame:
+def status_upserts(changes: DataFrame, dedupe_within: str | None = None) -> DataFrame:
     """Per row key, its newest change and number of distinct changes.
 
     Copies of an update id count once (deduplicated before the aggregate);
     the newest change is the greatest (updated_at, update_id), whatever the
     arrival order, so a late older change never replaces a newer one.  On a
     stream this runs in update mode: each batch emits the keys it changed.
+
+    By default the set of seen update ids grows with the log.  On a stream,
+    ``dedupe_within`` (e.g. ``"7 days"``) bounds it with a watermark on
+    ``updated_at``; changes arriving later than that are then dropped.
     """
-    distinct = changes.dropDuplicates(["update_id"])
+    if dedupe_within and changes.isStreaming:
+        timed = changes.withColumn("_at", as_utc_instant(F.col("updated_at")))
+        distinct = (timed.withWatermark("_at", dedupe_within)
+                    .dropDuplicatesWithinWatermark(["update_id"]).drop("_at"))
+    else:
+        distinct = changes.dropDuplicates(["update_id"])
     best = F.max(F.struct("updated_at", "update_id", "process_status", "handler"))
     agg = distinct.groupBy("row_key").agg(best.alias("_c"), F.count(F.lit(1)).alias("changes"))
     return agg.select("row_key", F.col("_c.process_status").alias("process_status"),

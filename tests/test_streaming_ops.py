@@ -113,3 +113,13 @@ def test_live_backlog_replayed_batch_changes_nothing(spark, scratch_dir):
     first = sorted(tuple(r) for r in live.read(spark).collect())
     live.apply(b1, 1)  # the same batch delivered again after a restart
     assert sorted(tuple(r) for r in live.read(spark).collect()) == first == [("04", 1), ("05", 1)]
+
+
+def test_status_upserts_with_bounded_dedupe_state(spark, scratch_dir):
+    schema = "update_id bigint, row_key string, process_status string, updated_at timestamp_ntz, handler string"
+    rows = [(1, "k", "1", T0, "a"), (1, "k", "1", T0, "a"), (2, "k", "2", T0 + dt.timedelta(hours=1), "b")]
+    src = os.path.join(scratch_dir, "in")
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(src, "a"))
+    got = runs.run_status_upserts(spark, os.path.join(src, "*"), os.path.join(scratch_dir, "t"),
+                                  os.path.join(scratch_dir, "chk"), dedupe_within="7 days").collect()
+    assert [tuple(r) for r in got] == [("k", "2", T0 + dt.timedelta(hours=1), "b", 2)]
