@@ -101,12 +101,19 @@ def _group_value(c: str) -> Column:
     return F.when(F.col(c) != "n", F.substring(F.col(c), 2, 2_147_483_647))
 
 
+def near_duplicate_values(df: DataFrame, col: str, by: str = "sys_code",
+                          max_edits: int = 2) -> DataFrame:
+    """Pairs of distinct non-NULL values of ``col`` within one ``by`` group
+    (NULL a group of its own) that are at most ``max_edits`` edits apart."""
+    values = (df.where(F.col(col).isNotNull())
+              .select(_group_key(by).alias("g"), F.col(col).alias("label")).distinct())
+    return near_pairs(values, max_edits, group="g").select(
+        _group_value("g").alias(by), "label_a", "label_b", F.col("distance").cast("int"))
+
+
 def near_duplicate_labels(catalog: DataFrame, max_edits: int = 2) -> DataFrame:
-    labels = (catalog.where(F.col("busi_desc").isNotNull())
-              .select(_group_key("sys_code").alias("g"), F.col("busi_desc").alias("label"))
-              .distinct())
-    return near_pairs(labels, max_edits, group="g").select(
-        _group_value("g").alias("sys_code"), "label_a", "label_b", F.col("distance").cast("int"))
+    """Catalog labels of one system a few edits apart, as stored."""
+    return near_duplicate_values(catalog, "busi_desc", "sys_code", max_edits)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, group: str = "sys_code",
