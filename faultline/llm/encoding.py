@@ -11,8 +11,10 @@ those of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +24,22 @@ import numpy as np
 CACHE_PIECES = 1_000_000
 
 _BLANK_AFTER_SPACE = re.compile(r"\s ")
+# The words that byte-level tokenizers cut texts into.
+BYTE_LEVEL_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+                    r"|\s+(?!\S)|\s+")
+# Characters encoded together.
+GROUP = 4_000_000
+# Up to this character, lower-casing and composing text need no context.
+_LAST_SIMPLE = "\u024f"
+# Words passed to the library in one text.
+_LINES = 500
+
+
+def byte_characters() -> dict[int, str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
 def join_ranges(pool: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -44,6 +62,10 @@ class PieceCache:
         """The text's pieces, or None if it must be encoded whole."""
         raise NotImplementedError
 
+    def kinds(self, pieces: list[str]) -> list[list[str]]:
+        """New pieces, parted into lists that are encoded each in its own way."""
+        return [pieces]
+
     def encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some distinct pieces, joined, and how many each has."""
         raise NotImplementedError
@@ -72,31 +94,42 @@ class PieceCache:
         self.used += len(ids)
         self.index.update(zip(pieces, range(first, first + count)))
 
-    def learn(self, pieces: list[str]) -> None:
-        """Encode those pieces that are new, all together."""
-        if len(self.index) > CACHE_PIECES:
-            self._reset()
-        new = [p for p in dict.fromkeys(pieces) if p not in self.index]
-        if new:
-            self._add(new)
-
-    def join(self, pieces: list[str]) -> np.ndarray:
+    def _known(self, pieces: list[str]) -> list[int]:
         found = list(map(self.index.get, pieces))
         if None in found:
-            self.learn(pieces)
-            found = list(map(self.index.get, pieces))
-            if None in found:  # the cache started afresh
+            if len(self.index) > CACHE_PIECES:
                 self._reset()
-                return self.join(pieces)
-        at = np.array(found, np.int64)
-        return join_ranges(self.pool, self.starts[at], self.sizes[at])
+                return self._known(pieces)
+            for some in self.kinds(list(dict.fromkeys(p for p, at in zip(pieces, found) if at is None))):
+                if some:
+                    self._add(some)
+            found = [self.index[p] if at is None else at for p, at in zip(pieces, found)]
+        return found
+
+    def encode_many(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text, as unsigned 32-bit integers; none for NULL."""
+        group: list[str] = []
+        size = 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size > GROUP:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
+        cut = [self.pieces(t) if t else [] for t in texts]
+        counts = np.array([0, *(len(c or ()) for c in cut)], np.int64)
+        at = np.array(self._known([p for c in cut if c for p in c]), np.int64)
+        sizes = self.sizes[at]
+        ids = join_ranges(self.pool, self.starts[at], sizes)
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
+        for i, c in enumerate(cut):
+            yield self.encode_whole(texts[i]) if c is None else ids[ends[i]:ends[i + 1]]
 
     def encode(self, text: str | None) -> np.ndarray:
-        """The ids of one text as unsigned 32-bit integers; none for NULL."""
-        if not text:
-            return np.empty(0, np.uint32)
-        pieces = self.pieces(text)
-        return self.encode_whole(text) if pieces is None else self.join(pieces)
+        return next(self.encode_many([text]))
 
 
 class CachedEncoder(PieceCache):
@@ -112,6 +145,10 @@ class CachedEncoder(PieceCache):
         # A tokenizer whose words keep their leading blank encodes " a" unlike "a".
         ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in (" a", "a")]
         self.keeps_blank = ids[0] != ids[1]
+        self.cut, self.plain = self._cut_rule(), self._plain_model()
+        # A newline inside a word travels as a zero byte; one between words stays.
+        self.shown = byte_characters()
+        self.shown[0], self.shown[10] = self.shown[10], "\n"
 
     def pieces(self, text: str) -> list[str] | None:
         if any(s in text for s in self.special):
@@ -123,11 +160,59 @@ class CachedEncoder(PieceCache):
         first, *rest = text.split(" ")
         return [first, *[" " + p for p in rest]]
 
+    def _cut_rule(self):
+        """How this file cuts simple pieces into words, or None if that is not known here."""
+        import regex
+
+        file = json.loads(self.tokenizer.to_str())
+        cut = file["pre_tokenizer"]
+        if cut["type"] == "ByteLevel" and cut["use_regex"] and not file["normalizer"]:
+            return regex.compile(BYTE_LEVEL_WORDS).findall
+        if cut["type"] == "Sequence" and [c["type"] for c in cut["pretokenizers"]] == ["Split", "ByteLevel"]:
+            kinds = [n["type"] for n in (file["normalizer"] or {}).get("normalizers", [])]
+            if kinds == ["NFC", "Replace", "Lowercase"] and cut["pretokenizers"][0]["behavior"] == "Removed":
+                find = regex.compile(cut["pretokenizers"][0]["pattern"]["Regex"]).findall
+                return lambda piece: find(piece.lower())
+        return None
+
+    def _plain_model(self):
+        """The library's merges alone, for words that are already cut: one a line."""
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        plain = Tokenizer(self.tokenizer.model)
+        plain.pre_tokenizer = pre_tokenizers.Split("\n", "removed")
+        return plain
+
+    def kinds(self, pieces: list[str]) -> list[list[str]]:
+        if not self.cut:
+            return [pieces]
+        parts: tuple[list[str], list[str]] = ([], [])
+        for p in pieces:
+            parts[max(p, default=" ") > _LAST_SIMPLE or "\0" in p].append(p)
+        return list(parts)
+
     def encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if self.cut and max(map(max, filter(None, pieces)), default=" ") <= _LAST_SIMPLE \
+                and not any("\0" in p for p in pieces):
+            return self._encode_words(list(map(self.cut, pieces)))
         new = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         sizes = np.fromiter(map(len, new), np.int64, len(new))
         return np.fromiter((i for ids in new for i in ids), np.uint32, int(sizes.sum())), sizes
 
+    def _encode_words(self, words: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        flat = [w for ws in words for w in ws]
+        if not flat:
+            return np.empty(0, np.uint32), sizes
+        lines = "\n".join([w.replace("\n", "\0") for w in flat]).encode().decode("latin-1").translate(
+            self.shown).split("\n")
+        found = self.plain.encode_batch(
+            ["\n".join(lines[i:i + _LINES]) for i in range(0, len(lines), _LINES)], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        word = np.concatenate([np.array(e.word_ids, np.int64) + i * _LINES for i, e in enumerate(found)])
+        tokens = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(lines)))])
+        return ids, np.diff(tokens[np.concatenate([[0], np.cumsum(sizes)])])
+
     def encode_whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 

@@ -187,8 +187,7 @@ def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
         pieces = piece_model(model)
         for b in batches:
             texts = [t or "" for t in b["text"]]
-            pieces.learn([p for t in texts for p in pieces.pieces(t)])
-            ids = [pieces.encode(t) for t in texts]
+            ids = list(pieces.encode_many(texts))
             yield pd.DataFrame({"doc_id": b["doc_id"], "n_tokens": list(map(len, ids)),
                                 "ids": [i.astype(np.int32) for i in ids],
                                 "restored": [pieces.decode(i) == t for i, t in zip(ids, texts)]})

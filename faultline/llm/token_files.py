@@ -41,9 +41,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part, start = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
+        encode, part, start = encoder(tokenizer).encode_many, TaskContext.get().partitionId(), 0
         for b in batches:
-            ids = [np.append(encode(t), np.uint32(end_id)).astype(np.int32) for t in b["text"]]
+            ids = [np.append(i, np.uint32(end_id)).astype(np.int32) for i in encode(b["text"])]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             ends = start + np.cumsum(sizes)
             yield pd.DataFrame({"doc_id": b["doc_id"], "part": np.int32(part),
