@@ -21,14 +21,14 @@ import numpy as np
 
 # Pieces kept between batches; past this many the cache starts afresh, which
 # costs time and never changes an id.
-CACHE_PIECES = 1_000_000
+CACHE_PIECES = 400_000
 
 _BLANK_AFTER_SPACE = re.compile(r"\s ")
 # The words that byte-level tokenizers cut texts into.
 BYTE_LEVEL_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                     r"|\s+(?!\S)|\s+")
 # Characters encoded together.
-GROUP = 4_000_000
+GROUP = 1_000_000
 # Up to this character, lower-casing and composing text need no context.
 _LAST_SIMPLE = "\u024f"
 # Words passed to the library in one text.

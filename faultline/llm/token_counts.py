@@ -24,7 +24,7 @@ from faultline.llm.merges import MergeRules
 
 CHUNK = 1 << 16
 # Compiled transitions and counted words kept; beyond, compiling starts afresh.
-TABLE = 1_000_000
+TABLE = 400_000
 WORD_END = "</w>"
 START = 0
 
