@@ -27,6 +27,8 @@ from faultline.session import staged
 
 # Bytes hashed at a time; longer texts are parsed in overlapping parts.
 PART = 1 << 20
+# Phrases compared before they leave a task.
+HELD = 300_000
 # Strings in one suffix array, where a trigger's own do not need more.
 CHUNK = 200_000
 WIDTH_BITS = 8
@@ -105,13 +107,28 @@ def _encoded(text: str | None) -> bytes:
 def _parse(docs: DataFrame, length: int) -> DataFrame:
     """``trigger, mark, doc, tag, at``: the parse, ``at`` being start and width in one.
 
-    Phrases repeated inside a batch are dealt out at once: they keep no trigger
-    in common, so a group of copies reaches a task as one row per batch.
+    Phrases repeated among those held together are settled at once and keep no
+    trigger in common, so a group of copies reaches a later task as a few rows.
     """
 
+    def settle(rows: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        trigger, mark, doc, tag, at, cyclic = map(np.concatenate, zip(*rows))
+        order = np.lexsort((at, doc, mark, trigger))
+        t, m, d, a = trigger[order], mark[order], doc[order], at[order]
+        same = (t[1:] == t[:-1]) & (m[1:] == m[:-1])
+        group = np.concatenate([[0], np.cumsum(~same)])
+        first = np.flatnonzero(np.concatenate([[True], ~same]))[group]
+        later = (d != d[first]) | (a != a[first])
+        gone = np.zeros(len(order), bool)
+        gone[order[later]] = True
+        trigger[gone] = _join(mark[gone], doc[gone].astype(np.uint64) + at[gone].astype(np.uint64))
+        return pd.DataFrame({"trigger": trigger.view(np.int64), "mark": mark.view(np.int64),
+                             "doc": doc, "tag": tag, "at": at, "cyclic": cyclic, "gone": gone})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows: list[tuple[np.ndarray, ...]] = []
+            held = 0
             for doc, tag, text in zip(b["doc"], b["tag"], b["text"]):
                 data = np.frombuffer(_encoded(text), np.uint8)
                 for part in range(0, max(1, len(data) - length + 1), PART):
@@ -119,22 +136,14 @@ def _parse(docs: DataFrame, length: int) -> DataFrame:
                         data[part:part + PART + length - 1], length)
                     if len(start):
                         n = len(start)
+                        held += n
                         rows.append((trigger, mark, np.full(n, doc), np.full(n, tag),
                                      (start + part) << WIDTH_BITS | width, cyclic))
-            if not rows:
-                continue
-            trigger, mark, doc, tag, at, cyclic = map(np.concatenate, zip(*rows))
-            order = np.lexsort((at, doc, mark, trigger))
-            t, m, d, a = trigger[order], mark[order], doc[order], at[order]
-            same = (t[1:] == t[:-1]) & (m[1:] == m[:-1])
-            group = np.concatenate([[0], np.cumsum(~same)])
-            first = np.flatnonzero(np.concatenate([[True], ~same]))[group]
-            later = (d != d[first]) | (a != a[first])
-            gone = np.zeros(len(order), bool)
-            gone[order[later]] = True
-            trigger[gone] = _join(mark[gone], doc[gone].astype(np.uint64) + at[gone].astype(np.uint64))
-            yield pd.DataFrame({"trigger": trigger.view(np.int64), "mark": mark.view(np.int64),
-                                "doc": doc, "tag": tag, "at": at, "cyclic": cyclic, "gone": gone})
+                    if held > HELD:
+                        yield settle(rows)
+                        rows, held = [], 0
+            if rows:
+                yield settle(rows)
 
     return docs.mapInPandas(run, "trigger long, mark long, doc long, tag int, at long, "
                                  "cyclic boolean, gone boolean")
