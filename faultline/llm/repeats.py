@@ -145,7 +145,7 @@ def _parse(docs: DataFrame, length: int) -> DataFrame:
             if rows:
                 yield settle(rows)
 
-    return docs.mapInPandas(run, "trigger long, mark long, doc long, tag int, at long, "
+    return docs.mapInPandas(run, "trigger long, mark long, doc long, tag long, at long, "
                                  "cyclic boolean, gone boolean")
 
 
@@ -194,7 +194,7 @@ def _dictionary(docs: DataFrame, open_phrases: DataFrame, length: int) -> DataFr
             yield pd.DataFrame(rows, columns=["trigger", "doc", "tag", "at", "phrase"])
 
     return docs.join(wanted, ["doc", "tag"]).mapInPandas(
-        cut, "trigger long, doc long, tag int, at long, phrase binary")
+        cut, "trigger long, doc long, tag long, at long, phrase binary")
 
 
 def _repeats_between(dictionary: DataFrame, length: int) -> DataFrame:
@@ -229,7 +229,7 @@ def _repeats_between(dictionary: DataFrame, length: int) -> DataFrame:
             yield flush(pd.concat(held, ignore_index=True))
 
     return dictionary.repartition("trigger").sortWithinPartitions("trigger").mapInPandas(
-        run, "doc long, tag int, at long")
+        run, "doc long, tag long, at long")
 
 
 def _kept(data: bytes, runs, length: int) -> tuple[bytes, int, int]:
@@ -266,7 +266,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keyed = docs.select(_order_key(id_col).alias("doc"), F.col(text_col).alias("text"), row.alias("row"))
     # Only where ids repeat do their texts need telling apart.
     repeated = keyed.groupBy("doc").agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(1).count()
-    tag = F.xxhash64("text").cast("int") if repeated else F.lit(0)
+    tag = F.xxhash64("text") if repeated else F.lit(0).cast("long")
     keyed = keyed.select("doc", tag.alias("tag"), "text", "row")
     texts = keyed.drop("row")
     judged = staged(_judged(_parse(texts, length)), "phrases")
