@@ -5,7 +5,7 @@
     python -m faultline --list
 
 Without ``--out`` the first rows are printed.  ``--param`` values are passed
-as text, or as integers when they look like one.
+as text, or as integers where the job's parameter is one; codes keep their zeros.
 """
 
 from __future__ import annotations
@@ -22,8 +22,12 @@ def job_names() -> list[str]:
                   if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__)
 
 
-def _value(text: str):
-    return int(text) if text.lstrip("-").isdigit() else text
+def job_params(job: str, texts: list[str]) -> dict[str, object]:
+    """``name=value`` texts as the types that the job declares."""
+    declared = inspect.signature(getattr(jobs, job)).parameters
+    params = dict(t.split("=", 1) for t in texts)
+    whole = {k for k, p in declared.items() if type(p.default) is int or "int" in str(p.annotation)}
+    return {k: int(v) if k in whole else v for k, v in params.items()}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -47,9 +51,8 @@ def main(argv: list[str] | None = None) -> int:
     from faultline.session import build_session
     from faultline.sources.sinks import replace_snapshot
 
-    params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(app=f"faultline-{args.job}", master=args.master)
-    df = getattr(jobs, args.job)(spark, args.tables, **{k: _value(v) for k, v in params.items()})
+    df = getattr(jobs, args.job)(spark, args.tables, **job_params(args.job, args.param))
     if args.out:
         replace_snapshot(df, args.out, args.format)
     else:

@@ -41,7 +41,7 @@ def clean_label(c: str | Column) -> Column:
     is empty after cleaning, gives NULL.  Cleaning is idempotent.
     """
     c = col_of(c)
-    trimmed = F.regexp_replace(c, rf"^{UNICODE_WS}+|{UNICODE_WS}+$", "")
+    trimmed = F.regexp_replace(c, rf"^{UNICODE_WS}+|{UNICODE_WS}+\z", "")
     collapsed = F.regexp_replace(trimmed, rf"{UNICODE_WS}+", " ")
     lowered = F.lower(collapsed)
     return F.when(lowered != "", lowered)

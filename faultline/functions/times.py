@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.text import col_of
 
-_STRICT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_STRICT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 _PY_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 

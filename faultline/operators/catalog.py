@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.text import clean_label
-from faultline.session import checkpoint_dir
+from faultline.operators.components import connected_components
 
 
 def clean_business_labels(catalog: DataFrame) -> DataFrame:
@@ -116,30 +116,15 @@ def near_duplicate_labels(catalog: DataFrame, max_edits: int = 2) -> DataFrame:
     return near_duplicate_values(catalog, "busi_desc", "sys_code", max_edits)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, group: str = "sys_code",
-                         max_rounds: int = 100) -> DataFrame:
-    """Least member of each node's component, by min-label propagation.
-
-    Each round every node takes the least component label among itself and
-    its neighbours; the loop ends when no label changes.  Rounds checkpoint
-    to the session's shared checkpoint folder so the lineage stays short.
-    """
-    checkpoint_dir(nodes.sparkSession)
-    both = edges.select(group, F.col("label_a").alias("src"), F.col("label_b").alias("dst")).union(
-        edges.select(group, F.col("label_b").alias("src"), F.col("label_a").alias("dst")))
-    both = both.checkpoint()
-    comp = nodes.select(group, "label", F.col("label").alias("comp")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(comp.select(group, F.col("label").alias("src"), "comp"), [group, "src"]) \
-            .select(group, F.col("dst").alias("label"), "comp")
-        merged = comp.unionByName(offers).groupBy(group, "label").agg(F.min("comp").alias("comp"))
-        merged = merged.checkpoint()
-        changed = merged.alias("m").join(comp.alias("c"), [group, "label"]).where(
-            F.col("m.comp") != F.col("c.comp")).limit(1).count()
-        comp = merged
-        if changed == 0:
-            break
-    return comp
+def linked_labels(nodes: DataFrame, edges: DataFrame, group: str = "sys_code") -> DataFrame:
+    """``group, label, comp``: the least member of each node's component."""
+    ends = edges.select(*[F.struct(F.col(group), F.col(c).alias("label")).alias(c)
+                          for c in ("label_a", "label_b")])
+    found = connected_components(ends, "label_a", "label_b").select(
+        F.col(f"node.{group}").alias(group), F.col("node.label").alias("label"),
+        F.col("component.label").alias("comp"))
+    return nodes.select(group, "label").join(found, [group, "label"], "left").select(
+        group, "label", F.coalesce("comp", "label").alias("comp"))
 
 
 def label_clusters(catalog: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -148,7 +133,7 @@ def label_clusters(catalog: DataFrame, max_edits: int = 2) -> DataFrame:
                             clean_label("busi_desc").alias("label"))
              .where(F.col("label").isNotNull()).distinct())
     edges = near_pairs(nodes, max_edits, group="g")
-    comp = connected_components(nodes, edges, group="g")
+    comp = linked_labels(nodes, edges, group="g")
     sizes = comp.groupBy("g", "comp").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, ["g", "comp"]).select(
         _group_value("g").alias("sys_code"), "label", F.col("comp").alias("cluster_label"),

@@ -30,14 +30,14 @@ def strip_accents(s: pd.Series) -> pd.Series:
 
 
 def _java_trim(c: Column) -> Column:
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def _strip(c: Column, chars: str | None) -> Column:
     if chars is None:
-        return F.regexp_replace(c, rf"^{JAVA_WS}+|{JAVA_WS}+$", "")
+        return F.regexp_replace(c, rf"^{JAVA_WS}+|{JAVA_WS}+\z", "")
     cls = char_class(chars)
-    return F.regexp_replace(c, rf"^{cls}+|{cls}+$", "")
+    return F.regexp_replace(c, rf"^{cls}+|{cls}+\z", "")
 
 
 def _capitalize(c: Column, upper: bool) -> Column:
@@ -55,12 +55,12 @@ STEPS = {
     "strip_to_empty": lambda c, a: F.coalesce(_strip(c, a), F.lit("")),
     "strip_start": lambda c, a: F.regexp_replace(c, rf"^{JAVA_WS}+", "") if a is None else
     F.regexp_replace(c, "^" + char_class(a) + "+", ""),
-    "strip_end": lambda c, a: F.regexp_replace(c, rf"{JAVA_WS}+$", "") if a is None else
-    F.regexp_replace(c, char_class(a) + "+$", ""),
+    "strip_end": lambda c, a: F.regexp_replace(c, rf"{JAVA_WS}+\z", "") if a is None else
+    F.regexp_replace(c, char_class(a) + r"+\z", ""),
     "strip_accents": lambda c, a: strip_accents(c),
     "delete_whitespace": lambda c, a: F.regexp_replace(c, rf"{JAVA_WS}+", ""),
     "normalize_space": lambda c, a: F.regexp_replace(
-        F.regexp_replace(c, rf"^{JAVA_WS}+|{JAVA_WS}+$", ""), rf"{JAVA_WS}+", " "),
+        F.regexp_replace(c, rf"^{JAVA_WS}+|{JAVA_WS}+\z", ""), rf"{JAVA_WS}+", " "),
     "upper": lambda c, a: F.upper(c),
     "lower": lambda c, a: F.lower(c),
     "capitalize": lambda c, a: _capitalize(c, True),

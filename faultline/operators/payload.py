@@ -2,9 +2,10 @@
 
 The payload is parsed once with ``from_json`` against an explicit schema that
 names only the fields a job needs (unknown fields are ignored).  Spark's
-corrupt-record column tells valid objects from everything else; only those
-rare rows are re-checked with ``try_parse_json`` to tell "not JSON at all"
-from "JSON but not an object".
+parser stops after the first value, so the payload is parsed as the only
+element of an array: text after it, a second object or an unfinished one then
+fail.  Only the rare failures are looked at again with ``try_parse_json`` to
+tell "not JSON at all" from "JSON but not an object".
 
 Rules, first match wins:
 
@@ -27,32 +28,39 @@ from faultline.functions.codes import ID_PARTS, code_path, id_part
 from faultline.functions.text import is_blank
 from faultline.schema import MIN_ID_LENGTH, PAYLOAD_FIELDS
 
-_CORRUPT = "_corrupt_record"
+# JSON as the standard has it: no single quotes, no NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_TO_COLUMN = dict(PAYLOAD_FIELDS)
 ALL_FIELDS = [j for j, _ in PAYLOAD_FIELDS]
 
 
 def payload_schema(fields=None) -> T.StructType:
     names = ALL_FIELDS if fields is None else list(fields)
-    return T.StructType([T.StructField(n, T.StringType()) for n in names]
-                        + [T.StructField(_CORRUPT, T.StringType())])
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
+
+
+def _in_array(mes_value: Column) -> Column:
+    return F.concat(F.lit("["), mes_value, F.lit("]"))
 
 
 def parse_payload(mes_value: Column, fields=None) -> Column:
-    """``from_json`` of the payload into a struct of string fields."""
-    return F.from_json(mes_value, payload_schema(fields),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    """The payload as a struct of string fields; NULL unless it is one JSON object."""
+    whole = F.rtrim(F.translate(mes_value, "\t\r\n", "   ")).endswith("}")
+    found = F.from_json(F.when(whole, _in_array(mes_value)), T.ArrayType(payload_schema(fields)), _STRICT)
+    # Held in an array so that the parse is written, and done, once.
+    single = F.filter(F.array(found), lambda objects: F.size(objects) == 1)
+    return F.get(F.get(single, F.lit(0)), F.lit(0))
 
 
 def payload_reason(mes_value: Column, parsed: Column) -> Column:
     """Why a payload is unusable, or NULL if it is usable."""
     err_id = parsed["errId"]
+    wrapped = _in_array(mes_value)
+    other_value = (F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1)
+                   & ~mes_value.rlike(r"\A\s*\{"))
     return (
         F.when(mes_value.isNull(), F.lit("missing_payload"))
-        .when(parsed.isNull(), F.lit("not_json"))
-        .when(parsed[_CORRUPT].isNotNull(),
-              F.when(F.try_parse_json(mes_value).isNull(), F.lit("not_json"))
-              .otherwise(F.lit("not_object")))
+        .when(parsed.isNull(), F.when(other_value, F.lit("not_object")).otherwise(F.lit("not_json")))
         .when(~is_blank(err_id) & (F.length(err_id) < MIN_ID_LENGTH), F.lit("short_id"))
     )
 

@@ -22,6 +22,7 @@ from faultline.functions.text import (
     regex_literal,
 )
 from faultline.functions.times import event_time
+from faultline.schema import PAYLOAD_FIELDS
 
 # Payload text fields that profiling and rules read: (payload name, column).
 TEXT_FIELDS = [
@@ -42,6 +43,13 @@ def checked_small(df: DataFrame, max_rows: int = MAX_RULES) -> DataFrame:
     return F.broadcast(df)
 
 
+def rule_side(rules: DataFrame) -> DataFrame:
+    """``rules`` marked for broadcast if there are at most ``MAX_RULES``; else as
+    they are, for Spark to join by shuffle."""
+    small = rules.limit(MAX_RULES + 1).count() <= MAX_RULES
+    return F.broadcast(rules) if small else rules
+
+
 def stack_fields(df: DataFrame, fields, keys=("sys_code",)) -> DataFrame:
     """One row per (row, field) with the field's payload name and its text."""
     rows = F.array(*[F.struct(F.lit(name).alias("field"), F.col(col).alias("text"))
@@ -86,14 +94,15 @@ def rule_matches(text: Column, pattern: Column, kind: Column, ignore_case: Colum
 def keyword_rule_hits(decoded: DataFrame, rules: DataFrame) -> DataFrame:
     """Messages hit and occurrences per rule and system.
 
-    Message texts are stacked per field and joined to the broadcast rule
-    table on the field name; the match itself is the join condition, so
-    only hits leave the join.
+    Message texts are stacked for every payload field that ``decoded`` has and
+    joined to the rules on the field name; the match itself is the join
+    condition, so only hits leave the join.
     """
     # Lower-case each text and pattern once, not once per (text, rule) pair.
-    texts = (stack_fields(decoded, TEXT_FIELDS).where(F.col("text").isNotNull())
+    fields = [(name, col) for name, col in PAYLOAD_FIELDS if col in decoded.columns]
+    texts = (stack_fields(decoded, fields).where(F.col("text").isNotNull())
              .withColumn("text_lower", F.lower("text")))
-    r = checked_small(rules.select("rule_id", "field", "match_kind", "pattern",
+    r = rule_side(rules.select("rule_id", "field", "match_kind", "pattern",
                                    "ignore_case", "category")
                       .withColumn("pattern_lower", F.lower("pattern")))
     ic = F.col("ignore_case")
@@ -116,7 +125,7 @@ def keyword_rule_hits(decoded: DataFrame, rules: DataFrame) -> DataFrame:
 def exception_class(text: Column) -> Column:
     """Class named at the head of a detail text: before the first ':' of line 1."""
     head = F.substring_index(first_line(text), ":", 1)
-    return F.regexp_replace(head, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(head, r"^[ \t]+|[ \t]+\z", "")
 
 
 def exception_class_counts(decoded: DataFrame) -> DataFrame:
@@ -273,12 +282,12 @@ def scrub_text(decoded: DataFrame, rules: DataFrame, column: str = "throwable_de
 # Creation-time layouts accepted in payloads, in the order they are tried:
 # (regular expression the whole text must match, the layout's pattern).
 DATE_LAYOUTS = [
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
-    (r"^\d{14}$", "yyyyMMddHHmmss"),
-    (r"^\d{4}-\d{2}-\d{2} \d{1,2}:\d{1,2}$", "yyyy-MM-dd H:m"),
-    (r"^\d{4}/\d{2}/\d{2}$", "yyyy/MM/dd"),
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
-    (r"^\d{8}$", "yyyyMMdd"),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", "yyyy-MM-dd HH:mm:ss"),
+    (r"^\d{14}\z", "yyyyMMddHHmmss"),
+    (r"^\d{4}-\d{2}-\d{2} \d{1,2}:\d{1,2}\z", "yyyy-MM-dd H:m"),
+    (r"^\d{4}/\d{2}/\d{2}\z", "yyyy/MM/dd"),
+    (r"^\d{4}-\d{2}-\d{2}\z", "yyyy-MM-dd"),
+    (r"^\d{8}\z", "yyyyMMdd"),
 ]
 
 
@@ -347,7 +356,7 @@ def match_keyword_rules(df: DataFrame, col: str, rules: DataFrame, by=("sys_code
     size is checked before it is broadcast.
     """
     texts = df.select(*by, F.col(col).alias("text")).where(F.col("text").isNotNull())
-    r = checked_small(rules.select("rule_id", "match_kind", "pattern", "ignore_case", "category"))
+    r = rule_side(rules.select("rule_id", "match_kind", "pattern", "ignore_case", "category"))
     ic = F.col("ignore_case")
     t = F.when(ic, F.lower("text")).otherwise(F.col("text"))
     p = F.when(ic, F.lower("pattern")).otherwise(F.col("pattern"))

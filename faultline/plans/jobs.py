@@ -33,6 +33,7 @@ from faultline.operators.payload import keep_rows, with_payload
 from faultline.operators.versions import current_rows, earliest_rows
 from faultline.plans import pipelines as PL
 from faultline.plans import reports as R
+from faultline.schema import PAYLOAD_FIELDS
 from faultline.session import scratch_path
 from faultline.sources import records as rec
 from faultline.sources.sinks import read_count_history as _read_count_history
@@ -471,7 +472,12 @@ def text_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyword_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and occurrences per keyword rule and system."""
-    return X.keyword_rule_hits(_decoded(spark, folder), read_table(spark, folder, "keyword_rules"))
+    rules = read_table(spark, folder, "keyword_rules")
+    known = [name for name, _ in PAYLOAD_FIELDS]
+    # At most one row per payload field.
+    named = {r["field"] for r in rules.where(F.col("field").isin(known)).select("field").distinct().collect()}
+    fields = ("errId", "sysCode", *sorted(named - {"errId", "sysCode"}))
+    return X.keyword_rule_hits(_decoded(spark, folder, fields), rules)
 
 
 def exception_class_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,7 +104,7 @@ def write_records(df: DataFrame, path: str, tagged: bool, catalog: DataFrame | N
 
 
 def _java_trim(c: Column) -> Column:
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def _count_columns(parsed: Column) -> list[Column]:
