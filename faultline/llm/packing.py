@@ -69,14 +69,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, limit: int,
     """Every document's ids, cut into pieces of at most ``limit``, as digests."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer).encode_many
+        coder = encoder(tokenizer)
         for b in batches:
             rows = []
-            for doc_id, ids in zip(b["doc_id"], encode(b["text"])):
+            for doc_id, ids in zip(b["doc_id"], coder.encode_many(b["text"])):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 rows += [(doc_id, at, len(ids[at:at + limit]), zlib.crc32(ids[at:at + limit].tobytes()),
                           len(ids)) for at in range(0, len(ids), limit)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        coder.forget()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInPandas(

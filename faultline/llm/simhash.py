@@ -23,7 +23,7 @@ from faultline.operators.components import connected_components
 from faultline.session import staged
 
 # Fingerprints in a tile; a pair of tiles is compared in one piece of memory.
-TILE = 1024
+TILE = 512
 # Shingles hashed at a time, so that a very long text needs bounded memory.
 BLOCK = 1 << 16
 

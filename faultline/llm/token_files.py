@@ -41,14 +41,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part, start = encoder(tokenizer).encode_many, TaskContext.get().partitionId(), 0
+        coder, part, start = encoder(tokenizer), TaskContext.get().partitionId(), 0
         for b in batches:
-            ids = [np.append(i, np.uint32(end_id)).astype(np.int32) for i in encode(b["text"])]
+            ids = [np.append(i, np.uint32(end_id)).astype(np.int32) for i in coder.encode_many(b["text"])]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             ends = start + np.cumsum(sizes)
             yield pd.DataFrame({"doc_id": b["doc_id"], "part": np.int32(part),
                                 "start": ends - sizes, "n_tokens": sizes, "ids": ids})
             start = int(ends[-1]) if len(ends) else start
+        coder.forget()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
