@@ -73,10 +73,6 @@ class PieceCache:
     def encode_whole(self, text: str) -> np.ndarray:
         raise NotImplementedError
 
-    def forget(self) -> None:
-        """Free the cache, for tasks of other kinds that follow in the same worker."""
-        self._reset()
-
     def _reset(self) -> None:
         self.index: dict[str, int] = {}
         self.pool = np.empty(1 << 16, np.uint32)

@@ -77,7 +77,6 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, limit: int,
                 rows += [(doc_id, at, len(ids[at:at + limit]), zlib.crc32(ids[at:at + limit].tobytes()),
                           len(ids)) for at in range(0, len(ids), limit)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-        coder.forget()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInPandas(

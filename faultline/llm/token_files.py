@@ -49,7 +49,6 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
             yield pd.DataFrame({"doc_id": b["doc_id"], "part": np.int32(part),
                                 "start": ends - sizes, "n_tokens": sizes, "ids": ids})
             start = int(ends[-1]) if len(ends) else start
-        coder.forget()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
