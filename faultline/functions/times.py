@@ -56,11 +56,12 @@ def event_time(c: str | Column) -> Column:
 def as_utc_instant(ntz: Column) -> Column:
     """A TIMESTAMP_NTZ read as UTC wall-clock time, as a zone-aware TIMESTAMP.
 
-    Watermarks need the zone-aware type; the conversion goes through
-    microseconds since the epoch, so it does not depend on the session zone.
+    Watermarks need the zone-aware type.  The instant is built from the
+    clock's fields, so it does not depend on the session zone, not even in an
+    hour that a zone with summer time skips.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ntz))
+    return F.make_timestamp(F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.minute(ntz),
+                            F.extract(F.lit("SECOND"), ntz), F.lit("UTC"))
 
 
 def event_instant(c: str | Column) -> Column:
@@ -70,5 +71,5 @@ def event_instant(c: str | Column) -> Column:
 
 def floor_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, floored (negative if end is earlier)."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
+    micros = F.unix_micros(as_utc_instant(end)) - F.unix_micros(as_utc_instant(start))
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from faultline.functions.codes import is_error, is_warning
 from faultline.functions.times import floor_seconds_between
 from faultline.operators.periods import period_start
-from faultline.session import checkpoint_dir
+from faultline.session import checkpoint_dir, staged
 from faultline.schema import STATUS_UNPROCESSED
 
 
@@ -170,31 +170,56 @@ def approx_distinct_daily(rows: DataFrame, lg_config_k: int = 14) -> DataFrame:
         F.hll_sketch_estimate(sketch).cast("double").alias("distinct_messages"))
 
 
+def _joined_runs(runs: DataFrame, by: list[str], gap_seconds: int) -> DataFrame:
+    """Runs (``start``, ``last``, ``errors``) of a group joined over short gaps."""
+    w = Window.partitionBy(*by).orderBy("start")
+    gap = floor_seconds_between(F.lag("last").over(w), F.col("start"))
+    numbered = runs.withColumn("_new", F.coalesce(gap > gap_seconds, F.lit(True)).cast("int")).withColumn(
+        "_run", F.sum("_new").over(w))
+    return numbered.groupBy(*by, "_run").agg(
+        F.min("start").alias("start"), F.max("last").alias("last"), F.sum("errors").alias("errors"))
+
+
 def error_sessions(errors: DataFrame, gap_seconds: int = 300, min_errors: int = 20) -> DataFrame:
     """Runs of errors per system whose consecutive gaps are at most ``gap_seconds``.
 
-    Errors are first counted per (system, second), so the ordered pass per
-    system runs over distinct seconds rather than rows; a session starts
-    where the gap to the previous second exceeds the limit.
+    Errors are counted per second and joined into runs day by day; only the
+    runs of a system, a few hundred a day at most, are then ordered together.
     """
-    per_second = errors.groupBy("sys_code", "event_time").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("sys_code").orderBy("event_time")
-    prev = F.lag("event_time").over(w)
-    gap = F.timestamp_diff("SECOND", prev, F.col("event_time"))
-    starts = per_second.withColumn(
-        "_new", F.when(prev.isNull() | (gap > gap_seconds), 1).otherwise(0))
-    sessions = starts.withColumn(
-        "_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    out = sessions.groupBy("sys_code", "_sid").agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("_last"),
-        F.sum("_n").alias("errors"))
-    return out.where(F.col("errors") >= min_errors).select(
-        "sys_code", "session_start",
-        (F.col("_last") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
+    per_second = errors.groupBy("sys_code", "event_time").agg(F.count(F.lit(1)).alias("errors")).select(
+        "sys_code", F.to_date("event_time").alias("_day"), F.col("event_time").alias("start"),
+        F.col("event_time").alias("last"), "errors")
+    daily = _joined_runs(per_second, ["sys_code", "_day"], gap_seconds).select("sys_code", "start", "last", "errors")
+    return _joined_runs(daily, ["sys_code"], gap_seconds).where(F.col("errors") >= min_errors).select(
+        "sys_code", F.col("start").alias("session_start"),
+        (F.col("last") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
         "errors")
 
 
+def co_failing_businesses(errors: DataFrame, minutes: int = 10) -> DataFrame:
+    """Pairs of businesses whose errors share windows, against chance.
+
+    ``errors`` carry ``business`` and ``event_time``.  Each business counts
+    once a window, so a window joins at most the number of businesses.
+    """
+    t = F.col("event_time")
+    window = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t),
+                                  (F.minute(t) - F.minute(t) % minutes), F.lit(0))
+    fails = staged(errors.select("business", window.alias("at")).distinct(), "failing-windows")
+    per_business = fails.groupBy("business").agg(F.count(F.lit(1)).alias("windows"))
+    windows = fails.select(F.count_distinct("at")).scalar()
+    a = fails.select("at", F.col("business").alias("business_a"))
+    b = fails.select("at", F.col("business").alias("business_b"))
+    together = a.join(b, "at").where("business_a < business_b").groupBy("business_a", "business_b").agg(
+        F.count(F.lit(1)).alias("together"))
+    for side in ("a", "b"):
+        together = together.join(per_business.select(
+            F.col("business").alias(f"business_{side}"), F.col("windows").alias(f"windows_{side}")), f"business_{side}")
+    chance = F.col("windows_a").cast("double") * F.col("windows_b")
+    return together.select("business_a", "business_b", "windows_a", "windows_b", "together",
+                           (F.col("together") * windows / chance).alias("lift"))
+
+
 def hourly_anomalies(errors: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Hours with more errors than mean + ``sigmas`` standard deviations.
 
@@ -205,7 +230,7 @@ def hourly_anomalies(errors: DataFrame, sigmas: float = 3.0) -> DataFrame:
     hourly = errors.groupBy("sys_code", period_start(F.col("event_time"), "hour").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("errors"))
     w = Window.partitionBy("sys_code")
-    span = F.timestamp_diff("HOUR", F.min("hour_start").over(w), F.max("hour_start").over(w)) + 1
+    span = F.floor(floor_seconds_between(F.min("hour_start").over(w), F.max("hour_start").over(w)) / 3600) + 1
     s1 = F.sum("errors").over(w).cast("double")
     s2 = F.sum(F.col("errors") * F.col("errors")).over(w).cast("double")
     stats = hourly.select("sys_code", "hour_start", "errors",

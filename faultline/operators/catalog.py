@@ -34,35 +34,25 @@ def label_conflicts(catalog: DataFrame) -> DataFrame:
     return out.where(F.col("raw_variants") >= 2)
 
 
-def _same_pair(a: str, b: str) -> Column:
-    return (F.col(f"{a}.sys_code").eqNullSafe(F.col(f"{b}.sys_code"))
-            & F.col(f"{a}.busi_code").eqNullSafe(F.col(f"{b}.busi_code")))
-
-
 def merge_catalog(recent: DataFrame, existing: DataFrame) -> DataFrame:
     """One row per pair from either side; a non-NULL recent label wins.
 
     Otherwise the label is the non-NULL one of the existing row with the
     greatest id (source ``existing``).  Pairs compare exactly, NULL codes
-    included, so the joins use null-safe equality.
+    included.  ``existing`` may be an earlier result of this function, which
+    has one row per pair and no ids.
     """
-    best = (existing.where(F.col("busi_desc").isNotNull())
-            .groupBy("sys_code", "busi_code")
-            .agg(F.max_by("busi_desc", "id").alias("old_desc")))
-    pairs = existing.select("sys_code", "busi_code").distinct()
-    old = (pairs.alias("p").join(best.alias("b"), _same_pair("p", "b"), "left")
-           .select("p.sys_code", "p.busi_code", "b.old_desc", F.lit(True).alias("_old")))
-    new = recent.select("sys_code", "busi_code", F.col("busi_desc").alias("new_desc"),
-                        F.lit(True).alias("_new"))
-    j = old.alias("o").join(new.alias("n"), _same_pair("o", "n"), "full")
-    from_new = F.col("n._new").isNotNull()
-    use_new = F.col("n.new_desc").isNotNull()
-    return j.select(
-        F.when(from_new, F.col("n.sys_code")).otherwise(F.col("o.sys_code")).alias("sys_code"),
-        F.when(from_new, F.col("n.busi_code")).otherwise(F.col("o.busi_code")).alias("busi_code"),
-        F.when(use_new, F.col("n.new_desc")).otherwise(F.col("o.old_desc")).alias("busi_desc"),
-        F.when(use_new, F.lit("recent")).otherwise(F.lit("existing")).alias("source"),
-    )
+    pair = ["sys_code", "busi_code"]
+    label = F.col("busi_desc")
+    age = F.col("id") if "id" in existing.columns else F.lit(0)
+    none = F.lit(None).cast("string")
+    rows = existing.select(*pair, label.alias("old"), F.when(label.isNotNull(), age).alias("age"),
+                           none.alias("new")).unionByName(
+        recent.select(*pair, label.alias("new")), allowMissingColumns=True)
+    merged = rows.groupBy(*pair).agg(F.max("new").alias("new"), F.max_by("old", "age").alias("old"))
+    return merged.select(
+        *pair, F.coalesce("new", "old").alias("busi_desc"),
+        F.when(F.col("new").isNotNull(), "recent").otherwise("existing").alias("source"))
 
 
 def deletion_variants(label: Column, k: int) -> Column:

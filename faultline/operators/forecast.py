@@ -1,85 +1,56 @@
-"""Next-day backlog forecast per system from message and change history.
+"""Next-day backlog forecast per system from the backlog's own daily changes.
 
-The backlog at ``as_of`` is computed exactly (messages stored by then, with
-the changes made by then applied).  Its daily drift comes from flows: new
-messages stored per day (inflow) and messages closed per day (first change
-to done, outflow).  The forecast adds the mean net flow of the last
-``days`` full days, with a normal-approximation interval from the daily
-spread; the latest stored backlog snapshot is shown beside it.  Everything
-is per-system aggregation; no step orders raw rows.
+The backlog is rebuilt from message versions and the change log at the time
+of day of ``as_of``, for that day and the ``days`` before it.  The forecast
+adds the mean daily change to the backlog of now, with an interval from the
+spread of the changes; the latest stored backlog snapshot is shown beside it.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.times import parse_report_time
-from faultline.operators.filters import key_range_condition, status_condition
+from faultline.operators.history import backlog_history
 from faultline.operators.snapshots import drop_reruns, run_minute
-from faultline.operators.versions import current_rows, earliest_rows
-from faultline.operators.workflow import apply_status_updates, first_done
 from faultline.schema import STATUS_UNPROCESSED
 
 
-def _sys(col: str = "row_key"):
-    return F.substring(col, 3, 2).alias("sys_code")
-
-
 def backlog_forecast(messages: DataFrame, changes: DataFrame, snapshots: DataFrame,
                      as_of: str, days: int = 7, z: float = 1.96) -> DataFrame:
     now = parse_report_time(as_of)
-    now_lit = F.lit(now).cast("timestamp_ntz")
     today = now.date()
-    lo_day = today - _dt.timedelta(days=days)
-    msgs = messages.where(key_range_condition() & (F.col("write_ts") <= now_lit)).select(
-        "row_key", "mes_value", "create_date", "process_status", "write_ts")
-    ups = changes.where(F.col("updated_at") <= now_lit)
-
-    applied = apply_status_updates(current_rows(msgs), ups)
-    anchor = applied.where(status_condition()).groupBy(_sys()).agg(
-        F.count(F.lit(1)).alias("as_of_backlog"))
-
-    in_days = F.col("day").between(F.lit(lo_day), F.lit(today - _dt.timedelta(days=1)))
-    inflow = (earliest_rows(msgs.select("row_key", "write_ts"))
-              .select(_sys(), F.to_date("write_ts").alias("day"))
-              .where(in_days).groupBy("sys_code", "day").agg(F.count(F.lit(1)).alias("inflow")))
-    keys = msgs.select("row_key").distinct()
-    outflow = (first_done(ups.join(keys, "row_key", "left_semi"))
-               .select(_sys(), F.to_date("resolved_at").alias("day"))
-               .where(in_days).groupBy("sys_code", "day").agg(F.count(F.lit(1)).alias("outflow")))
-    flows = inflow.join(outflow, ["sys_code", "day"], "full").select(
-        "sys_code", F.coalesce("inflow", F.lit(0)).alias("inflow"),
-        F.coalesce("outflow", F.lit(0)).alias("outflow"))
-    net = F.col("inflow") - F.col("outflow")
-    stats = flows.groupBy("sys_code").agg(
-        (F.sum("inflow") / days).alias("mean_inflow"),
-        (F.sum("outflow") / days).alias("mean_outflow"),
-        F.sum(net).alias("_s1"), F.sum(net * net).alias("_s2"))
-
-    backlog_runs = drop_reruns(snapshots).where(
+    # Moved back by the time of day, every "midnight" of the history is as_of's clock time.
+    clock = F.make_dt_interval(secs=F.lit((now - _dt.datetime.combine(today, _dt.time())).seconds))
+    past = backlog_history(
+        messages.select("row_key", "process_status", (F.col("write_ts") - clock).alias("write_ts")),
+        changes.select("row_key", "process_status", "update_id", (F.col("updated_at") - clock).alias("updated_at")),
+        today - _dt.timedelta(days=days), today)
+    by_day = Window.partitionBy("sys_code").orderBy("midnight")
+    first = F.lit(today - _dt.timedelta(days=days)).cast("timestamp_ntz")
+    change = F.when(F.col("midnight") > first, F.col("backlog") - F.coalesce(F.lag("backlog").over(by_day), F.lit(0)))
+    stats = past.withColumn("change", change).groupBy("sys_code").agg(
+        F.max_by("backlog", "midnight").alias("as_of_backlog"),
+        (F.coalesce(F.sum("change"), F.lit(0)) / days).alias("mean_change"),
+        (F.coalesce(F.sum(F.col("change") * F.col("change")), F.lit(0)) / days).alias("_square"))
+
+    runs = drop_reruns(snapshots).where(
         (F.col("process_status") == STATUS_UNPROCESSED) & (F.length("code") == 2)
         & (F.col("created_time") <= F.lit(as_of)))
     minute = run_minute(F.col("created_time"))
-    latest = backlog_runs.select(F.max(minute)).scalar()
-    last = backlog_runs.where(minute == F.lit(latest)).groupBy(F.col("code").alias("sys_code")).agg(
-        F.sum("warn_count").alias("_w"), F.sum("error_count").alias("_e")).select(
-        "sys_code", (F.col("_w") + F.col("_e")).alias("last_snapshot_backlog"))
-
-    j = anchor.join(stats, "sys_code", "full").join(last, "sys_code", "left")
-    base = F.coalesce("as_of_backlog", F.lit(0)).cast("bigint")
-    mean_net = F.coalesce(F.col("_s1"), F.lit(0)) / days
-    var = F.greatest(F.coalesce(F.col("_s2"), F.lit(0)) / days - mean_net * mean_net, F.lit(0.0))
-    point = F.greatest(base + mean_net, F.lit(0.0))
-    spread = F.lit(z) * F.sqrt(var)
-    return j.select(
-        "sys_code", base.alias("as_of_backlog"),
-        F.coalesce("mean_inflow", F.lit(0.0)).alias("mean_inflow"),
-        F.coalesce("mean_outflow", F.lit(0.0)).alias("mean_outflow"),
+    latest = runs.select(F.max(minute)).scalar()
+    stored = runs.where(minute == latest).groupBy(F.col("code").alias("sys_code")).agg(
+        F.sum(F.col("warn_count") + F.col("error_count")).alias("last_snapshot_backlog"))
+
+    mean = F.col("mean_change")
+    point = F.greatest(F.col("as_of_backlog") + mean, F.lit(0.0))
+    spread = z * F.sqrt(F.greatest(F.col("_square") - mean * mean, F.lit(0.0)))
+    return stats.join(stored, "sys_code", "left").select(
+        "sys_code", "as_of_backlog", "mean_change",
         F.lit(today + _dt.timedelta(days=1)).alias("forecast_day"),
         point.alias("forecast_backlog"),
         F.greatest(point - spread, F.lit(0.0)).alias("forecast_low"),
-        (point + spread).alias("forecast_high"),
-        "last_snapshot_backlog")
+        (point + spread).alias("forecast_high"), "last_snapshot_backlog")

@@ -73,3 +73,22 @@ def reconcile(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             & (F.col("stored_error") == F.col("fresh_error")))
     return j.select("code", "stored_warn", "stored_error", "fresh_warn", "fresh_error",
                     (~F.coalesce(same, F.lit(False))).alias("differs"))
+
+
+def roster_gaps(snapshots: DataFrame, roster: DataFrame) -> DataFrame:
+    """Roster systems without a row of their own in a stored backlog run.
+
+    ``roster`` has one row per ``code``.  A run is a minute; each row also
+    tells how many roster systems the run misses and how many it holds with
+    zero counts.
+    """
+    listed = roster.select("code", F.lit(True).alias("listed"))
+    every = roster.select(F.array_agg("code")).scalar()
+    zero = (F.col("warn_count") == 0) & (F.col("error_count") == 0)
+    runs = (snapshots.where(F.col("process_status") == STATUS_UNPROCESSED).join(listed, "code", "left")
+            .groupBy(F.substring("created_time", 1, 16).alias("run_minute")).agg(
+                F.collect_set(F.when(F.col("listed"), F.col("code"))).alias("present"),
+                F.count_distinct(F.when(F.col("listed") & zero, F.col("code"))).alias("zero_systems")))
+    gaps = runs.withColumn("missing", F.array_except(every, "present"))
+    return gaps.select("run_minute", F.explode("missing").alias("sys_code"),
+                       F.size("missing").cast("long").alias("missing_systems"), "zero_systems")

@@ -8,6 +8,8 @@ they are broadcast (rule matching) or turned into one column expression
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ from faultline.functions.text import (
     mask_digit_runs,
     regex_literal,
 )
-from faultline.functions.times import event_time
 from faultline.schema import PAYLOAD_FIELDS
 
 # Payload text fields that profiling and rules read: (payload name, column).
@@ -57,11 +58,29 @@ def stack_fields(df: DataFrame, fields, keys=("sys_code",)) -> DataFrame:
     return df.select(*keys, F.inline(rows))
 
 
-def text_quality_profile(decoded: DataFrame, fields=TEXT_FIELDS[:3]) -> DataFrame:
-    """Null, blank, character-class and length counts per system and field."""
+# Values made up of one kind of character only (Unicode's letters, digits and case).
+CHARACTER_CLASSES = {
+    "alphanumeric": r"\A[\p{L}\p{Nd}]+\z",
+    "letters_space": r"\A[\p{L} ]*\z",
+    "alphanumeric_space": r"\A[\p{L}\p{Nd} ]*\z",
+    "digits_space": r"\A[\p{Nd} ]*\z",
+    "all_lower": r"\A\p{javaLowerCase}+\z",
+    "all_upper": r"\A\p{javaUpperCase}+\z",
+}
+
+
+def _class_counts(text: Column) -> list[Column]:
+    return [F.count_if(text.rlike(regex)).alias(name) for name, regex in CHARACTER_CLASSES.items()]
+
+
+def text_quality_profile(decoded: DataFrame, fields=TEXT_FIELDS[:3], by=("sys_code",),
+                         more: tuple[Column, ...] = ()) -> DataFrame:
+    """Null, blank, character-class and length counts per group and field.
+
+    ``more`` adds aggregates over the column ``text``.
+    """
     t = F.col("text")
-    stacked = stack_fields(decoded, fields)
-    prof = stacked.groupBy("sys_code", "field").agg(
+    prof = stack_fields(decoded, fields, by).groupBy(*by, "field").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(t.isNull()).alias("nulls"),
         F.count_if(t.isNull() | (t == "")).alias("empties"),
@@ -73,12 +92,22 @@ def text_quality_profile(decoded: DataFrame, fields=TEXT_FIELDS[:3]) -> DataFram
         F.max(F.length(t)).alias("max_len"),
         F.min(t).alias("_lo"),
         F.max(t).alias("_hi"),
+        *more,
     )
     prefix = F.when(F.col("nulls") > 0, F.lit("")).otherwise(
         common_prefix(F.col("_lo"), F.col("_hi")))
-    return prof.select("sys_code", "field", "rows", "nulls", "empties", "blanks",
-                       "has_whitespace", "letters_only", "digits_only",
-                       "min_len", "max_len", prefix.alias("common_prefix"))
+    return prof.withColumn("common_prefix", prefix).drop("_lo", "_hi")
+
+
+def payload_field_profile(decoded: DataFrame) -> DataFrame:
+    """Filled, distinct and single-kind values per system and payload field.
+
+    Distinct values are told apart by their SHA-256, so no text is shuffled.
+    """
+    t = F.col("text")
+    return stack_fields(decoded, PAYLOAD_FIELDS).groupBy("sys_code", "field").agg(
+        F.count(t).alias("filled"), F.count_distinct(F.unhex(F.sha2(t, 256))).alias("distinct_values"),
+        *_class_counts(t))
 
 
 def rule_matches(text: Column, pattern: Column, kind: Column, ignore_case: Column) -> Column:
@@ -279,45 +308,60 @@ def scrub_text(decoded: DataFrame, rules: DataFrame, column: str = "throwable_de
     return out
 
 
-# Creation-time layouts accepted in payloads, in the order they are tried:
-# (regular expression the whole text must match, the layout's pattern).
-DATE_LAYOUTS = [
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", "yyyy-MM-dd HH:mm:ss"),
-    (r"^\d{14}\z", "yyyyMMddHHmmss"),
-    (r"^\d{4}-\d{2}-\d{2} \d{1,2}:\d{1,2}\z", "yyyy-MM-dd H:m"),
-    (r"^\d{4}/\d{2}/\d{2}\z", "yyyy/MM/dd"),
-    (r"^\d{4}-\d{2}-\d{2}\z", "yyyy-MM-dd"),
-    (r"^\d{8}\z", "yyyyMMdd"),
-]
+# Creation-time layouts accepted in payloads, in the order they are tried.
+DATE_LAYOUTS = ("yyyy-MM-dd HH:mm:ss", "yyyyMMddHHmmss", "yyyy-MM-dd H:m", "yyyy/MM/dd",
+                "yyyy-MM-dd", "yyyyMMdd")
 
 
-def _parse_layout(c: Column, layout: str) -> Column:
-    def num(pos: int, n: int) -> Column:
-        return F.substring(c, pos, n).cast("int")
-
-    zero = F.lit(0)
-    if layout == "yyyy-MM-dd HH:mm:ss":
-        return event_time(c)
-    if layout == "yyyyMMddHHmmss":
-        return F.try_make_timestamp_ntz(num(1, 4), num(5, 2), num(7, 2), num(9, 2), num(11, 2), num(13, 2))
-    if layout == "yyyy-MM-dd H:m":
-        hm = F.split(F.substring(c, 12, 5), ":")
-        return F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2),
-                                        hm[0].cast("int"), hm[1].cast("int"), zero)
-    if layout in ("yyyy/MM/dd", "yyyy-MM-dd"):
-        return F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), zero, zero, zero)
-    if layout == "yyyyMMdd":
-        return F.try_make_timestamp_ntz(num(1, 4), num(5, 2), num(7, 2), zero, zero, zero)
-    raise ValueError(layout)
-
-
-def normalize_timestamp(c: Column) -> Column:
-    """First layout that matches the whole text and names a real time, else NULL."""
-    out = None
-    for regex, layout in DATE_LAYOUTS:
-        parsed = F.when(c.rlike(regex), _parse_layout(c, layout))
-        out = parsed if out is None else F.coalesce(out, parsed)
-    return out
+def parse_time(c: Column, layout: str) -> Column:
+    """TIMESTAMP_NTZ if the whole text has the layout and the time exists, else NULL.
+
+    ``yyyy`` takes four digits, ``MM dd HH mm ss`` two, single letters one or
+    two; other characters stand for themselves.  A layout without a date is
+    read as a time of 1 January 1970.
+    """
+    regex, at, fields = "^", 1, {}
+    for part in re.findall(r"yyyy|MM?|dd?|HH?|mm?|ss?|.", layout, re.DOTALL):
+        if part[0] in "yMdHms" and part != "y":
+            fields[part[0]] = (at, len(part), len(fields) + 1)
+            regex += "([0-9]{1,2})" if len(part) == 1 else f"([0-9]{{{len(part)}}})"
+            at = None if len(part) == 1 or at is None else at + len(part)
+        elif part.isalpha():
+            raise ValueError(f"unknown letter {part!r} in time layout {layout!r}")
+        else:
+            regex += regex_literal(part)
+            at = None if at is None else at + len(part)
+    regex += r"\z"
+
+    def number(field: str, default: int) -> Column:
+        if field not in fields:
+            return F.lit(default)
+        start, n, group = fields[field]
+        # Behind a field of varying width, positions are only known to the expression.
+        fixed = start is not None and n > 1
+        return (F.substring(c, start, n) if fixed else F.regexp_extract(c, regex, group)).cast("int")
+
+    return F.when(c.rlike(regex), F.try_make_timestamp_ntz(
+        number("y", 1970), number("M", 1), number("d", 1), number("H", 0), number("m", 0), number("s", 0)))
+
+
+def normalize_timestamp(c: Column, layouts=DATE_LAYOUTS) -> Column:
+    """The time by the first layout that fits the whole text and names a real time, else NULL."""
+    return F.coalesce(*[parse_time(c, layout) for layout in layouts])
+
+
+def time_patterns(decoded: DataFrame, patterns, column: str = "payload_create_date") -> DataFrame:
+    """Messages per system and first fitting layout (NULL if none fits).
+
+    ``ambiguous`` counts those that a later layout reads as another time.
+    """
+    times = decoded.select("sys_code", F.array(*[parse_time(F.col(column), p) for p in patterns]).alias("times"))
+    at = F.array_position(F.transform("times", lambda t: t.isNotNull()), True).cast("int") - 1
+    read = times.select("sys_code", "times", at.alias("at")).select(
+        "sys_code", F.get(F.array(*map(F.lit, patterns)), F.col("at")).alias("pattern"),
+        F.exists("times", lambda t: F.coalesce(t != F.get("times", F.col("at")), F.lit(False))).alias("other"))
+    return read.groupBy("sys_code", "pattern").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("other").alias("ambiguous"))
 
 
 def normalize_create_dates(decoded: DataFrame, column: str = "payload_create_date") -> DataFrame:
@@ -328,25 +372,18 @@ def normalize_create_dates(decoded: DataFrame, column: str = "payload_create_dat
         F.col("create_ts").isNotNull().alias("valid"))
 
 
-
 def profile_text_columns(df: DataFrame, cols, by=("sys_code",), forbidden: str | None = None) -> DataFrame:
-    """Data-quality counts per group and column (see :func:`text_quality_profile`).
+    """Data-quality counts per group and column (see :func:`text_quality_profile`),
+    with the values made up of one kind of character.
 
-    With ``forbidden`` (a set of characters) ``has_forbidden`` counts the
-    values containing any of them.
+    Groups are the distinct values of all ``by`` columns, NULL included.  With
+    ``forbidden`` (a set of characters) ``has_forbidden`` counts the values
+    containing any of them.
     """
-    fields = [(c, c) for c in cols]
-    keyed = df.select(*[F.col(b) for b in by], *[F.col(c) for c in cols])
-    if list(by) != ["sys_code"]:
-        keyed = keyed.withColumn("sys_code", F.concat_ws("|", *[F.col(b) for b in by]))
-    prof = text_quality_profile(keyed, fields)
-    if not forbidden:
-        return prof
-    cls = char_class(forbidden)
-    stacked = stack_fields(keyed, fields)
-    bad = stacked.groupBy("sys_code", "field").agg(
-        F.count_if(F.coalesce(F.col("text").rlike(cls), F.lit(False))).alias("has_forbidden"))
-    return prof.join(bad, ["sys_code", "field"])
+    more = _class_counts(F.col("text"))
+    if forbidden:
+        more.append(F.count_if(F.col("text").rlike(char_class(forbidden))).alias("has_forbidden"))
+    return text_quality_profile(df, [(c, c) for c in cols], by, tuple(more))
 
 
 def match_keyword_rules(df: DataFrame, col: str, rules: DataFrame, by=("sys_code",)) -> DataFrame:
@@ -379,16 +416,38 @@ def rewrite_text_columns(df: DataFrame, cols, rules: DataFrame) -> DataFrame:
 def normalize_timestamps(df: DataFrame, col: str, layouts=None, default=None) -> DataFrame:
     """Add ``<col>_ts``, ``<col>_text`` and ``<col>_valid`` from mixed-format text.
 
-    ``layouts`` is an ordered subset of the layouts in ``DATE_LAYOUTS``
-    (all by default); NULL text takes ``default`` (a layout-conforming text)
-    when given.
+    ``layouts`` are tried in the order given (see :func:`parse_time`); NULL
+    text takes ``default`` (a layout-conforming text) when given.
     """
-    chosen = DATE_LAYOUTS if layouts is None else [d for d in DATE_LAYOUTS if d[1] in layouts]
     c = F.col(col) if default is None else F.coalesce(F.col(col), F.lit(default))
-    ts = None
-    for regex, layout in chosen:
-        parsed = F.when(c.rlike(regex), _parse_layout(c, layout))
-        ts = parsed if ts is None else F.coalesce(ts, parsed)
+    ts = normalize_timestamp(c, layouts or DATE_LAYOUTS)
     return df.withColumns({f"{col}_ts": ts,
                            f"{col}_text": F.date_format(ts, "yyyy-MM-dd HH:mm:ss"),
                            f"{col}_valid": ts.isNotNull()})
+
+
+SHARED_TEXTS = ("busi_desc", "err_desc", "sys_err_desc", "throwable_desc")
+
+
+def mask_long_numbers(text: Column) -> Column:
+    """Every digit but the last two of a run of four or more becomes ``*``."""
+    return F.regexp_replace(text, r"[0-9](?=[0-9]{3})|(?<=[0-9])[0-9](?=[0-9]{2})", "*")
+
+
+def shareable_texts(decoded: DataFrame) -> DataFrame:
+    """Message texts with user, account and order numbers partly masked."""
+    return decoded.select("row_key", *[mask_long_numbers(F.col(c)).alias(c) for c in SHARED_TEXTS])
+
+
+def stack_frame_hotspots(decoded: DataFrame) -> DataFrame:
+    """Code locations by the number of messages whose stack trace holds them.
+
+    A frame is what stands between ``at`` and the first parenthesis of a line.
+    """
+    found = F.regexp_extract_all("throwable_desc", F.lit(r"(?dm)^[ \t]*at ([^(\n]*)\("), 1)
+    frames = decoded.select("row_key", "sys_code", F.posexplode(found).alias("at", "frame"))
+    per_message = frames.groupBy("row_key", "sys_code", "frame").agg(
+        F.count(F.lit(1)).alias("n"), F.min("at").alias("at"))
+    return per_message.groupBy("frame").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("n").alias("occurrences"),
+        F.count_if(F.col("at") == 0).alias("thrown_at"), F.count_distinct("sys_code").alias("systems"))

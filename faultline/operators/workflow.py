@@ -41,14 +41,21 @@ def apply_status_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     and ``status_time`` is the row's ``write_ts``.  Changes for unknown keys
     are not inserted.  Both sides are keyed on ``row_key``, so the join reuses
     their hash partitioning.
+
+    ``current`` needs ``row_key``, ``process_status`` and ``write_ts``, or, to
+    apply a log to an earlier result of this function, ``status_time`` in its
+    place; the same log then changes nothing.  ``mes_value`` and
+    ``create_date`` are carried along if present.
     """
     latest = latest_changes(updates)
+    known_at = F.col("write_ts" if "write_ts" in current.columns else "status_time")
+    carried = [c for c in ("mes_value", "create_date") if c in current.columns]
     joined = current.join(latest, "row_key", "left")
-    newer = F.col("updated_at").isNotNull() & (F.col("updated_at") > F.col("write_ts"))
+    newer = F.col("updated_at").isNotNull() & (F.col("updated_at") > known_at)
     return joined.select(
-        "row_key", "mes_value", "create_date",
+        "row_key", *carried,
         F.when(newer, F.col("new_status")).otherwise(F.col("process_status")).alias("process_status"),
-        F.when(newer, F.col("updated_at")).otherwise(F.col("write_ts")).alias("status_time"),
+        F.when(newer, F.col("updated_at")).otherwise(known_at).alias("status_time"),
     )
 
 
@@ -80,17 +87,26 @@ def resolution_seconds(messages_with_time: DataFrame, updates: DataFrame) -> Dat
     )
 
 
-def exact_quantiles(values: DataFrame, key: str, value: str, quantiles: dict[str, float]) -> DataFrame:
+def exact_quantiles(values: DataFrame, key: str, value: str, quantiles: dict[str, float],
+                    span: int = 86_400) -> DataFrame:
     """Nearest-rank quantiles per key: the least ``v`` with ``count(<= v) >= q * n``.
 
-    Values are first counted per (key, value), so the ordered pass per key
-    runs over distinct values, not rows: a key holding a third of all rows
-    costs no more than its number of distinct values.
+    Values are first counted per (key, value), then ranked inside ranges of
+    ``span`` values; only the ranges' sums are ordered per key, so no task
+    holds all values of a key.
     """
-    freq = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = freq.select(key, value, F.sum("_n").over(w).alias("_cum"),
-                      F.sum("_n").over(Window.partitionBy(key)).alias("_total"))
+    part = F.floor(F.col(value) / span)
+    freq = values.where(F.col(value).isNotNull()).groupBy(key, value).agg(
+        F.count(F.lit(1)).alias("_n")).withColumn("_part", part)
+    by_key = Window.partitionBy("_key")
+    sums = freq.groupBy(F.col(key).alias("_key"), F.col("_part").alias("_p")).agg(F.sum("_n").alias("_s"))
+    before = sums.select(
+        "_key", "_p", F.sum("_s").over(by_key).alias("_total"),
+        (F.sum("_s").over(by_key.orderBy("_p")) - F.col("_s")).alias("_before"))
+    inside = Window.partitionBy(key, "_part").orderBy(value)
+    cum = freq.withColumn("_in", F.sum("_n").over(inside)).join(
+        before, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_part") == F.col("_p"))).select(
+        key, value, "_total", (F.col("_before") + F.col("_in")).alias("_cum"))
     aggs = [F.max("_total").alias("resolved")]
     for name, q in quantiles.items():
         # Compare in integers: cum >= q * n  <=>  cum * 10^6 >= round(q * 10^6) * n.
@@ -123,6 +139,29 @@ def status_regressions(updates: DataFrame) -> DataFrame:
     )
 
 
+def handler_resolution_times(updates: DataFrame) -> DataFrame:
+    """Per handler: messages taken up, those done since, and p50/p90 seconds to done.
+
+    A message belongs to whoever first set it to in progress; it is done at
+    the first later change to done.  Changes are ordered by
+    (updated_at, update_id).
+    """
+    change = F.struct("updated_at", "update_id", "handler")
+    start = (updates.where(F.col("process_status") == STATUS_IN_PROGRESS)
+             .groupBy("row_key").agg(F.min(change).alias("start")))
+    ended = updates.where(F.col("process_status") == STATUS_DONE).groupBy(
+        "row_key", "updated_at", "update_id").agg(F.lit(1).alias("_one"))
+    later = F.struct("updated_at", "update_id") > F.struct("start.updated_at", "start.update_id")
+    done = ended.join(start, "row_key").where(later).groupBy("row_key").agg(F.min("updated_at").alias("done_at"))
+    times = start.join(done, "row_key", "left").select(
+        F.col("start.handler").alias("handler"),
+        floor_seconds_between(F.col("start.updated_at"), F.col("done_at")).alias("seconds"))
+    started = times.groupBy("handler").agg(F.count(F.lit(1)).alias("started"))
+    q = exact_quantiles(times, "handler", "seconds", {"p50_seconds": 0.5, "p90_seconds": 0.9})
+    return started.alias("s").join(q.alias("q"), F.col("s.handler").eqNullSafe(F.col("q.handler")), "left").select(
+        "s.handler", "started", F.coalesce("resolved", F.lit(0)).alias("resolved"), "p50_seconds", "p90_seconds")
+
+
 def handler_workload(updates: DataFrame) -> DataFrame:
     """Changes per handler and day, distinct messages touched, closes."""
     changes = dedupe_changes(updates).withColumn("day", F.to_date("updated_at"))

@@ -7,24 +7,26 @@ values a scheduled run uses; pass others to rerun for another time.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.codes import is_error, is_warning
 from faultline.functions.times import event_time as event_time_of
-from faultline.functions.times import as_utc_instant, parse_report_time, window_bounds
+from faultline.functions.times import as_utc_instant, floor_seconds_between, parse_report_time, window_bounds
 from faultline.operators import analytics as A
 from faultline.operators.clusters import exception_text_clusters as clusters
 from faultline.operators.forecast import backlog_forecast as forecast
 from faultline.operators import catalog as K
 from faultline.operators import counts as C
+from faultline.operators import history as H
 from faultline.operators import periods as P
 from faultline.operators import snapshots as S
 from faultline.operators import text as X
 from faultline.operators import workflow as W
 from faultline.operators.filters import (
     filter_key_range,
-    filter_recent,
     filter_status,
     filter_system_history,
     system_history_bounds,
@@ -34,9 +36,10 @@ from faultline.operators.versions import current_rows, earliest_rows
 from faultline.plans import pipelines as PL
 from faultline.plans import reports as R
 from faultline.schema import PAYLOAD_FIELDS
-from faultline.session import scratch_path
+from faultline.session import scratch_path, staged
 from faultline.sources import records as rec
 from faultline.sources.sinks import read_count_history as _read_count_history
+from faultline.sources.sinks import replace_snapshot
 from faultline.sources.tables import read_table
 
 AS_OF = "2026-03-20 12:00:30"
@@ -153,14 +156,14 @@ def unprocessed_messages(spark: SparkSession, folder: str) -> DataFrame:
 def recent_window_messages(spark: SparkSession, folder: str, as_of: str = AS_OF,
                            minutes: int = MINUTES) -> DataFrame:
     """Current in-range messages created in the recent window."""
-    rows = filter_recent(R.current_in_range(_messages(spark, folder)), as_of, minutes)
+    rows = R.current_in_window(_messages(spark, folder), as_of, minutes)
     return rows.select("row_key", "mes_value", "create_date", "process_status")
 
 
 def recent_extract(spark: SparkSession, folder: str, as_of: str = AS_OF,
                    minutes: int = MINUTES) -> DataFrame:
     """Raw key and payload of the recent window, in row-key order."""
-    rows = filter_recent(R.current_in_range(_messages(spark, folder)), as_of, minutes)
+    rows = R.current_in_window(_messages(spark, folder), as_of, minutes)
     return rows.select("row_key", "mes_value").orderBy("row_key")
 
 
@@ -223,6 +226,11 @@ def _counted_whole_table(spark: SparkSession, folder: str, columns,
 
 # -- workflow -------------------------------------------------------------------
 
+# Enough to choose a key's current status: the status ranks before the payload
+# among versions stored at the same time, so no payload is read or shuffled.
+STATUS_COLUMNS = ["row_key", "process_status", "write_ts"]
+
+
 def apply_status_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Current messages carrying the latest status from the change log."""
     applied = W.apply_status_updates(current_rows(_messages(spark, folder)), _updates(spark, folder))
@@ -231,7 +239,7 @@ def apply_status_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per system: in-range messages by workflow state after applying changes."""
-    current = R.current_in_range(_messages(spark, folder))
+    current = R.current_in_range(_messages(spark, folder), columns=STATUS_COLUMNS)
     return W.status_funnel(W.apply_status_updates(current, _updates(spark, folder)))
 
 
@@ -282,12 +290,12 @@ def stuck_in_progress(spark: SparkSession, folder: str, as_of: str = AS_OF,
                       hours: int = 24) -> DataFrame:
     """Messages in progress for at least ``hours`` as of ``as_of``."""
     now = F.lit(parse_report_time(as_of)).cast("timestamp_ntz")
-    msgs = _messages(spark, folder).where(F.col("write_ts") <= now)
+    msgs = _messages(spark, folder).where(F.col("write_ts") <= now).select(*STATUS_COLUMNS)
     ups = _updates(spark, folder).where(F.col("updated_at") <= now)
     applied = W.apply_status_updates(current_rows(msgs), ups)
     limit = now - F.make_dt_interval(hours=F.lit(hours))
     stuck = applied.where((F.col("process_status") == "1") & (F.col("status_time") <= limit))
-    waited = F.floor(F.timestamp_diff("SECOND", F.col("status_time"), now) / 3600)
+    waited = F.floor(floor_seconds_between(F.col("status_time"), now) / 3600)
     return _as_utc(stuck.select("row_key", "status_time", waited.cast("bigint").alias("hours_waiting")),
                    "status_time")
 
@@ -360,7 +368,7 @@ def window_over_window(spark: SparkSession, folder: str, as_of: str = AS_OF,
     """System counts of the recent window next to those of the window before."""
     lo, hi = window_bounds(as_of, minutes)
     prev_lo, _ = window_bounds(lo, minutes)
-    rows = R.all_rows(_messages(spark, folder))
+    rows = with_payload(R.current_in_window(_messages(spark, folder), as_of, 2 * minutes), ("errId",))
     cd = F.col("create_date")
     in_cur = cd.isNull() | cd.between(lo, hi)
     in_prev = cd.isNull() | cd.between(prev_lo, lo)
@@ -532,9 +540,10 @@ def label_clusters(spark: SparkSession, folder: str, max_edits: int = 2) -> Data
 def recent_tagged_records(spark: SparkSession, folder: str, as_of: str = AS_OF,
                           minutes: int = MINUTES) -> DataFrame:
     """Recent counts and catalog rows as tagged JSON records."""
-    msgs = _messages(spark, folder)
-    return rec.tagged_union(R.recent_report(msgs, as_of, minutes),
-                            R.recent_catalog(msgs, as_of, minutes))
+    rows = R.recent_rows(_messages(spark, folder), as_of, minutes, fields=R.CATALOG_FIELDS)
+    shared = staged(_keep(rows, F.col("counted"), ["row_key", "err_id", "sys_code", "busi_code", "busi_desc"]),
+                    "recent-rows")
+    return rec.tagged_union(C.stamp_report(C.count_hierarchy(shared), as_of, None), C.business_catalog(shared))
 
 
 def load_tagged_records(spark: SparkSession, folder: str, as_of: str = AS_OF,
@@ -562,7 +571,7 @@ def ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def backlog_forecast(spark: SparkSession, folder: str, as_of: str = AS_OF,
                      days: int = 7) -> DataFrame:
-    """Next-day backlog per system: exact backlog now plus the recent mean net flow."""
+    """Next-day backlog per system: exact backlog now plus its recent mean daily change."""
     return forecast(_messages(spark, folder), _updates(spark, folder),
                     read_table(spark, folder, "count_snapshots"), as_of, days)
 
@@ -570,3 +579,69 @@ def backlog_forecast(spark: SparkSession, folder: str, as_of: str = AS_OF,
 def exception_text_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Families of similar exception texts across systems."""
     return clusters(_decoded(spark, folder, ("errId", "sysCode", "throwableDesc")))
+
+
+# -- history, stack traces and exports ------------------------------------------------
+
+def backlog_history(spark: SparkSession, folder: str, first: str = "2026-03-02",
+                    last: str = "2026-04-01") -> DataFrame:
+    """Backlog of each system at every midnight from ``first`` to ``last``."""
+    return H.backlog_history(_messages(spark, folder), _updates(spark, folder),
+                             dt.date.fromisoformat(first), dt.date.fromisoformat(last))
+
+
+def repair_create_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Current messages with missing or invalid creation times restored, as a stored table."""
+    return staged(H.repair_create_dates(current_rows(_messages(spark, folder))), "repaired-messages")
+
+
+def daily_trend_lookback(spark: SparkSession, folder: str, as_of: str = AS_OF, days: int = 14) -> DataFrame:
+    """Counts per code on each whole day of the last two weeks, quiet days as zero."""
+    return P.daily_trend(_counted_in_range(spark, folder, ("err_id", "event_time"), event_time=True), as_of, days)
+
+
+def handler_resolution_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per handler: time from a message's first change to in progress until it is done."""
+    return W.handler_resolution_times(_updates(spark, folder))
+
+
+def co_failing_businesses(spark: SparkSession, folder: str) -> DataFrame:
+    """How often errors of two businesses share ten minutes, compared with chance."""
+    rows = _counted_in_range(spark, folder, ("err_id", "event_time"), event_time=True)
+    return A.co_failing_businesses(rows.where(is_error("err_id") & F.col("event_time").isNotNull()).select(
+        F.substring("err_id", 3, 5).alias("business"), "event_time"))
+
+
+def roster_gaps_in_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster systems missing from stored backlog runs, archived runs included."""
+    stored = read_table(spark, folder, "count_snapshots").unionByName(read_table(spark, folder, "count_archive"))
+    roster = read_table(spark, folder, "sys_roster").where(F.col("sys_code") != "").select(
+        F.col("sys_code").alias("code")).distinct()
+    return S.roster_gaps(stored, roster)
+
+
+def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """What kind of text each payload field holds, per system."""
+    return X.payload_field_profile(_decoded(spark, folder, None))
+
+
+TIME_PATTERNS = ("yyyy-MM-dd HH:mm:ss", "yyyyMMddHHmmss", "yyyy-MM-dd H:m", "yyyy/MM/dd", "yyyy-MM-dd",
+                 "yyyy/dd/MM", "yyyy-dd-MM", "yyyyMMdd", "HHmm", "HH:mm")
+
+
+def payload_time_patterns(spark: SparkSession, folder: str, patterns=TIME_PATTERNS) -> DataFrame:
+    """Which time layouts each system's payloads use, tried in the order given."""
+    return X.time_patterns(_decoded(spark, folder, ("errId", "sysCode", "createDate")), patterns)
+
+
+def stack_frame_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Code locations found in the stack traces of most messages, and those that throw."""
+    return X.stack_frame_hotspots(_decoded(spark, folder, ("errId", "sysCode", "throwableDesc")))
+
+
+def shareable_message_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Message texts with long numbers masked, written to ``path`` in place of the last export."""
+    texts = X.shareable_texts(_decoded(spark, folder, ("errId", "busiDesc", "errDesc", "sysErrDesc", "throwableDesc")))
+    path = path or scratch_path(spark, "shareable-messages")
+    replace_snapshot(texts, path)
+    return spark.read.schema(texts.schema).parquet(path)

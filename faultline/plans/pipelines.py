@@ -106,7 +106,8 @@ def run_ingest(spark: SparkSession, source: str, table_path: str, quarantine_pat
     from faultline.sources.tables import read_messages
 
     clean, bad = ingested(read_messages(spark, source, format))
-    replace_snapshot(clean, table_path, partition_by=["event_date"])
+    # Rebalancing gives each date a few files of even size, however many tasks ran.
+    replace_snapshot(clean.hint("rebalance", "event_date"), table_path, partition_by=["event_date"])
     replace_snapshot(bad, quarantine_path)
 
 
@@ -121,9 +122,7 @@ def run_recent_extract(messages: DataFrame, as_of: str, minutes: int, path: str)
     A range-partitioned sort: each file holds one contiguous key range and
     the files' part numbers follow the key order.
     """
-    from faultline.operators.filters import filter_recent
-
-    rows = filter_recent(R.current_in_range(messages), as_of, minutes)
+    rows = R.current_in_window(messages, as_of, minutes)
     replace_snapshot(rows.select("row_key", "mes_value").orderBy("row_key"), path)
 
 

@@ -41,6 +41,19 @@ def current_in_range(messages: DataFrame, valid_only: bool = False,
     return current_rows(filter_key_range(messages.select(*columns), valid_only))
 
 
+def current_in_window(messages: DataFrame, as_of: str, minutes: int,
+                      closed: str = "both") -> DataFrame:
+    """Current in-range rows created in the window, or without a creation time.
+
+    A key's current row can lie in the window only if one of its stored rows
+    does, so versions are chosen among the rows of those keys alone and the
+    rest of the history is not aggregated.
+    """
+    stored = filter_key_range(messages.select(*MESSAGE_COLUMNS))
+    keys = filter_recent(stored, as_of, minutes, closed).select("row_key").distinct()
+    return filter_recent(current_rows(stored.join(keys, "row_key", "left_semi")), as_of, minutes, closed)
+
+
 BACKLOG_COLUMNS = ["row_key", "mes_value", "process_status", "write_ts"]
 
 
@@ -58,8 +71,7 @@ def backlog_rows(messages: DataFrame, valid_only: bool = False, fields=("errId",
 def recent_rows(messages: DataFrame, as_of: str, minutes: int, closed: str = "both",
                 fields=("errId",)) -> DataFrame:
     """Current in-range rows created in the window, any status, decoded."""
-    rows = filter_recent(current_in_range(messages), as_of, minutes, closed)
-    return with_payload(rows, fields)
+    return with_payload(current_in_window(messages, as_of, minutes, closed), fields)
 
 
 def all_rows(messages: DataFrame, fields=("errId",)) -> DataFrame:

@@ -71,6 +71,7 @@ TABLE_SCHEMAS = {
     "err_messages": MESSAGES,
     "status_updates": STATUS_UPDATES,
     "count_snapshots": COUNT_SNAPSHOTS,
+    "count_archive": COUNT_SNAPSHOTS,
     "busi_catalog": BUSI_CATALOG,
     "sys_roster": SYS_ROSTER,
     "keyword_rules": KEYWORD_RULES,

@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ["err_messages", "status_updates", "count_snapshots", "busi_catalog",
+TABLES = ["err_messages", "status_updates", "count_snapshots", "count_archive", "busi_catalog",
           "sys_roster", "keyword_rules", "scrub_rules"]
 
 

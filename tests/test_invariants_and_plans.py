@@ -1,5 +1,7 @@
 """Invariants of the reports and the shape of their physical plans."""
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,10 +58,13 @@ def _plan(df):
 
 
 @pytest.mark.parametrize("name", ["backlog_report", "recent_report", "recent_catalog"])
-def test_plan_has_one_message_scan_pushed_range_and_no_python(spark, sf001, name):
+def test_plan_reads_payloads_once_with_pushed_range_and_no_python(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     plan = _plan(df)
-    assert plan.count("err_messages.parquet") == 1
+    schemas = re.findall(r"ReadSchema: struct<(row_key[^>]*)>", plan)
+    assert sum("mes_value" in s for s in schemas) == 1
+    # A recent window first looks up its keys, reading no payload.
+    assert len(schemas) == (1 if name == "backlog_report" else 2)
     assert "GreaterThanOrEqual(row_key,100000000000000000000000000000)" in plan
     assert "Python" not in plan
     assert plan.count("from_json") == 1
@@ -95,3 +100,8 @@ def test_payload_parsed_once(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     assert plan.count("from_json") == 1
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize("name", ["status_funnel", "stuck_in_progress", "backlog_history", "backlog_forecast"])
+def test_status_jobs_read_no_payload(spark, sf001, name):
+    assert "mes_value" not in _plan(getattr(jobs, name)(spark, sf001))

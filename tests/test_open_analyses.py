@@ -13,49 +13,14 @@ def _key(v):
     return (v is not None, v)
 
 
-def test_backlog_forecast_brute_force(spark, sf001):
-    msgs = [m for m in ref.table(sf001, "err_messages")
-            if LO <= m["row_key"] < HI and m["write_ts"] <= AS_OF]
-    ups = [u for u in ref.table(sf001, "status_updates") if u["updated_at"] <= AS_OF]
-    cur, first = {}, {}
-    for m in msgs:
-        k = m["row_key"]
-        order = tuple(_key(m[c]) for c in ("write_ts", "process_status", "mes_value", "create_date"))
-        if k not in cur or order > cur[k][0]:
-            cur[k] = (order, m)
-        if k not in first or m["write_ts"] < first[k]:
-            first[k] = m["write_ts"]
-    latest, done = {}, {}
-    for u in ups:
-        k = u["row_key"]
-        if k not in latest or (u["updated_at"], u["update_id"]) > (latest[k]["updated_at"], latest[k]["update_id"]):
-            latest[k] = u
-        if u["process_status"] == "2" and k in cur:
-            done[k] = min(done.get(k, u["updated_at"]), u["updated_at"])
-    anchor = {}
-    for k, (_, m) in cur.items():
-        s = m["process_status"]
-        if k in latest and latest[k]["updated_at"] > m["write_ts"]:
-            s = latest[k]["process_status"]
-        if s is None or s == "0":
-            anchor[k[2:4]] = anchor.get(k[2:4], 0) + 1
-    days = [AS_OF.date() - dt.timedelta(days=i) for i in range(1, 8)]
-    net = {}
-    for k, t in first.items():
-        if t.date() in days:
-            net.setdefault(k[2:4], {}).setdefault(t.date(), 0)
-            net[k[2:4]][t.date()] += 1
-    for k, t in done.items():
-        if t.date() in days:
-            net.setdefault(k[2:4], {}).setdefault(t.date(), 0)
-            net[k[2:4]][t.date()] -= 1
-    got = {r.sys_code: r for r in jobs.backlog_forecast(spark, sf001).collect()}
-    assert set(got) == set(anchor) | set(net)
-    for sys_code, r in got.items():
-        mean = sum(net.get(sys_code, {}).values()) / 7
-        assert r.as_of_backlog == anchor.get(sys_code, 0)
-        assert abs(r.forecast_backlog - max(0.0, anchor.get(sys_code, 0) + mean)) < 1e-9
-        assert r.forecast_low <= r.forecast_backlog <= r.forecast_high
+def test_forecasts_of_past_days_beat_no_change(spark, sf001):
+    days = [f"2026-03-{d} 12:00:30" for d in range(14, 19)]
+    seen = [jobs.backlog_forecast(spark, sf001, day).select("as_of_backlog", "forecast_backlog").collect()
+            for day in days]
+    now = [sum(r.as_of_backlog for r in rows) for rows in seen]
+    forecast = [sum(r.forecast_backlog for r in rows) for rows in seen]
+    missed = sum(abs(f - n) for f, n in zip(forecast, now[1:]))
+    assert missed < sum(abs(b - a) for a, b in zip(now, now[1:]))
 
 
 def test_exception_families_group_shapes_and_keep_every_message(spark):
