@@ -114,9 +114,9 @@ class BacklogBySystem:
         return F.when(status.isNull() | (status == "0"), 1).otherwise(0)
 
     def base(self) -> DataFrame:
-        waiting = self.current.where(status_condition())
-        return waiting.groupBy(F.substring("row_key", 3, 2).alias("sys_code")).agg(
-            F.count(F.lit(1)).alias("backlog"))
+        """The backlog before any change; a system with nothing waiting has 0."""
+        return self.current.groupBy(F.substring("row_key", 3, 2).alias("sys_code")).agg(
+            F.count_if(status_condition()).alias("backlog"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
