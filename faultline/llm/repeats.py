@@ -251,14 +251,15 @@ def _order_key(doc_id: str) -> Column:
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    length: int = 100, carry: tuple[str, ...] = ()) -> DataFrame:
+                    length: int = 100, carry: tuple[str, ...] = (), as_text: bool = False) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs``.
 
     A byte goes if it lies in a ``length``-byte string (UTF-8; at most 255
     bytes long) that also starts earlier: in a document with a smaller id, or
     further up in the same one.  Strings never cross documents and are judged
-    on the input.  ``kept`` is what remains, as bytes.  NULL texts count as
-    empty; NULL ids come after all others.  Different texts under one id count
+    on the input.  ``kept`` is what remains, as bytes, or with ``as_text`` as a
+    string without the parts of characters that a cut left.  NULL texts count
+    as empty; NULL ids come after all others.  Different texts under one id count
     as one document's; exact repeats of a row are treated alike.  Columns
     named in ``carry`` come along in a struct ``row``.
     """
@@ -274,24 +275,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     removed = judged.where("gone").select("doc", "tag", "at").unionByName(between).groupBy(
         "doc", "tag").agg(F.collect_list("at").alias("runs"))
 
-    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+    @F.pandas_udf(f"n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
     def cut(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
         data = [_encoded(t) for t in text]
         kept = [_kept(d, r, length) for d, r in zip(data, runs)]
         out = pd.DataFrame(kept, columns=["kept", "n_removed", "n_spans"])
+        if as_text:
+            out["kept"] = [k.decode("utf-8", "ignore") for k in out["kept"]]
         return out.assign(n_bytes=list(map(len, data)))[["n_bytes", "n_removed", "n_spans", "kept"]]
 
     done = keyed.join(removed, ["doc", "tag"], "left").withColumn("cut", cut("text", "runs"))
     return done.select(F.when(F.col("doc") != 2**63 - 1, F.col("doc")).alias("doc_id"), "cut.*",
                        *(["row"] if carry else []))
-
-
-def whole_characters(data: str) -> Column:
-    """Text of a column of UTF-8 bytes, without the parts of characters that a cut left."""
-
-    @F.pandas_udf("string")
-    def decode(column: pd.Series) -> pd.Series:
-        return pd.Series([None if b is None else bytes(b).decode("utf-8", "ignore") for b in column],
-                         dtype=object)
-
-    return decode(data)

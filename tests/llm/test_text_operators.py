@@ -65,8 +65,12 @@ def test_repeated_passages(docs, empty, length):
 
 
 def test_cut_characters_are_dropped(spark):
-    df = spark.createDataFrame([(bytearray("aé".encode()[:2]),), (None,)], "kept binary")
-    assert [r[0] for r in df.select(repeats.whole_characters("kept")).collect()] == ["a", None]
+    # Made up: the second text shares its first character's first byte with the first text.
+    df = spark.createDataFrame([(1, "x" * 19 + "é"), (2, "x" * 19 + "è!"), (3, None)], "doc_id long, text string")
+    cut = {as_text: dict(repeats.without_repeats(df, length=20, as_text=as_text).select("doc_id", "kept").collect())
+           for as_text in (False, True)}
+    assert bytes(cut[False][2]) == "è!".encode()[1:]
+    assert cut[True] == {1: "x" * 19 + "é", 2: "!", 3: ""}
 
 
 def expected_fingerprint(text):
