@@ -42,8 +42,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 100 bytes or more that an earlier document has too."""
     others = tuple(c for c in docs.columns if c not in ("text", "n_chars"))
-    cut = repeats.without_repeats(docs, length=100, carry=others)
-    text = cut.select("row.*", repeats.whole_characters("kept").alias("text"))
+    cut = repeats.without_repeats(docs, length=100, carry=others, as_text=True)
+    text = cut.select("row.*", F.col("kept").alias("text"))
     return text.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
