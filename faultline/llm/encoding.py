@@ -31,6 +31,8 @@ BYTE_LEVEL_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 GROUP = 1_000_000
 # Up to this character, lower-casing and composing text need no context.
 _LAST_SIMPLE = "\u024f"
+# Python splits at these, tokenizers do not.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
 # Words passed to the library in one text.
 _LINES = 500
 
@@ -42,6 +44,14 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def join_ranges(pool: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """``pool[start:start + size]`` of every range, joined."""
     ends = np.cumsum(size)
@@ -146,6 +156,8 @@ class CachedEncoder(PieceCache):
         ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in (" a", "a")]
         self.keeps_blank = ids[0] != ids[1]
         self.cut, self.plain = self._cut_rule(), self._plain_model()
+        # Words then depend on neither case nor the kind of white space around them.
+        self.folds = self.cut is not None and not self.keeps_blank
         # A newline inside a word travels as a zero byte; one between words stays.
         self.shown = byte_characters()
         self.shown[0], self.shown[10] = self.shown[10], "\n"
@@ -154,12 +166,17 @@ class CachedEncoder(PieceCache):
         if any(s in text for s in self.special):
             return None
         if not self.keeps_blank:
-            return text.split(" ")
+            return self._folded(text).split() if self.folds and not _SEPARATORS.search(text) else text.split(" ")
         if _BLANK_AFTER_SPACE.search(text):
             return None
         first, *rest = text.split(" ")
         return [first, *[" " + p for p in rest]]
 
+    @staticmethod
+    def _folded(text: str) -> str:
+        """Lower case, where that needs no context; texts in Latin-1 are composed already."""
+        return text.lower() if _is_latin(text) else text
+
     def _cut_rule(self):
         """How this file cuts simple pieces into words, or None if that is not known here."""
         import regex
@@ -172,7 +189,7 @@ class CachedEncoder(PieceCache):
             kinds = [n["type"] for n in (file["normalizer"] or {}).get("normalizers", [])]
             if kinds == ["NFC", "Replace", "Lowercase"] and cut["pretokenizers"][0]["behavior"] == "Removed":
                 find = regex.compile(cut["pretokenizers"][0]["pattern"]["Regex"]).findall
-                return lambda piece: find(piece.lower())
+                return lambda piece: [low] if (low := piece.lower()).isalpha() else find(low)
         return None
 
     def _plain_model(self):
@@ -183,8 +200,13 @@ class CachedEncoder(PieceCache):
         plain.pre_tokenizer = pre_tokenizers.Split("\n", "removed")
         return plain
 
+    @staticmethod
+    def _simple(pieces: list[str]) -> bool:
+        joined = "".join(pieces)
+        return "\0" not in joined and (_is_latin(joined) or max(joined) <= _LAST_SIMPLE)
+
     def kinds(self, pieces: list[str]) -> list[list[str]]:
-        if not self.cut:
+        if not self.cut or self._simple(pieces):
             return [pieces]
         parts: tuple[list[str], list[str]] = ([], [])
         for p in pieces:
@@ -192,8 +214,7 @@ class CachedEncoder(PieceCache):
         return list(parts)
 
     def encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if self.cut and max(map(max, filter(None, pieces)), default=" ") <= _LAST_SIMPLE \
-                and not any("\0" in p for p in pieces):
+        if self.cut and self._simple(pieces):
             return self._encode_words(list(map(self.cut, pieces)))
         new = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         sizes = np.fromiter(map(len, new), np.int64, len(new))

@@ -28,6 +28,8 @@ from faultline.llm.merges import MergeRules
 BLANK = "▁"
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
+# Slots that remember which pairs of pieces may stand side by side.
+SLOT_BITS = 21
 
 
 def _code_points(words: list[str]) -> np.ndarray:
@@ -74,6 +76,8 @@ class PieceModel(PieceCache):
                  if t[:k] in ids and t[k:] in ids}
         self.rules = MergeRules(pairs, {i: (ids[h[0]], ids[h[1]]) for i, h in halves.items() if h},
                                 {i: rank[t] for i, t in text.items()})
+        self.seen_pairs = np.full(1 << SLOT_BITS, -1, np.int64)
+        self.seen_fits = np.zeros(1 << SLOT_BITS, bool)
         made = [i for i in plain if len(text[i]) == 1 or halves[i]]
         self.longest = max(len(text[i]) for i in made)
         keys = np.empty(len(made), np.uint64)
@@ -108,10 +112,21 @@ class PieceModel(PieceCache):
         return WORD.findall(text)
 
     def _may_follow(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        pairs, at = np.unique(before * (self.unknown + 1) + piece, return_inverse=True)
-        fits, width, unknown = self.rules.fits, self.unknown + 1, self.unknown
-        ok = [a == unknown or b == unknown or fits(a, b) for a, b in (divmod(p, width) for p in pairs.tolist())]
-        return np.array(ok, bool)[at]
+        width, unknown = self.unknown + 1, self.unknown
+        pair = before * width + piece
+        slot = (pair.astype(np.uint64) * BASE >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        ok = self.seen_fits[slot]
+        new = np.flatnonzero(self.seen_pairs[slot] != pair)
+        if len(new):
+            pairs, first, at = np.unique(pair[new], return_index=True, return_inverse=True)
+            fits = self.rules.fits
+            found = np.array([a == unknown or b == unknown or fits(a, b)
+                              for a, b in (divmod(p, width) for p in pairs.tolist())], bool)
+            ok[new] = found[at]
+            # Of pairs that share a slot one stays; both arrays must keep the same one.
+            slots, one = np.unique(slot[new][first], return_index=True)
+            self.seen_pairs[slots], self.seen_fits[slots] = pairs[one], found[one]
+        return ok
 
     def _viterbi(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Last piece and its start for every end position of equally long words."""
