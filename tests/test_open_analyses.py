@@ -25,27 +25,41 @@ def test_forecasts_of_past_days_beat_no_change(spark, sf001):
 
 def test_exception_families_group_shapes_and_keep_every_message(spark):
     from faultline.operators.clusters import exception_text_clusters
-    # Made-up exception details: two families and one outlier.
+    # Made-up exception details: a family of two traces, others alike only in their first line.
+    trace = "".join(f"\n\tat shop.part{c}.Step.run(Step.java:7)" for c in "abcdefghijkl")
     texts = (
-        [f"java.net.SocketTimeoutException: read timed out after {n} ms\n\tat a.B.c(B.java:{n})"
-         for n in range(1, 30)]
-        + [f"java.net.SocketTimeoutException: Read timed out after {n} ms"
-           for n in range(5)]
+        [f"java.net.SocketTimeoutException: read timed out after {n} ms{trace}" for n in range(1, 30)]
+        + [f"java.net.SocketTimeoutException: Read timed out after {n} ms{trace}\n\tat shop.Main" for n in range(5)]
+        + [f"java.net.SocketTimeoutException: read timed out after {n} ms\n\tat other.Place" for n in range(3)]
         + [f"java.sql.SQLException: deadlock found when trying to get lock; order {n}"
            for n in range(20)]
-        + ["OutOfMemoryError", None]
+        + ["OutOfMemoryError", "", " !", None]
     )
     rows = [(f"k{i:03d}", "0" + str(i % 3), t) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "row_key string, sys_code string, throwable_desc string")
     fam = exception_text_clusters(df).collect()
     assert sum(r.messages for r in fam) == len(texts) - 1
-    by_label = {r.cluster_label: r for r in fam}
-    timeout = by_label["java.net.SocketTimeoutException: read timed out after # ms"]
-    assert timeout.messages == 34 and timeout.shapes == 2
-    sql = by_label["java.sql.SQLException: deadlock found when trying to get lock; order #"]
-    assert sql.messages == 20 and sql.shapes == 1
-    assert by_label["OutOfMemoryError"].messages == 1
-    assert len(fam) == 3
+    found = sorted((r.messages, r.shapes, r.systems, r.example_row_key) for r in fam)
+    assert found == [(1, 1, 1, "k057"), (2, 2, 2, "k058"), (3, 1, 3, "k034"), (20, 1, 3, "k037"), (34, 2, 3, "k000")]
+    assert f"java.net.SocketTimeoutException: read timed out after # ms{trace}".replace("7", "#") in {
+        r.cluster_label for r in fam}
+
+
+def test_similar_sets_match_all_pairs(spark):
+    import random
+
+    from faultline.operators.clusters import similar_sets
+    rng = random.Random(4)
+    sets = {0: set(), 1: {1}, 2: {1}}
+    for i in range(3, 150):
+        base = set(rng.sample(range(60), rng.randint(1, 25))) if i % 3 == 0 else sets[i - 1]
+        sets[i] = base ^ set(rng.sample(range(60), rng.randint(0, 2))) or {i}
+    df = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "set_id long, grams array<long>")
+    for percent in (50, 80, 100):
+        expected = {(i, j) for i in sets for j in sets
+                    if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])}
+        rows = [tuple(r) for r in similar_sets(df, percent / 100).collect()]
+        assert len(rows) == len(expected) and set(rows) == expected
 
 
 def test_exception_families_cover_every_message_once(spark, sf001):
