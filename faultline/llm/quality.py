@@ -4,7 +4,8 @@ Each text becomes a few counts.  Texts that break the fixed limits fail.  For
 the rest, the counts are turned into a vector of shares and logarithms, and a
 minimum-covariance-determinant estimate of its usual centre and spread is made
 for every language and source.  A text is rejected if its Mahalanobis distance
-from the centre of its own group is too large to be chance.
+from the centre of its own group is too large to be chance.  Small groups are
+judged by the estimate of all texts of their language, or of the whole table.
 
 The estimate uses every row.  Concentration steps run as aggregates: each
 sums vectors and products by group and distance bin, keeps the innermost bins
@@ -118,8 +119,8 @@ def robust_estimates(vectors: DataFrame, share: float) -> DataFrame:
         *[F.percentile_approx(F.col("y")[i], 0.5, 1000).alias(f"m{i}") for i in range(DIMENSIONS)])
     identity = [1.0 / f**2 / 9 if i == j else 0.0
                 for i, f in enumerate(FLOOR) for j in range(DIMENSIONS)]
-    now = middle.select("fit", F.array(*[f"m{i}" for i in range(DIMENSIONS)]).alias("centre"),
-                        F.array(*map(F.lit, identity)).alias("inverse"))
+    now = staged(middle.select("fit", F.array(*[f"m{i}" for i in range(DIMENSIONS)]).alias("centre"),
+                               F.array(*map(F.lit, identity)).alias("inverse")), "estimates")
     for _ in range(STEPS):
         now = staged(_estimates(_binned(vectors.join(now, "fit"), _distance()), share), "estimates")
         now = now.drop("median")
@@ -135,9 +136,10 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``base_failed``: fewer than 50 words, or over half of the words in
     repeated 3-word windows.  ``share`` of a group's rows shape its estimate;
     ``cut`` is the largest squared distance kept.  Groups (NULL is a value
-    like any other) with fewer than ``min_rows`` passing texts are pooled by
-    the first column, and if still too few, all together.  With fewer than that
-    in the whole table only the fixed limits apply.
+    like any other) with fewer than ``min_rows`` passing texts are judged by the
+    estimate of all passing texts that share their first column, and if those
+    are still too few, of the whole table.  With fewer than that in the whole
+    table only the fixed limits apply.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,14 +163,17 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     passing = counted.where(~F.col("base_failed"))
     sizes = passing.groupBy(*[f"g{i}" for i in range(len(levels))]).agg(F.count(F.lit(1)).alias("n"))
     fit = F.lit(None).cast("string")
+    names = [F.concat(F.lit(f"{i}:"), F.col(f"g{i}")) for i in range(len(levels))]
     for i in range(len(levels) - 1, -1, -1):
         total = sizes.groupBy(f"g{i}").agg(F.sum("n").alias(f"n{i}"))
         sizes = sizes.join(total, f"g{i}")
-        fit = F.when(F.col(f"n{i}") >= min_rows, F.concat(F.lit(f"{i}:"), F.col(f"g{i}"))).otherwise(fit)
-    groups_used = sizes.select("g0", fit.alias("fit"))
-    grouped = counted.join(groups_used, "g0", "left")
-    vectors = staged(grouped.where(~F.col("base_failed") & F.col("fit").isNotNull())
-                     .select("fit", "y"), "quality-vectors")
+        fit = F.when(F.col(f"n{i}") >= min_rows, names[i]).otherwise(fit)
+    judges = staged(sizes.select("g0", fit.alias("fit"), F.array(*names).alias("levels")), "quality-groups")
+    grouped = counted.join(judges.drop("levels"), "g0", "left")
+    # A text shapes every estimate in use that covers it, not only its own judge.
+    shaped = judges.select("g0", F.explode("levels").alias("fit")).join(
+        judges.select("fit").distinct(), "fit")
+    vectors = staged(passing.join(shaped, "g0").select("fit", "y"), "quality-vectors")
     judged = grouped.join(robust_estimates(vectors, share), "fit", "left")
     distance = _distance() * F.greatest(F.lit(CHI2_MEDIAN) / F.col("median"), F.lit(0.0))
     return judged.withColumn("distance", distance).select(

@@ -201,6 +201,16 @@ def test_outliers_are_rejected_and_ordinary_texts_kept(spark, docs, empty):
     assert quality.judge_texts(empty).count() == 0
 
 
+def test_small_groups_are_judged_by_all_texts_around_them(spark):
+    """A rare source and a rare language beside large ones, each with one long text."""
+    rows = [(i, prose(i, 100 + 10 * i), "en", "large", 0) for i in range(300)]
+    for start, lang, source in ((1000, "en", "rare"), (2000, "xx", "other")):
+        rows += [(start + i, prose(start + i, n), lang, source, 0) for i, n in enumerate((400, 440, 490, 3000))]
+    judged = {r["doc_id"]: r for r in quality.judge_texts(spark.createDataFrame(rows, DOCS)).collect()}
+    assert len(judged) == len(rows)
+    assert all(judged[start + i]["kept"] for start in (1000, 2000) for i in range(4))
+
+
 def test_token_counts(docs, empty):
     from tokenizers import Tokenizer
 
