@@ -12,11 +12,14 @@ phrases with an equal trigger, wherever they stand.
 * The *dictionary* holds what is left to decide: the first copy of each phrase
   whose trigger also occurs in a different phrase.  A suffix array over these
   few texts puts equal strings side by side, and all but the earliest go.
+* Triggers with too many strings for one suffix array, such as a common line
+  in ever different text, are dealt out by the digest of each string instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -29,7 +32,7 @@ from faultline.session import staged
 PART = 1 << 20
 # Phrases compared before they leave a task.
 HELD = 300_000
-# Strings in one suffix array, where a trigger's own do not need more.
+# Strings of one trigger, and about the strings in one suffix array.
 CHUNK = 200_000
 WIDTH_BITS = 8
 
@@ -232,6 +235,38 @@ def _repeats_between(dictionary: DataFrame, length: int) -> DataFrame:
         run, "doc long, tag long, at long")
 
 
+def _crowded(open_phrases: DataFrame, most: int) -> DataFrame:
+    """Triggers with more than ``most`` strings left to compare."""
+    width = F.col("at").bitwiseAND((1 << WIDTH_BITS) - 1)
+    return open_phrases.groupBy("trigger").agg(F.sum(width).alias("n")).where(F.col("n") > most).select("trigger")
+
+
+def _repeats_by_digest(dictionary: DataFrame, length: int) -> DataFrame:
+    """As ``_repeats_between``, but strings meet by their 128-bit digest, not by trigger."""
+
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for i in range(0, len(b), 1000):
+                rows = b.iloc[i:i + 1000]
+                at = rows["at"].to_numpy()
+                width = at & ((1 << WIDTH_BITS) - 1)
+                offset = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
+                found = b"".join(blake2b(p[k:k + length], digest_size=16).digest()
+                                 for p, n in zip(map(bytes, rows["phrase"]), width) for k in range(n))
+                pair = np.frombuffer(found, np.int64).reshape(-1, 2)
+                yield pd.DataFrame({"a": pair[:, 0], "b": pair[:, 1],
+                                    "doc": np.repeat(rows["doc"].to_numpy(), width),
+                                    "tag": np.repeat(rows["tag"].to_numpy(), width),
+                                    "start": np.repeat(at >> WIDTH_BITS, width) + offset})
+
+    strings = staged(dictionary.mapInPandas(digests, "a long, b long, doc long, tag long, start long"), "strings")
+    place = F.struct("doc", "start")
+    first = staged(strings.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                   .where("first != last").drop("last"), "first-strings")
+    return strings.join(first, ["a", "b"]).where(place != F.col("first")).select(
+        "doc", "tag", F.shiftleft("start", WIDTH_BITS).bitwiseOR(F.lit(1)).alias("at"))
+
+
 def _kept(data: bytes, runs, length: int) -> tuple[bytes, int, int]:
     """Bytes left after removing runs of strings; bytes removed; removed spans."""
     if runs is None or not len(runs):
@@ -271,7 +306,13 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keyed = keyed.select("doc", tag.alias("tag"), "text", "row")
     texts = keyed.drop("row")
     judged = staged(_judged(_parse(texts, length)), "phrases")
-    between = _repeats_between(_dictionary(texts, judged.where("not gone"), length), length)
+    left = judged.where("not gone")
+    crowded = staged(_crowded(left, CHUNK), "crowded-triggers")
+    between = _repeats_between(
+        _dictionary(texts, left.join(crowded, "trigger", "left_anti"), length), length)
+    if crowded.limit(1).count():
+        between = between.unionByName(_repeats_by_digest(
+            _dictionary(texts, left.join(crowded, "trigger", "left_semi"), length), length))
     removed = judged.where("gone").select("doc", "tag", "at").unionByName(between).groupBy(
         "doc", "tag").agg(F.collect_list("at").alias("runs"))
 

@@ -64,6 +64,24 @@ def test_repeated_passages(docs, empty, length):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_common_line_in_different_texts_is_dealt_out(spark, monkeypatch):
+    """No trigger brings more strings to one suffix array than fit there."""
+    line, most, held = prose(9)[:90], 300, []
+    texts = [(i, prose(100 + i, 20) + line + "ab"[i % 2] * (i % 13) + prose(200 + i, 20)) for i in range(60)]
+    between = repeats._repeats_between
+
+    def watched(dictionary, length):
+        held.extend(dictionary.groupBy("trigger").agg(F.sum(F.octet_length("phrase") - length + 1)).collect())
+        return between(dictionary, length)
+
+    monkeypatch.setattr(repeats, "CHUNK", most)
+    monkeypatch.setattr(repeats, "_repeats_between", watched)
+    df = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    rows = sorted((*r[:4], bytes(r["kept"])) for r in repeats.without_repeats(df, length=100).collect())
+    assert rows == expected_repeats(texts, 100) and any(r[2] for r in rows)
+    assert all(n <= most for _, n in held)
+
+
 def test_cut_characters_are_dropped(spark):
     # Made up: the second text shares its first character's first byte with the first text.
     df = spark.createDataFrame([(1, "x" * 19 + "é"), (2, "x" * 19 + "è!"), (3, None)], "doc_id long, text string")
