@@ -160,13 +160,55 @@ def _secret(m: re.Match, permute: Permutation) -> str | None:
     return m["label"] + _characters(secret, permute, "secret")
 
 
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}.items() for country in countries.split()}
+IBAN_START = re.compile(r"\b[A-Z]{2}\d{2}(?= ?[A-Z0-9]{4})")
+IBAN_OF_LENGTH = {n: re.compile(r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){%d}%s\b" % (
+    n // 4 - 1, " ?[A-Z0-9]{%d}" % (n % 4) if n % 4 else "")) for n in set(IBAN_LENGTHS.values())}
+DIGIT_RUN = re.compile(r"(?<!\d)\d(?:[ -]?\d){12,}")
+# As cards are written: only the last group may have fewer than four digits.
+CARD_IN_RUN = re.compile(r"(?:\d{4,}[ -])*\d+")
+
+
+def _ibans(text: str) -> Iterator[re.Match]:
+    """Candidates as long as their country's IBANs are, whatever words stand beside them."""
+    for m in IBAN_START.finditer(text):
+        length = IBAN_LENGTHS.get(m[0][:2])
+        found = length and IBAN_OF_LENGTH[length].match(text, m.start())
+        if found:
+            yield found
+
+
+def _cards_in_runs(text: str) -> Iterator[re.Match]:
+    """Groups of 13 to 19 digits within longer runs, from the left, the longest first."""
+    for run in DIGIT_RUN.finditer(text):
+        groups = [(run.start() + g.start(), run.start() + g.end()) for g in re.finditer(r"\d+", run[0])]
+        for i, (start, _) in enumerate(groups):
+            ends, digits = [], 0
+            for a, b in groups[i:]:
+                digits += b - a
+                if digits > 19:
+                    break
+                if digits >= 13:
+                    ends.append(b)
+            for end in reversed(ends):
+                found = CARD_IN_RUN.fullmatch(text, start, end)
+                if found:
+                    yield found
+
+
 # Tried in this order at each place of the text; a value already replaced is
-# not looked at again.
-FORMATS: list[tuple[str, str, Callable]] = [
+# not looked at again.  A format is a pattern or a search for candidates.
+FORMATS: list[tuple[str, str | Callable[[str], Iterator[re.Match]], Callable]] = [
     ("email", r"(?P<user>[A-Za-z0-9._%+-]+)@(?P<host>[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", _email),
     ("secret", r"(?P<label>\b(?:AKIA|ghp_|(?i:password|passwd|secret|api_key|token)\s*[=:]\s*[\"']?))"
                r"(?P<secret>[A-Za-z0-9_+/-]{8,})", _secret),
     ("secret", r"(?P<label>(?<![A-Za-z0-9]))(?P<secret>(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{32,})(?![A-Za-z0-9])", _secret),
+    ("iban", _ibans, _iban),
     ("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
     ("ip", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", _ip),
     ("date", r"(?<!\d)(?P<a>\d{4})(?P<sep>[-/.])(?P<b>\d{2})(?P=sep)(?P<c>\d{2})(?!\d)", _date),
@@ -175,12 +217,14 @@ FORMATS: list[tuple[str, str, Callable]] = [
     ("card", r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", _card),
     ("phone", r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", _phone),
     ("phone", r"(?<![\w.])\+\d(?:[ .-]?\d){7,14}(?!\d)", _phone),
+    ("card", _cards_in_runs, _card),
 ]
 # Every format needs one of these.
 HINT = re.compile(r"[0-9@=:]")
 
 
-_COMPILED = [(re.compile(pattern), replace) for _, pattern, replace in FORMATS]
+_COMPILED = [(re.compile(find).finditer if isinstance(find, str) else find, replace)
+             for _, find, replace in FORMATS]
 
 
 def pseudonymise(text: str | None, permute: Permutation) -> tuple[str | None, int]:
@@ -188,8 +232,8 @@ def pseudonymise(text: str | None, permute: Permutation) -> tuple[str | None, in
     if not text or not HINT.search(text):
         return text, 0
     taken: list[tuple[int, int, str]] = []
-    for pattern, replace in _COMPILED:
-        for m in pattern.finditer(text):
+    for find, replace in _COMPILED:
+        for m in find(text):
             if any(a < m.end() and m.start() < b for a, b, _ in taken):
                 continue
             new = replace(m, permute)

@@ -154,6 +154,19 @@ def test_personal_values_keep_their_format(spark):
     assert [rows[i]["text"] for i in (3, 4, 5)] == [None, "", "nothing here, version 2.0"]
 
 
+# Made up for the test: well-known sample numbers with other digits or words beside them.
+@pytest.mark.parametrize("before, value, after", [
+    ("", "4111 1111 1111 1111", " 12/27"), ("", "4111 1111 1111 1111", " 123"), ("12 ", "4111111111111111", " 123"),
+    ("2027-01-10 ", "4111 1111 1111 1111", ""), ("", "3782 822463 10005", " 1234"),
+    ("", "ES91 2100 0418 4502 0005 1332", " BIC"), ("", "ES9121000418450200051332", " BANK OF"),
+    ("REF AB12 ", "DE89 3704 0044 0532 0130 00", " EUR")])
+def test_values_are_found_beside_other_text(before, value, after):
+    permute = pseudonyms.Permutation(b"k")
+    alone, _ = pseudonyms.pseudonymise(value, permute)
+    new, _ = pseudonyms.pseudonymise(before + value + after, permute)
+    assert alone != value and new.endswith(alone + after)
+
+
 def test_pseudonyms_differ_by_key():
     a, b = (pseudonyms.pseudonymise("4111111111111111", pseudonyms.Permutation(k)) for k in (b"a", b"b"))
     assert a != b
