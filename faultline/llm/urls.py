@@ -2,9 +2,9 @@
 
 Every host has a tree of path segments.  Segments that vary from page to page
 (those with a digit, and those few urls of their parent share) become the
-wildcard ``*``.  Branches whose labelled pages are about as good as all of
-their host's are merged; the others are judged alone.  A template is rejected if the
-smoothed share of good pages among its labelled ones is too small.
+wildcard ``*``.  Branches of a host whose labelled pages are about equally good
+are merged, so that many small ones are judged by their labels together.  A
+merged branch is rejected if its smoothed share of good labelled pages is too small.
 
 All steps are SQL expressions over grouped templates; only the last one joins
 templates back to pages.
@@ -75,21 +75,53 @@ def path_templates(shapes: DataFrame, min_urls: int, min_share: float) -> DataFr
     return now
 
 
+def merged_branches(branches: DataFrame, similar: float) -> DataFrame:
+    """Add ``merged``: which branches of a host have about the same share of good pages.
+
+    All start as one.  Branches whose own share (``good`` of ``n``) cannot be
+    chance part from the rest, the worse and the better ones apart, until none
+    does.  The bound grows with the number of branches compared, so that
+    a few bad pages spread over many branches do not make a bad group.
+    """
+    now = branches.withColumn("merged", F.lit(""))
+    while True:
+        whole = now.groupBy("host", "merged").agg(
+            F.sum("n").alias("all_n"), F.sum("good").alias("all_good"), F.count_if(F.col("n") > 0).alias("count"))
+        share = F.col("good") / F.greatest("n", F.lit(1))
+        rate = (F.col("all_good") + 0.5) / (F.col("all_n") + 1)
+
+        def part(own: Column, expected: Column) -> Column:
+            return F.when(own > 0, own * F.log(own / expected)).otherwise(0.0)
+
+        # Chernoff's bound: the chance of such a share is below exp(-surprise).
+        surprise = F.col("n") * (part(share, rate) + part(1 - share, 1 - rate))
+        parts = (F.col("count") > 1) & (surprise > similar**2 / 2 + F.log(F.greatest("count", F.lit(1))))
+        side = F.when(share * F.col("all_n") < F.col("all_good"), "-").otherwise("+")
+        now = staged(now.join(whole, ["host", "merged"]).select(
+            *branches.columns, F.when(parts, F.concat("merged", side)).otherwise(F.col("merged")).alias("merged"),
+            parts.alias("parted")), "url-branches")
+        if not now.where("parted").limit(1).count():
+            return now.drop("parted")
+        now = now.drop("parted")
+
+
 def template_verdicts(templates: DataFrame, prior: Column, weight: float, least_purity: float,
                       similar: float) -> DataFrame:
-    """``host, template, purity, rejected`` from labelled and good pages of each template."""
-    own = templates.groupBy("host", "template").agg(
-        F.sum("labelled").alias("n"), F.sum("good").alias("good"), F.max(prior).alias("prior"))
-    whole = own.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
-
-    def smoothed(good: str, n: str) -> Column:
-        return (F.col(good) + weight * F.col("prior")) / (F.col(n) + weight)
-
-    rate = smoothed("host_good", "host_n")
-    noise = F.sqrt(rate * (1 - rate) / F.greatest("n", F.lit(1)))
-    alike = F.abs(F.col("good") / F.greatest("n", F.lit(1)) - rate) <= similar * noise
-    purity = F.when((F.col("n") == 0) | alike, rate).otherwise(smoothed("good", "n"))
-    return own.join(whole, "host").select(
+    """``host, template, purity, rejected`` from labelled and good pages of each merged branch.
+
+    Templates without labelled pages take their host's share.
+    """
+    own = merged_branches(templates.groupBy("host", "template").agg(
+        F.sum("labelled").alias("n"), F.sum("good").alias("good"), F.max(prior).alias("prior")), similar)
+
+    def sums(name: str, *keys: str) -> DataFrame:
+        return own.groupBy(*keys).agg(F.sum("n").alias(f"{name}_n"), F.sum("good").alias(f"{name}_good"))
+
+    def smoothed(name: str) -> Column:
+        return (F.col(f"{name}_good") + weight * F.col("prior")) / (F.col(f"{name}_n") + weight)
+
+    purity = F.when(F.col("n") == 0, smoothed("host")).otherwise(smoothed("merged"))
+    return own.join(sums("host", "host"), "host").join(sums("merged", "host", "merged"), ["host", "merged"]).select(
         "host", "template", purity.alias("purity"), (purity < least_purity).alias("rejected"))
 
 

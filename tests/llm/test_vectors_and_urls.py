@@ -49,3 +49,16 @@ def test_bad_templates_are_rejected(spark):
     for r in urls.judge_urls(df, labelled, ()).collect():
         assert r["verdict"] == ("block" if r["page_id"] % 2 else "allow")
         assert r["template"] == ("/spam/*" if r["page_id"] % 2 else "/news/*")
+
+
+def test_small_bad_branches_are_judged_together(spark):
+    """Five bad branches with 10 labelled pages each; too few to reject one alone."""
+    pages = [(i, f"http://a.org/news/{i}", True) for i in range(200)]
+    pages += [(1000 + i, f"http://a.org/spam{'abcde'[i % 5]}/{i}", False) for i in range(50)]
+    # Single bad pages in many good branches are chance, not a bad group.
+    pages += [(2000 + i, f"http://b.org/{'abcdefghij'[i % 10]}x/{i}", i >= 10 or i % 3 > 0) for i in range(100)]
+    df = spark.createDataFrame(pages, "page_id long, url string, good boolean")
+    judged = urls.judge_urls(df, df.select("url", "good"), ()).collect()
+    assert len(judged) == len(pages)
+    for r in judged:
+        assert r["verdict"] == ("block" if 1000 <= r["page_id"] < 2000 else "allow")
