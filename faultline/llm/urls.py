@@ -45,12 +45,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return out
 
 
-def path_shape(path: Column, depth: int) -> Column:
-    """The first ``depth`` segments, those with a digit as wildcards; a longer
-    path ends in one more wildcard for all the rest."""
+def path_shape(path: Column) -> Column:
+    """All segments, those with a digit as wildcards."""
     parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    known = F.transform(F.slice(parts, 1, depth), lambda s: F.when(s.rlike("[0-9]"), WILD).otherwise(s))
-    return F.when(F.size(parts) > depth, F.concat(known, F.array(F.lit(WILD)))).otherwise(known)
+    return F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), WILD).otherwise(s))
 
 
 def path_templates(shapes: DataFrame, min_urls: int, min_share: float) -> DataFrame:
@@ -65,6 +63,9 @@ def path_templates(shapes: DataFrame, min_urls: int, min_share: float) -> DataFr
         used = now.where(F.col("segment").isNotNull()).groupBy("host", "template", "segment").agg(
             F.sum("urls").alias("own"))
         parent = used.groupBy("host", "template").agg(F.sum("own").alias("all"))
+        if not parent.where(F.col("all") >= min_urls).limit(1).count():  # all deeper segments are rare
+            rest = F.transform(F.slice("shape", i + 1, levels), lambda s: F.lit(WILD))
+            return now.withColumn("template", F.concat("template", rest)).drop("segment")
         common = used.join(parent, ["host", "template"]).where(
             (F.col("own") >= min_urls) & (F.col("own") >= min_share * F.col("all"))).select(
             "host", "template", "segment", F.lit(True).alias("common"))
@@ -126,7 +127,7 @@ def template_verdicts(templates: DataFrame, prior: Column, weight: float, least_
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str]],
-               id_col: str = "page_id", url_col: str = "url", depth: int = 4, min_urls: int = 5,
+               id_col: str = "page_id", url_col: str = "url", min_urls: int = 5,
                min_share: float = 0.02, weight: float = 20.0, least_purity: float = 0.5,
                similar: float = 2.0) -> DataFrame:
     """``page_id, host, path, rule, verdict, template, purity`` for every page.
@@ -142,7 +143,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str,
     def parsed(df: DataFrame, url: str, *keep: Column) -> DataFrame:
         host, path = url_parts(F.col(url))
         return df.select(*keep, host.alias("host"), path.alias("path")).withColumn(
-            "shape", path_shape(F.col("path"), depth))
+            "shape", path_shape(F.col("path")))
 
     rows = parsed(pages, url_col, F.col(id_col).alias("page_id"))
     known = parsed(labelled.where(F.col("url").isNotNull() & F.col("good").isNotNull()), "url", F.col("good"))

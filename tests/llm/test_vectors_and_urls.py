@@ -62,3 +62,12 @@ def test_small_bad_branches_are_judged_together(spark):
     assert len(judged) == len(pages)
     for r in judged:
         assert r["verdict"] == ("block" if 1000 <= r["page_id"] < 2000 else "allow")
+
+
+def test_deep_branches_have_their_own_verdicts(spark):
+    pages = [(i, f"http://a.org/a/b/c/d/{'spam' if i % 2 else 'news'}/{i}", i % 2 == 0) for i in range(200)]
+    pages.append((200, "http://a.org/a/b/c/d/news/x/y/z", True))
+    df = spark.createDataFrame(pages, "page_id long, url string, good boolean")
+    judged = {r["page_id"]: r for r in urls.judge_urls(df, df.select("url", "good"), ()).collect()}
+    assert all(judged[i]["verdict"] == ("block" if i % 2 else "allow") for i in range(201))
+    assert judged[200]["template"] == "/a/b/c/d/news/*/*/*"
