@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import nearest, packing, pseudonyms, quality, repeats, sentencepieces, simhash, token_counts, token_files, urls
-from faultline.session import scratch_path
+from faultline.llm import alignment, nearest, packing, pseudonyms, quality, repeats, sentencepieces, simhash, token_counts, token_files, urls
+from faultline.session import scratch_path, staged
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +96,11 @@ def token_counts_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, decoded again as a check."""
     return sentencepieces.encoded(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document and in the corpus."""
+    sides = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    tokens = staged(alignment.aligned(_table(spark, folder, "documents"), *sides, digest=True), "aligned-tokens")
+    return alignment.with_pair_counts(tokens, *sides).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
