@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import alignment, nearest, packing, pseudonyms, quality, repeats, sentencepieces, simhash, token_counts, token_files, urls
+from faultline.llm import (
+    alignment, nearest, packing, passages, pseudonyms, quality, repeats, sentencepieces, simhash, token_counts,
+    token_files, urls)
 from faultline.session import scratch_path, staged
 
 
@@ -104,3 +106,9 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     tokens = staged(alignment.aligned(_table(spark, folder, "documents"), *sides, digest=True), "aligned-tokens")
     return alignment.with_pair_counts(tokens, *sides).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words seen earlier, as a digest."""
+    cut = passages.without_repeated_passages(_table(spark, folder, "documents"), length=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
