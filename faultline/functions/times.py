@@ -40,19 +40,27 @@ def window_bounds(as_of: str, minutes: int) -> tuple[str, str]:
 def event_time(c: str | Column) -> Column:
     """Strictly parse ``yyyy-MM-dd HH:mm:ss`` text to TIMESTAMP_NTZ.
 
-    NULL, other layouts and impossible dates (30 February, hour 24) give NULL.
+    NULL, other layouts and impossible times (30 February, hour 24, second 60)
+    give NULL.
     """
     c = col_of(c)
 
     def part(pos: int, n: int) -> Column:
         return F.substring(c, pos, n).cast("int")
 
-    made = F.try_make_timestamp_ntz(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
-    )
+    made = existing_time(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
     return F.when(c.rlike(_STRICT), made)
 
 
+def existing_time(year: Column, month: Column, day: Column, hour: Column, minute: Column,
+                  second: Column) -> Column:
+    """The TIMESTAMP_NTZ with these fields, or NULL if no such time exists.
+
+    Spark alone would read second 60 as the next minute.
+    """
+    return F.when(second < 60, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+
+
 def as_utc_instant(ntz: Column) -> Column:
     """A TIMESTAMP_NTZ read as UTC wall-clock time, as a zone-aware TIMESTAMP.
 

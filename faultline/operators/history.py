@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.functions.times import event_time
+from faultline.functions.times import event_time, existing_time
 from faultline.operators.filters import key_range_condition
 from faultline.schema import STATUS_IN_PROGRESS, STATUS_UNPROCESSED
 
@@ -72,7 +72,7 @@ def repair_create_dates(current: DataFrame) -> DataFrame:
     def part(at: int, n: int):
         return F.substring(key, at, n).cast("int")
 
-    in_key = F.when(key.rlike(r"(?s)^.{13}[0-9]{17}\z"), F.try_make_timestamp_ntz(
+    in_key = F.when(key.rlike(r"(?s)^.{13}[0-9]{17}\z"), existing_time(
         part(14, 4), part(18, 2), part(20, 2), part(22, 2), part(24, 2), part(26, 2)))
     rows = current.select("row_key", "mes_value", "create_date", "process_status",
                           event_time("create_date").isNotNull().alias("_valid"), in_key.alias("_in_key"))

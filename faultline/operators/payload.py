@@ -43,13 +43,17 @@ def _in_array(mes_value: Column) -> Column:
     return F.concat(F.lit("["), mes_value, F.lit("]"))
 
 
-def parse_payload(mes_value: Column, fields=None) -> Column:
-    """The payload as a struct of string fields; NULL unless it is one JSON object."""
-    whole = F.rtrim(F.translate(mes_value, "\t\r\n", "   ")).endswith("}")
-    found = F.from_json(F.when(whole, _in_array(mes_value)), T.ArrayType(payload_schema(fields)), _STRICT)
-    # Held in an array so that the parse is written, and done, once.
-    single = F.filter(F.array(found), lambda objects: F.size(objects) == 1)
-    return F.get(F.get(single, F.lit(0)), F.lit(0))
+def with_parsed(df: DataFrame, name: str, source: str = "mes_value", fields=None) -> DataFrame:
+    """Add the payload as a struct of string fields; NULL unless it is one JSON object.
+
+    Parsed in a projection of its own, so that it is parsed once.
+    """
+    value = F.col(source)
+    # Trimming walks the whole text, so only texts that need it are trimmed.
+    whole = value.endswith("}") | F.rtrim(value, F.lit(" \t\r\n")).endswith("}")
+    found = F.from_json(F.when(whole, _in_array(value)), T.ArrayType(payload_schema(fields)), _STRICT)
+    objects = df.select("*", found.alias(name))
+    return objects.withColumn(name, F.when(F.size(name) == 1, F.get(name, F.lit(0))))
 
 
 def payload_reason(mes_value: Column, parsed: Column) -> Column:
@@ -83,7 +87,7 @@ def with_payload(df: DataFrame, fields=None, source: str = "mes_value",
     names = ALL_FIELDS if fields is None else list(fields)
     if "errId" not in names:
         names = ["errId"] + names
-    parsed = df.select("*", parse_payload(F.col(source), names).alias("_payload"))
+    parsed = with_parsed(df, "_payload", source, names)
     p = F.col("_payload")
     reason = payload_reason(F.col(source), p)
     cols = [p[n].alias(_JSON_TO_COLUMN[n]) for n in names]

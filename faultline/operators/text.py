@@ -23,6 +23,7 @@ from faultline.functions.text import (
     mask_digit_runs,
     regex_literal,
 )
+from faultline.functions.times import existing_time
 from faultline.schema import PAYLOAD_FIELDS
 
 # Payload text fields that profiling and rules read: (payload name, column).
@@ -341,7 +342,7 @@ def parse_time(c: Column, layout: str) -> Column:
         fixed = start is not None and n > 1
         return (F.substring(c, start, n) if fixed else F.regexp_extract(c, regex, group)).cast("int")
 
-    return F.when(c.rlike(regex), F.try_make_timestamp_ntz(
+    return F.when(c.rlike(regex), existing_time(
         number("y", 1970), number("M", 1), number("d", 1), number("H", 0), number("m", 0), number("s", 0)))
 
 

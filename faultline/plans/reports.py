@@ -24,6 +24,7 @@ from faultline.operators.filters import (
     filter_recent,
     filter_status,
 )
+from faultline.operators.narrow_versions import current_with_fields
 from faultline.operators.payload import decode_ids, keep_rows, with_payload
 from faultline.operators.versions import current_rows
 from faultline.schema import STATUS_UNPROCESSED
@@ -75,8 +76,12 @@ def recent_rows(messages: DataFrame, as_of: str, minutes: int, closed: str = "bo
 
 
 def all_rows(messages: DataFrame, fields=("errId",)) -> DataFrame:
-    """Current in-range rows with no status or time filter, decoded."""
-    return with_payload(current_in_range(messages), fields)
+    """Current in-range rows with no status or time filter, decoded, without their payloads.
+
+    All of them are parsed anyway, so they are parsed before the version choice
+    and only the fields are shuffled.
+    """
+    return current_with_fields(filter_key_range(messages.select(*MESSAGE_COLUMNS)), fields)
 
 
 def backlog_counts(messages: DataFrame, valid_only: bool = False) -> DataFrame:
