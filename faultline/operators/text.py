@@ -1,16 +1,16 @@
 """Text work over decoded messages: profiling, rule matching, extraction, scrubbing.
 
-All matching is done with Spark's string functions and Java regular
-expressions inside the JVM.  Rule tables are small configuration tables;
-they are broadcast (rule matching) or turned into one column expression
-(scrubbing) only after their size has been checked.
+Rule tables are configuration; their size is checked before they are sent to
+all tasks.  A few rules are matched by Spark's string functions and Java regular
+expressions inside the JVM.  Many go into a dictionary that reads each text
+once, whatever their number (:mod:`faultline.operators.dictionary`).
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from faultline.functions.text import (
@@ -24,6 +24,7 @@ from faultline.functions.text import (
     regex_literal,
 )
 from faultline.functions.times import existing_time
+from faultline.operators.dictionary import Pattern, Rewrite, matches, rewritten
 from faultline.schema import PAYLOAD_FIELDS
 
 # Payload text fields that profiling and rules read: (payload name, column).
@@ -34,22 +35,19 @@ TEXT_FIELDS = [
     ("sysErrDesc", "sys_err_desc"),
 ]
 
-MAX_RULES = 10_000
+# Rules that are quicker one by one, in the JVM, than as a dictionary.
+FEW_RULES = 200
+# Most rules that a dictionary takes; each task holds it in memory.
+MAX_RULES = 1_000_000
+MATCH_KINDS = ("contains", "starts_with", "ends_with", "equals")
 
 
-def checked_small(df: DataFrame, max_rows: int = MAX_RULES) -> DataFrame:
-    """``df`` marked for broadcast after checking it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
+def read_rules(rules: DataFrame, max_rows: int = MAX_RULES) -> list[Row]:
+    """The rows of a rule table, after checking that there are at most ``max_rows``."""
+    rows = rules.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
         raise ValueError(f"rule table has more than {max_rows} rows")
-    return F.broadcast(df)
-
-
-def rule_side(rules: DataFrame) -> DataFrame:
-    """``rules`` marked for broadcast if there are at most ``MAX_RULES``; else as
-    they are, for Spark to join by shuffle."""
-    small = rules.limit(MAX_RULES + 1).count() <= MAX_RULES
-    return F.broadcast(rules) if small else rules
+    return rows
 
 
 def stack_fields(df: DataFrame, fields, keys=("sys_code",)) -> DataFrame:
@@ -111,34 +109,25 @@ def payload_field_profile(decoded: DataFrame) -> DataFrame:
         *_class_counts(t))
 
 
-def rule_matches(text: Column, pattern: Column, kind: Column, ignore_case: Column) -> Column:
-    t = F.when(ignore_case, F.lower(text)).otherwise(text)
-    p = F.when(ignore_case, F.lower(pattern)).otherwise(pattern)
-    return (F.when(kind == "contains", F.contains(t, p))
-            .when(kind == "starts_with", F.startswith(t, p))
-            .when(kind == "ends_with", F.endswith(t, p))
-            .when(kind == "equals", t == p)
-            .otherwise(F.lit(False)))
+def _hits(df: DataFrame, fields, rules: DataFrame, by) -> DataFrame:
+    """Messages hit and occurrences per rule and group; rules have a ``field`` of ``fields``."""
+    rules = rules.select("rule_id", "field", "match_kind", "pattern", "ignore_case", "category",
+                         F.lower("pattern").alias("pattern_lower"))
+    if rules.limit(FEW_RULES + 1).count() <= FEW_RULES:
+        return _hits_by_join(df, fields, rules, by)
+    hits = _hits_by_dictionary(df, fields, rules.where("pattern != ''"), by)
+    # Every text holds the empty pattern; a dictionary does not.
+    return hits.unionByName(_hits_by_join(df, fields, rules.where("pattern = ''"), by))
 
 
-def keyword_rule_hits(decoded: DataFrame, rules: DataFrame) -> DataFrame:
-    """Messages hit and occurrences per rule and system.
-
-    Message texts are stacked for every payload field that ``decoded`` has and
-    joined to the rules on the field name; the match itself is the join
-    condition, so only hits leave the join.
-    """
-    # Lower-case each text and pattern once, not once per (text, rule) pair.
-    fields = [(name, col) for name, col in PAYLOAD_FIELDS if col in decoded.columns]
-    texts = (stack_fields(decoded, fields).where(F.col("text").isNotNull())
-             .withColumn("text_lower", F.lower("text")))
-    r = rule_side(rules.select("rule_id", "field", "match_kind", "pattern",
-                                   "ignore_case", "category")
-                      .withColumn("pattern_lower", F.lower("pattern")))
-    ic = F.col("ignore_case")
+def _hits_by_join(df: DataFrame, fields, rules: DataFrame, by) -> DataFrame:
+    """The match itself is the join condition, so only hits leave the join."""
+    # Lower-case each text once, not once per (text, rule) pair.
+    texts = stack_fields(df, fields, by).where(F.col("text").isNotNull()).withColumn("text_lower", F.lower("text"))
+    r = F.broadcast(rules)
+    ic, kind = F.col("ignore_case"), F.col("match_kind")
     t = F.when(ic, F.col("text_lower")).otherwise(F.col("text"))
     p = F.when(ic, F.col("pattern_lower")).otherwise(F.col("pattern"))
-    kind = F.col("match_kind")
     match = (F.when(kind == "contains", F.contains(t, p))
              .when(kind == "starts_with", F.startswith(t, p))
              .when(kind == "ends_with", F.endswith(t, p))
@@ -146,10 +135,33 @@ def keyword_rule_hits(decoded: DataFrame, rules: DataFrame) -> DataFrame:
              .otherwise(F.lit(False)))
     hits = texts.join(r, on=(texts["field"] == r["field"]) & match)
     occ = F.when(kind == "contains", count_occurrences(t, p)).otherwise(F.lit(1))
-    return hits.groupBy("rule_id", "sys_code", "category").agg(
-        F.count(F.lit(1)).alias("messages_hit"),
-        F.sum(occ).cast("bigint").alias("occurrences"),
-    ).select("rule_id", "sys_code", "category", "messages_hit", "occurrences")
+    return hits.groupBy("rule_id", *by, "category").agg(
+        F.count(F.lit(1)).alias("messages_hit"), F.sum(occ).cast("bigint").alias("occurrences"))
+
+
+def _hits_by_dictionary(df: DataFrame, fields, rules: DataFrame, by) -> DataFrame:
+    rows = read_rules(rules.where(F.col("match_kind").isin(*MATCH_KINDS)))
+    found = []
+    for name, col in fields:
+        mine = tuple(Pattern(i, r["match_kind"], r["pattern_lower"] if r["ignore_case"] else r["pattern"],
+                             bool(r["ignore_case"])) for i, r in enumerate(rows) if r["field"] == name)
+        if mine:
+            found.append(matches(F.col(col), F.lower(F.col(col)), mine))
+    names = df.sparkSession.createDataFrame(
+        [(i, r["rule_id"], r["category"]) for i, r in enumerate(rows)], "_rule long, rule_id long, category string")
+    hits = df.select(*by, F.explode(F.concat(*found) if found else F.lit(None).cast(
+        "array<struct<rule_id: bigint, n: bigint>>")).alias("hit"))
+    counts = hits.groupBy(F.col("hit.rule_id").alias("_rule"), *by).agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("hit.n").alias("n"))
+    return counts.join(names, "_rule").groupBy("rule_id", *by, "category").agg(
+        F.sum("messages").alias("messages_hit"), F.sum("n").alias("occurrences"))
+
+
+def keyword_rule_hits(decoded: DataFrame, rules: DataFrame) -> DataFrame:
+    """Messages hit and occurrences per rule and system, for every payload field that ``decoded`` has."""
+    fields = [(name, col) for name, col in PAYLOAD_FIELDS if col in decoded.columns]
+    return _hits(decoded, fields, rules, ("sys_code",)).select(
+        "rule_id", "sys_code", "category", "messages_hit", "occurrences")
 
 
 def exception_class(text: Column) -> Column:
@@ -297,16 +309,9 @@ def scrub_steps(rules: list) -> list:
 def scrub_text(decoded: DataFrame, rules: DataFrame, column: str = "throwable_desc") -> DataFrame:
     """``row_key`` and the scrubbed text.
 
-    The rule table is size-checked and read once; each rule step becomes one
-    projection over the previous step's column, so no step's expression is
-    copied into the next.
+    See :func:`rewrite_text_columns`.
     """
-    checked_small(rules)
-    spec = [r.asDict() for r in rules.collect()]
-    out = decoded.select("row_key", F.col(column).alias("scrubbed"))
-    for step in scrub_steps(spec):
-        out = out.select("row_key", step(F.col("scrubbed")).alias("scrubbed"))
-    return out
+    return rewrite_text_columns(decoded.select("row_key", F.col(column).alias("scrubbed")), ["scrubbed"], rules)
 
 
 # Creation-time layouts accepted in payloads, in the order they are tried.
@@ -390,26 +395,25 @@ def profile_text_columns(df: DataFrame, cols, by=("sys_code",), forbidden: str |
 def match_keyword_rules(df: DataFrame, col: str, rules: DataFrame, by=("sys_code",)) -> DataFrame:
     """Messages hit and occurrences per rule and group, for rules on one column.
 
-    ``rules`` has ``rule_id, match_kind, pattern, ignore_case, category``; its
-    size is checked before it is broadcast.
+    ``rules`` has ``rule_id, match_kind, pattern, ignore_case, category``.
     """
-    texts = df.select(*by, F.col(col).alias("text")).where(F.col("text").isNotNull())
-    r = rule_side(rules.select("rule_id", "match_kind", "pattern", "ignore_case", "category"))
-    ic = F.col("ignore_case")
-    t = F.when(ic, F.lower("text")).otherwise(F.col("text"))
-    p = F.when(ic, F.lower("pattern")).otherwise(F.col("pattern"))
-    hits = texts.join(r, rule_matches(F.col("text"), F.col("pattern"), F.col("match_kind"), ic))
-    occ = F.when(F.col("match_kind") == "contains", count_occurrences(t, p)).otherwise(F.lit(1))
-    return hits.groupBy("rule_id", *by, "category").agg(
-        F.count(F.lit(1)).alias("messages_hit"), F.sum(occ).cast("bigint").alias("occurrences"))
+    return _hits(df, [(col, col)], rules.withColumn("field", F.lit(col)), tuple(by))
 
 
 def rewrite_text_columns(df: DataFrame, cols, rules: DataFrame) -> DataFrame:
-    """Apply the scrub rules to several text columns (one projection per step)."""
-    checked_small(rules)
-    spec = [r.asDict() for r in rules.collect()]
+    """Apply the scrub rules (see :func:`scrub_steps`) to several text columns.
+
+    A few rules become one projection per step, so that no step's expression
+    is copied into the next; many are applied together as a dictionary.
+    """
+    spec = [r.asDict() for r in read_rules(rules)]
+    steps = scrub_steps(spec)
+    if len(spec) > FEW_RULES:
+        table = tuple(Rewrite(r["priority"], r["rule_id"], r["kind"], r["search"] or "", r["replacement"] or "",
+                              bool(r["ignore_case"])) for r in spec)
+        return df.withColumns({c: rewritten(F.col(c), table) for c in cols})
     out = df
-    for step in scrub_steps(spec):
+    for step in steps:
         out = out.withColumns({c: step(F.col(c)) for c in cols})
     return out
 

@@ -27,7 +27,7 @@ from faultline.operators.versions import current_rows
 from faultline.plans import reports as R
 from faultline.schema import TAG_CATALOG, TAG_COUNTS
 from faultline.sources import records as rec
-from faultline.sources.sinks import Target, append_catalog, append_counts, replace_snapshot
+from faultline.sources.sinks import Target, append_catalog, append_counts, publish_snapshot, replace_snapshot
 
 
 def _write_quarantine(rows: DataFrame, path: str | None) -> None:
@@ -38,26 +38,32 @@ def _write_quarantine(rows: DataFrame, path: str | None) -> None:
 
 def run_backlog(messages: DataFrame, roster: DataFrame, as_of: str, records_path: str,
                 counts_target: Target | None = None,
-                quarantine_path: str | None = None) -> DataFrame:
+                quarantine_path: str | None = None, run_id: str | None = None) -> DataFrame:
     """Backlog report -> record folder -> count table.  Returns the loaded rows.
 
     With ``quarantine_path`` the run's malformed payloads are written there
-    with their reason (replacing the previous run's).
+    with their reason (replacing the previous run's).  A retry with the same
+    ``run_id`` replaces the rows that the failed attempt appended.
     """
     report = R.backlog_report(messages, as_of, roster)
     rec.write_records(report, records_path, tagged=False)
     _write_quarantine(R.backlog_rows(messages), quarantine_path)
     loaded = rec.read_count_records(messages.sparkSession, records_path, keyed=True)
     if counts_target is not None:
-        append_counts(loaded, counts_target)
+        append_counts(loaded, counts_target, run_id)
     return loaded
 
 
 def run_recent(messages: DataFrame, as_of: str, minutes: int, records_path: str,
                counts_target: Target | None = None,
                catalog_target: Target | None = None,
-               quarantine_path: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Recent counts and catalog -> tagged record folder -> count and catalog tables."""
+               quarantine_path: str | None = None,
+               run_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Recent counts and catalog -> tagged record folder -> count and catalog tables.
+
+    A retry with the same ``run_id`` replaces the rows that the failed attempt
+    appended to either table.
+    """
     rows = R.recent_rows(messages, as_of, minutes, fields=R.CATALOG_FIELDS)
     _write_quarantine(rows, quarantine_path)
     rows = keep_rows(rows, F.col("counted"),
@@ -73,9 +79,9 @@ def run_recent(messages: DataFrame, as_of: str, minutes: int, records_path: str,
     loaded_counts = rec.read_tagged_records(spark, records_path, TAG_COUNTS)
     loaded_catalog = rec.read_tagged_records(spark, records_path, TAG_CATALOG)
     if counts_target is not None:
-        append_counts(loaded_counts, counts_target)
+        append_counts(loaded_counts, counts_target, run_id)
     if catalog_target is not None:
-        append_catalog(loaded_catalog, catalog_target)
+        append_catalog(loaded_catalog, catalog_target, run_id)
     return loaded_counts, loaded_catalog
 
 
@@ -112,8 +118,12 @@ def run_ingest(spark: SparkSession, source: str, table_path: str, quarantine_pat
 
 
 def run_replace(df: DataFrame, path: str) -> None:
-    """Replace a keyed table (merged catalog, merged message table) with ``df``."""
-    replace_snapshot(df, path)
+    """Replace a keyed table (merged catalog, merged message table) with ``df``.
+
+    Read it with :func:`faultline.sources.sinks.read_snapshot`; ``df`` may be
+    merged from the version it replaces.
+    """
+    publish_snapshot(df, path)
 
 
 def run_recent_extract(messages: DataFrame, as_of: str, minutes: int, path: str) -> None:
