@@ -5,7 +5,9 @@ The catalog is appended by every report run and never deduplicated, so one
 label.  Near-duplicate search avoids comparing all pairs of a system: two
 labels within ``k`` edits share a string obtained by deleting at most ``k``
 characters from each, so labels are joined on those deletion variants and
-only the candidates are measured with ``levenshtein``.
+only the candidates are measured with ``levenshtein``.  Long labels have too many
+variants; cut into ``k + 1`` segments, one of them must stand unchanged in the
+other label, at most ``k`` places off, so they are joined on segments.
 """
 
 from __future__ import annotations
@@ -67,16 +69,52 @@ def deletion_variants(label: Column, k: int) -> Column:
     return F.array_distinct(allv)
 
 
+# Labels over this length are joined on segments.
+LONG_LABEL = 40
+
+
+def _segment(length: Column, i: Column, k: int) -> tuple[Column, Column]:
+    """Where segment ``i`` of a label of some length starts (from 0), and its size."""
+    start, end = (F.floor(j * length / (k + 1)).cast("int") for j in (i, i + 1))
+    return start, end - start
+
+
+def _long_candidates(labels: DataFrame, k: int, group: str) -> DataFrame:
+    """``group, x, y``: labels of which the longer has over ``LONG_LABEL`` characters and that share a segment."""
+    size = F.length("label")
+    numbers = F.sequence(F.lit(0), F.lit(k))
+
+    def key(length: Column, i: Column, text: Column) -> Column:
+        return F.struct(length.cast("int").alias("length"), i.alias("i"), text.alias("text"))
+
+    def own(i: Column) -> Column:
+        start, n = _segment(size, i, k)
+        return key(size, i, F.substring(F.col("label"), start + 1, n))
+
+    def shifted(length: Column, i: Column) -> Column:
+        start, n = _segment(length, i, k)
+        places = F.filter(F.sequence(start - k, start + k), lambda at: (at >= 0) & (at + n <= size))
+        return F.transform(places, lambda at: key(length, i, F.substring(F.col("label"), at + 1, n)))
+
+    shorter = labels.where(size > LONG_LABEL - k).select(
+        group, F.col("label").alias("x"), F.explode(F.transform(numbers, own)).alias("segment"))
+    longer = labels.where(size > LONG_LABEL).select(group, F.col("label").alias("y"), F.explode(F.array_distinct(
+        F.flatten(F.flatten(F.transform(numbers, lambda less: F.transform(
+            numbers, lambda i: shifted(size - less, i))))))).alias("segment"))
+    return shorter.join(longer, [group, "segment"]).select(group, "x", "y")
+
+
 def near_pairs(labels: DataFrame, k: int, group: str = "sys_code") -> DataFrame:
     """Unordered label pairs of one group within ``k`` edits, with the distance.
 
     ``labels`` holds distinct (group, label) rows.
     """
-    var = labels.select(group, "label", F.explode(deletion_variants(F.col("label"), k)).alias("v"))
-    a = var.select(F.col(group), F.col("label").alias("label_a"), "v")
-    b = var.select(F.col(group), F.col("label").alias("label_b"), "v")
-    cand = (a.join(b, [group, "v"]).where(F.col("label_a") < F.col("label_b"))
-            .select(group, "label_a", "label_b").distinct())
+    var = labels.where(F.length("label") <= LONG_LABEL).select(
+        group, "label", F.explode(deletion_variants(F.col("label"), k)).alias("v"))
+    short = var.select(group, F.col("label").alias("x"), "v").join(
+        var.select(group, F.col("label").alias("y"), "v"), [group, "v"]).where("x < y").select(group, "x", "y")
+    cand = (short.unionByName(_long_candidates(labels, k, group)).where(F.col("x") != F.col("y"))
+            .select(group, F.least("x", "y").alias("label_a"), F.greatest("x", "y").alias("label_b")).distinct())
     dist = F.levenshtein("label_a", "label_b", k)
     return cand.select(group, "label_a", "label_b", dist.alias("distance")).where(
         F.col("distance").between(1, k))
