@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from math import isqrt
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+# Longer values are permuted in blocks of about this many characters.
+BLOCK = 100
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 
@@ -135,8 +138,26 @@ def _date(m: re.Match, permute: Permutation) -> str | None:
     return sep.join(text[k] for k in order)
 
 
+def _in_blocks(text: str, kind: str, permuted: Callable[[str, str], str]) -> str:
+    """``permuted(block, kind)`` of even blocks; each also depends on the text before it."""
+    count = -(-len(text) // BLOCK)
+    if count < 2:
+        return permuted(text, kind)
+    before, out = blake2b(digest_size=16), []
+    for i in range(count):
+        block = text[i * len(text) // count:(i + 1) * len(text) // count]
+        out.append(permuted(block, f"{kind}|{before.hexdigest()}"))
+        before.update(block.encode())
+    return "".join(out)
+
+
 def _characters(text: str, permute: Permutation, kind: str) -> str:
-    """Letters to letters of the same case and digits to digits, all as one number."""
+    """Letters to letters of the same case and digits to digits."""
+    return _in_blocks(text, kind, lambda block, kind: _block(block, permute, kind))
+
+
+def _block(text: str, permute: Permutation, kind: str) -> str:
+    """All characters that can change, as one number."""
     bases = [(c, 10, "0") if "0" <= c <= "9" else (c, 26, "a") if "a" <= c <= "z"
              else (c, 26, "A") if "A" <= c <= "Z" else (c, 1, c) for c in text]
     value, size = 0, 1
@@ -156,7 +177,8 @@ def _email(m: re.Match, permute: Permutation) -> str | None:
 def _secret(m: re.Match, permute: Permutation) -> str | None:
     secret = m["secret"]
     if re.fullmatch("[0-9a-f]+", secret):
-        return f"{m['label']}{permute(int(secret, 16), 16 ** len(secret), 'hex'):0{len(secret)}x}"
+        return m["label"] + _in_blocks(secret, "hex", lambda block, kind: (
+            f"{permute(int(block, 16), 16 ** len(block), kind):0{len(block)}x}"))
     return m["label"] + _characters(secret, permute, "secret")
 
 
@@ -206,7 +228,9 @@ def _cards_in_runs(text: str) -> Iterator[re.Match]:
 FORMATS: list[tuple[str, str | Callable[[str], Iterator[re.Match]], Callable]] = [
     ("email", r"(?P<user>[A-Za-z0-9._%+-]+)@(?P<host>[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", _email),
     ("secret", r"(?P<label>\b(?:AKIA|ghp_|(?i:password|passwd|secret|api_key|token)\s*[=:]\s*[\"']?))"
-               r"(?P<secret>[A-Za-z0-9_+/-]{8,})", _secret),
+               r"(?P<secret>[A-Za-z0-9_+/-]{8,}(?:\.[A-Za-z0-9_-]{8,}){0,2})", _secret),
+    # Signed web tokens: two parts of encoded JSON and a signature.
+    ("secret", r"(?P<label>\b)(?P<secret>eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})", _secret),
     ("secret", r"(?P<label>(?<![A-Za-z0-9]))(?P<secret>(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{32,})(?![A-Za-z0-9])", _secret),
     ("iban", _ibans, _iban),
     ("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
@@ -231,16 +255,20 @@ def pseudonymise(text: str | None, permute: Permutation) -> tuple[str | None, in
     """The text with every personal value replaced, and how many there were."""
     if not text or not HINT.search(text):
         return text, 0
-    taken: list[tuple[int, int, str]] = []
+    taken: list[tuple[int, int, str]] = []  # in order, without overlaps
     for find, replace in _COMPILED:
+        added = []
         for m in find(text):
-            if any(a < m.end() and m.start() < b for a, b, _ in taken):
+            i = bisect_left(taken, (m.end(),))
+            if (i and taken[i - 1][1] > m.start()) or (added and added[-1][1] > m.start()):
                 continue
             new = replace(m, permute)
             if new is not None:
-                taken.append((m.start(), m.end(), new))
+                added.append((m.start(), m.end(), new))
+        if added:
+            taken = sorted(taken + added)
     out, at = [], 0
-    for a, b, new in sorted(taken):
+    for a, b, new in taken:
         out += [text[at:a], new]
         at = b
     return "".join([*out, text[at:]]), len(taken)
