@@ -87,16 +87,25 @@ def clean_text_columns(df: DataFrame, rules: dict) -> DataFrame:
     return df.withColumns(exprs)
 
 
-def extract_field(text: str | Column, kind: str, start: str | None = None,
-                  end: str | None = None) -> Column:
-    """A field cut out of text around literal delimiters.
+def extract_field(text: str | Column, kind: str, start: str | int | None = None,
+                  end: str | int | None = None) -> Column:
+    """A field cut out of text around literal delimiters or by position.
 
     ``before`` / ``before_last``: text before the first / last ``start``
     (the whole text when absent); ``after`` / ``after_last``: text after it
     (``''`` when absent); ``between``: text between ``start`` and the next
     ``end`` (NULL when either is absent).
+
+    ``left`` / ``right``: the first / last ``start`` characters; ``middle``:
+    ``end`` characters from position ``start`` on, counted from 0.  Positions
+    outside the text are moved to its edges; a negative number of characters
+    gives ``''``.
     """
     t = col_of(text)
+    if kind in ("left", "right", "middle"):
+        at, size = (0, start) if kind != "middle" else (max(start, 0), end)
+        size = max(size, 0)
+        return F.right(t, F.lit(size)) if kind == "right" else F.substring(t, at + 1, size)
     if kind == "between":
         pos = F.instr(t, F.lit(start))
         rest = F.substring(t, pos + len(start), 2_147_483_647)

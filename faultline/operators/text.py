@@ -418,6 +418,54 @@ def rewrite_text_columns(df: DataFrame, cols, rules: DataFrame) -> DataFrame:
     return out
 
 
+def overlay_range(text: Column, cover: str, start: int, end: int) -> Column:
+    """``text`` with ``cover`` in place of the characters from ``start`` up to ``end``, counted from 0.
+
+    Positions outside the text are moved to its edges, and swapped if the
+    first is greater.
+    """
+    first, last = sorted((max(start, 0), max(end, 0)))
+    return F.concat(F.substring(text, 1, first), F.lit(cover), F.substring(text, last + 1, 2_147_483_647))
+
+
+def mask_text_columns(df: DataFrame, cols, start: int, end: int | None = None, mask: str = "*") -> DataFrame:
+    """Every character of some text columns from ``start`` up to ``end`` replaced by ``mask``.
+
+    Positions count from 0, or from the end of the text if negative; without
+    ``end`` all that follows is masked.  NULL and shorter texts stay as they are.
+    """
+    def masked(c: Column) -> Column:
+        size = F.length(c)
+
+        def place(at: int | None) -> Column:
+            return size if at is None else F.least(F.greatest(size + at if at < 0 else F.lit(at), F.lit(0)), size)
+
+        first, last = place(start), place(end)
+        hidden = F.concat(F.substring(c, F.lit(1), first), F.repeat(F.lit(mask), last - first),
+                          F.substring(c, last + 1, size))
+        return F.when(last > first, hidden).otherwise(c)
+
+    return df.withColumns({c: masked(F.col(c)) for c in cols})
+
+
+def times_from_columns(df: DataFrame, name: str, year: str, month: str, day: str, hour: str | None = None,
+                       minute: str | None = None, second: str | None = None) -> DataFrame:
+    """Add ``<name>_ts``, ``<name>_text`` and ``<name>_valid`` from separate number or text columns.
+
+    Fields without a column are zero.  A NULL, a text that is no whole number or
+    a time that does not exist gives NULL.
+    """
+    def number(c: str | None) -> Column:
+        if c is None:
+            return F.lit(0)
+        text = F.trim(F.col(c).cast("string"))
+        return F.when(text.rlike(r"^[0-9]{1,9}\z"), text).cast("int")
+
+    ts = existing_time(*map(number, (year, month, day, hour, minute, second)))
+    return df.withColumns({f"{name}_ts": ts, f"{name}_text": F.date_format(ts, "yyyy-MM-dd HH:mm:ss"),
+                           f"{name}_valid": ts.isNotNull()})
+
+
 def normalize_timestamps(df: DataFrame, col: str, layouts=None, default=None) -> DataFrame:
     """Add ``<col>_ts``, ``<col>_text`` and ``<col>_valid`` from mixed-format text.
 
