@@ -223,10 +223,29 @@ def _cards_in_runs(text: str) -> Iterator[re.Match]:
                     yield found
 
 
+EMAIL = re.compile(r"(?P<user>[A-Za-z0-9._%+-]+)@(?P<host>[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
+USER_BEFORE = re.compile(r"[A-Za-z0-9._%+-]*")
+
+
+def _emails(text: str) -> Iterator[re.Match]:
+    """Addresses found from their ``@``, so a long text without blanks is read once."""
+    done = 0
+    for piece in re.finditer("@", text):
+        at = piece.start()
+        if at > done:
+            user = USER_BEFORE.match(text[done:at][::-1])
+            found = EMAIL.match(text, at - user.end())
+            if found:
+                yield found
+                done = found.end()
+            else:
+                done = at
+
+
 # Tried in this order at each place of the text; a value already replaced is
 # not looked at again.  A format is a pattern or a search for candidates.
 FORMATS: list[tuple[str, str | Callable[[str], Iterator[re.Match]], Callable]] = [
-    ("email", r"(?P<user>[A-Za-z0-9._%+-]+)@(?P<host>[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", _email),
+    ("email", _emails, _email),
     ("secret", r"(?P<label>\b(?:AKIA|ghp_|(?i:password|passwd|secret|api_key|token)\s*[=:]\s*[\"']?))"
                r"(?P<secret>[A-Za-z0-9_+/-]{8,}(?:\.[A-Za-z0-9_-]{8,}){0,2})", _secret),
     # Signed web tokens: two parts of encoded JSON and a signature.
