@@ -9,13 +9,15 @@ raw hot group.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.codes import is_error, is_warning
 from faultline.functions.times import floor_seconds_between
 from faultline.operators.periods import period_start
-from faultline.session import checkpoint_dir, staged
+from faultline.session import staged
 from faultline.schema import STATUS_UNPROCESSED
 
 
@@ -113,22 +115,21 @@ def top_codes(rows: DataFrame, k: int = 5) -> DataFrame:
 
 
 def heavy_hitters(rows: DataFrame, share: float = 0.01) -> DataFrame:
-    """Error codes holding at least ``share`` of all counted rows, in one pass.
+    """Error codes holding at least ``share`` of all counted rows, in one pass of bounded memory.
 
-    Counts are exact (hash aggregation, partial before the shuffle, spilling
-    rather than growing without bound).  The per-code counts are checkpointed
-    to the shared checkpoint folder, so the messages are read once; the grand
-    total comes from the per-system totals, one row per system, so no step
-    gathers the codes in one task.
+    Each task keeps a frequent-items sketch of fixed size and sketches merge, so
+    neither memory nor shuffle grows with the number of codes.  Estimates exceed
+    true counts by at most a tenth of ``share`` of all rows: no code with
+    ``share`` is missed, and none below 0.9 of it is reported.  Up to the number
+    of tracked codes, counts are exact.
     """
-    checkpoint_dir(rows.sparkSession)
-    per_code = rows.groupBy(F.substring("err_id", 3, 8).alias("code")).agg(
-        F.count(F.lit(1)).alias("est_rows")).withColumn("_sys", F.substring("code", 1, 2))
-    per_code = per_code.checkpoint()
-    per_sys = per_code.groupBy("_sys").agg(F.sum("est_rows").alias("_n"))
-    totals = per_sys.select("_sys", F.sum("_n").over(Window.partitionBy()).alias("_total"))
-    return per_code.join(totals, "_sys").where(
-        F.col("est_rows") >= F.lit(share) * F.col("_total")).select("code", "est_rows")
+    # The error is at most 3.5 rows in as many as the sketch has places, of which it fills 3/4.
+    tracked = max(1000, math.ceil(40 / share))
+    found = rows.select(F.substring("err_id", 3, 8).alias("code")).agg(
+        F.count("code").alias("total"),
+        F.expr(f"approx_top_k(code, {math.ceil(1.2 / share)}, {tracked})").alias("top"))
+    return found.select("total", F.inline("top")).where(
+        F.col("count") >= F.lit(share) * F.col("total")).select(F.col("item").alias("code"), F.col("count").alias("est_rows"))
 
 
 def new_codes(rows: DataFrame, lo: str, hi: str) -> DataFrame:

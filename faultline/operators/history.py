@@ -61,6 +61,30 @@ def backlog_history(messages: DataFrame, changes: DataFrame,
         *[F.coalesce(F.sum(n).over(so_far), F.lit(0)).alias(n) for n in counted]).where("messages > 0")
 
 
+def status_timeline(messages: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each status of a message with the span of time in which it held.
+
+    A change made at the very time of a stored version loses to it, and changes
+    up to the first version are never seen.  ``valid_to`` is NULL while a status
+    lasts.
+    """
+    def event(stored: int, order):
+        return F.struct(F.lit(stored).alias("stored"), order.cast("long").alias("order"),
+                        F.col("process_status").alias("status")).alias("state")
+
+    events = messages.select("row_key", F.col("write_ts").alias("at"), event(1, F.lit(None))).unionByName(
+        changes.select("row_key", F.col("updated_at").alias("at"), event(0, F.col("update_id"))))
+    by_key = Window.partitionBy("row_key").orderBy("at")
+    states = events.where(F.col("at").isNotNull()).groupBy("row_key", "at").agg(F.max("state").alias("state"))
+    seen = states.select("row_key", "at", F.col("state.status").alias("process_status"),
+                         F.max("state.stored").over(by_key).alias("seen")).where("seen = 1")
+    known = seen.withColumns({"first": F.row_number().over(by_key) == 1,
+                              "before": F.lag("process_status").over(by_key)})
+    begun = known.where(F.col("first") | ~F.col("process_status").eqNullSafe(F.col("before")))
+    return begun.select("row_key", F.col("at").alias("valid_from"), F.lead("at").over(by_key).alias("valid_to"),
+                        "process_status")
+
+
 def repair_create_dates(current: DataFrame) -> DataFrame:
     """Creation times restored from the time at the end of the row key.
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.times import floor_seconds_between
+from faultline.operators.filters import status_condition
+from faultline.operators.text import mask_text_columns
 from faultline.schema import STATUS_DONE, STATUS_IN_PROGRESS, STATUS_UNPROCESSED
 
 
@@ -179,3 +181,35 @@ def orphan_changes(updates: DataFrame, messages: DataFrame) -> DataFrame:
     keys = messages.select("row_key").distinct()
     return dedupe_changes(updates).join(keys, "row_key", "left_anti").select(
         "update_id", "row_key", "process_status", "updated_at", "handler")
+
+
+def backlog_routing(applied: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per error type with waiting messages, the handler who closed most messages of it.
+
+    A handler closed a message who ever set it to done; repeats count once.
+    Handlers that tie go to the least name.
+    """
+    def code():
+        return F.substring("row_key", 3, 8).alias("code")
+
+    waiting = applied.where(status_condition()).groupBy(code()).agg(F.count(F.lit(1)).alias("waiting"))
+    closed = updates.where((F.col("process_status") == STATUS_DONE) & F.col("handler").isNotNull()).select(
+        "row_key", "handler").distinct().groupBy(code(), "handler").agg(F.count(F.lit(1)).alias("closed"))
+    best = closed.groupBy("code").agg(F.min(F.struct(-F.col("closed"), "handler", "closed")).alias("b"))
+    return waiting.join(best, "code", "left").select(
+        "code", "waiting", "b.handler", F.coalesce("b.closed", F.lit(0)).alias("closed"))
+
+
+def audit_trail(updates: DataFrame) -> DataFrame:
+    """Every status change with its place among the changes of its message, handlers masked.
+
+    Copies of an update share its row key, so one shuffle by row key serves both
+    the deduplication and the order.
+    """
+    changes = updates.repartition("row_key").dropDuplicates(["row_key", "update_id"])
+    order = Window.partitionBy("row_key").orderBy("updated_at", "update_id")
+    steps = changes.select(
+        "update_id", "row_key", F.row_number().over(order).alias("step"),
+        F.lag("process_status").over(order).alias("previous_status"), "process_status", "updated_at",
+        F.col("handler").alias("handler_masked"))
+    return mask_text_columns(steps, ["handler_masked"], 1)

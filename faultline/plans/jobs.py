@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from faultline.functions.codes import is_error, is_warning
 from faultline.functions.times import event_time as event_time_of
 from faultline.functions.times import as_utc_instant, floor_seconds_between, parse_report_time, window_bounds
+from faultline.operators import alerts
 from faultline.operators import analytics as A
+from faultline.operators.archive import move_finished
 from faultline.operators.clusters import exception_text_clusters as clusters
 from faultline.operators.forecast import backlog_forecast as forecast
 from faultline.operators import catalog as K
 from faultline.operators import counts as C
 from faultline.operators import history as H
+from faultline.operators import ledger as L
 from faultline.operators import periods as P
 from faultline.operators import snapshots as S
 from faultline.operators import text as X
@@ -645,3 +648,55 @@ def shareable_message_export(spark: SparkSession, folder: str, path: str | None
     path = path or scratch_path(spark, "shareable-messages")
     replace_snapshot(texts, path)
     return spark.read.schema(texts.schema).parquet(path)
+
+
+# -- alerts, routing and upkeep -------------------------------------------------------
+
+def hourly_count_ledger(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """What each nightly run changed in the hourly counts, appended to the ledger at ``path``."""
+    path = path or scratch_path(spark, "hourly-ledger")
+    L.append_changes(L.hourly_changes(_messages(spark, folder)), path)
+    return L.read_ledger(spark, path)
+
+
+def alert_texts(spark: SparkSession, folder: str, as_of: str = AS_OF, minutes: int = MINUTES,
+                length: int = 70) -> DataFrame:
+    """One short alert per system with recent errors."""
+    rows = R.recent_rows(_messages(spark, folder), as_of, minutes, fields=("errId", "throwableDesc"))
+    return alerts.alert_texts(rows, length)
+
+
+def feed_silence(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    """How long each system has sent nothing, beside its earlier pauses."""
+    roster = read_table(spark, folder, "sys_roster").where(F.col("sys_code") != "").select("sys_code").distinct()
+    return alerts.feed_silence(_messages(spark, folder).select("row_key", "write_ts"), roster, as_of)
+
+
+def backlog_routing(spark: SparkSession, folder: str) -> DataFrame:
+    """For each error type in the backlog, the handler who closed most messages of it."""
+    current = R.current_in_range(_messages(spark, folder), columns=STATUS_COLUMNS)
+    updates = _updates(spark, folder)
+    return W.backlog_routing(W.apply_status_updates(current, updates), updates)
+
+
+def status_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every status each message has had, from when to when."""
+    return _as_utc(H.status_timeline(_messages(spark, folder), _updates(spark, folder)), "valid_from", "valid_to")
+
+
+def shareable_audit_trail(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The workflow log with masked handlers, written to ``path`` in place of the last export."""
+    trail = _as_utc(W.audit_trail(_updates(spark, folder)), "updated_at")
+    path = path or scratch_path(spark, "audit-trail")
+    replace_snapshot(trail, path)
+    return spark.read.schema(trail.schema).parquet(path)
+
+
+def archive_done_messages(spark: SparkSession, folder: str, cutoff: str = "2026-03-22 00:00:00",
+                          archive: str | None = None, store: str | None = None) -> DataFrame:
+    """Messages done before ``cutoff``, moved from the store to an archive by day."""
+    messages = _messages(spark, folder)
+    applied = W.apply_status_updates(current_rows(messages), _updates(spark, folder))
+    moved = move_finished(messages, applied, parse_report_time(cutoff), archive or scratch_path(spark, "archive"),
+                          store or scratch_path(spark, "store"), source="export")
+    return _as_utc(moved, "status_time")
