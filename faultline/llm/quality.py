@@ -37,6 +37,8 @@ DIMENSIONS = 5
 FLOOR = (0.5, 0.5, 0.5, 1.0, 1.0)
 # Median of the squared distance of normal vectors, for consistency.
 CHI2_MEDIAN = 4.351
+# Estimates are drawn towards fixed values as if by this many further rows.
+PRIOR_ROWS = 10
 # Distance bins per factor e, and the steps until the estimate settles.
 BINS = 8
 STEPS = 6
@@ -84,8 +86,11 @@ def _estimates(sums: DataFrame, share: float) -> DataFrame:
         total = np.stack(bins["sums"].to_numpy())[:last + 1].sum(axis=0) / count[last]
         cov = np.zeros((d, d))
         cov[upper] = total[d:]
-        cov = cov + np.triu(cov, 1).T - np.outer(total[:d], total[:d]) + np.diag(np.square(FLOOR))
+        cov = cov + np.triu(cov, 1).T - np.outer(total[:d], total[:d])
+        fixed = PRIOR_ROWS / (PRIOR_ROWS + count[-1])
+        cov = (1 - fixed) * cov + (1 + 9 * fixed) * np.diag(np.square(FLOOR))
         middle = float(np.exp((bins["bin"].iloc[half] + 0.5) / BINS))
+        middle = (1 - fixed) * middle + fixed * CHI2_MEDIAN
         return pd.DataFrame({"fit": bins["fit"].iloc[:1], "centre": [total[:d]],
                              "inverse": [np.linalg.inv(cov).ravel()],
                              "median": [middle]})
@@ -138,8 +143,8 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``cut`` is the largest squared distance kept.  Groups (NULL is a value
     like any other) with fewer than ``min_rows`` passing texts are judged by the
     estimate of all passing texts that share their first column, and if those
-    are still too few, of the whole table.  With fewer than that in the whole
-    table only the fixed limits apply.
+    are still too few, of the whole table, however few those are.  NULL and empty
+    texts have no words and fail; repeated rows are judged each.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,8 +167,8 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     passing = counted.where(~F.col("base_failed"))
     sizes = passing.groupBy(*[f"g{i}" for i in range(len(levels))]).agg(F.count(F.lit(1)).alias("n"))
-    fit = F.lit(None).cast("string")
     names = [F.concat(F.lit(f"{i}:"), F.col(f"g{i}")) for i in range(len(levels))]
+    fit = names[-1]
     for i in range(len(levels) - 1, -1, -1):
         total = sizes.groupBy(f"g{i}").agg(F.sum("n").alias(f"n{i}"))
         sizes = sizes.join(total, f"g{i}")

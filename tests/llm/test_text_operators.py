@@ -310,3 +310,21 @@ def test_pipeline_stages_return_documents(spark, docs, empty):
         now = stage(spark, now, "")
         assert now.columns == docs.columns, name
         assert stage(spark, empty, "").count() == 0
+
+
+@pytest.mark.parametrize("ordinary", [60, 140])
+def test_outliers_fail_in_tables_of_any_size(spark, ordinary):
+    # Made up for the test: plain prose, and texts that are mostly symbols and endless words.
+    plain = [(i, " ".join(f"w{(i * 31 + j * 7) % 997}" for j in range(80 + 5 * (i % 30))), "en", "a")
+             for i in range(ordinary)]
+    odd = [(1000 + i, " ".join(f"{'#$%' * 20}{i}x{j}" for j in range(90)), "en", "a") for i in range(5)]
+    docs = spark.createDataFrame(plain + odd, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality.judge_texts(docs).where("kept").collect()}
+    assert kept == set(range(ordinary))
+
+
+def test_few_texts_of_unequal_length_are_kept(spark):
+    sizes = (400, 440, 490, 900)
+    docs = spark.createDataFrame([(n, " ".join(f"w{j}" for j in range(n)), "en", "a") for n in sizes],
+                                 "doc_id long, text string, lang string, source string")
+    assert quality.judge_texts(docs).where("kept").count() == len(sizes)
