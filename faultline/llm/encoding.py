@@ -16,11 +16,13 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
+import pandas as pd
 
-# Pieces kept between batches; past this many the cache starts afresh, which
-# costs time and never changes an id.
+# Pieces kept between batches.  Past this many, those met only once are
+# forgotten, which costs time and never changes an id.
 CACHE_PIECES = 400_000
 
 _BLANK_AFTER_SPACE = re.compile(r"\s ")
@@ -59,6 +61,13 @@ def join_ranges(pool: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.nda
     return pool[np.arange(total) + np.repeat(start - (ends - size), size)]
 
 
+def few_at_a_time(batches: Iterable[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, so that results with all ids of a text stay small."""
+    for b in batches:
+        for i in range(0, len(b), rows):
+            yield b.iloc[i:i + rows].reset_index(drop=True)
+
+
 class PieceCache:
     """Encodes texts piece by piece and remembers the ids of every piece.
 
@@ -89,13 +98,24 @@ class PieceCache:
         self.used = 0
         self.starts = np.empty(1 << 14, np.int64)
         self.sizes = np.empty(1 << 14, np.int64)
+        self.uses = np.zeros(1 << 14, np.int64)
+
+    def _forget(self) -> None:
+        """Keep the pieces met twice since the last time, if that makes enough room."""
+        count = len(self.index)
+        often = self.uses[:count] > 1
+        names = list(compress(self.index, often.tolist()))
+        starts, sizes, pool = self.starts[:count][often], self.sizes[:count][often], self.pool
+        self._reset()
+        if len(names) < CACHE_PIECES // 2:
+            self._store(names, join_ranges(pool, starts, sizes), sizes)
 
-    def _add(self, pieces: list[str]) -> None:
-        ids, sizes = self.encode_new(pieces)
+    def _store(self, pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
         first, count = len(self.index), len(pieces)
         while first + count > len(self.starts):
             self.starts = np.resize(self.starts, 2 * len(self.starts))
             self.sizes = np.resize(self.sizes, 2 * len(self.sizes))
+            self.uses = np.concatenate([self.uses, np.zeros_like(self.uses)])
         while self.used + len(ids) > len(self.pool):
             self.pool = np.resize(self.pool, 2 * len(self.pool))
         self.pool[self.used:self.used + len(ids)] = ids
@@ -104,17 +124,18 @@ class PieceCache:
         self.used += len(ids)
         self.index.update(zip(pieces, range(first, first + count)))
 
-    def _known(self, pieces: list[str]) -> list[int]:
-        found = list(map(self.index.get, pieces))
-        if None in found:
-            if len(self.index) > CACHE_PIECES:
-                self._reset()
-                return self._known(pieces)
-            for some in self.kinds(list(dict.fromkeys(p for p, at in zip(pieces, found) if at is None))):
+    def _known(self, pieces: list[str]) -> np.ndarray:
+        if len(self.index) > CACHE_PIECES:
+            self._forget()
+        new = set(pieces).difference(self.index)
+        if new:
+            for some in self.kinds(list(new)):
                 if some:
-                    self._add(some)
-            found = [self.index[p] if at is None else at for p, at in zip(pieces, found)]
-        return found
+                    self._store(some, *self.encode_new(some))
+        at = np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
+        uses = np.bincount(at)
+        self.uses[:len(uses)] += uses
+        return at
 
     def encode_many(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers; none for NULL."""
@@ -131,7 +152,7 @@ class PieceCache:
     def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
         cut = [self.pieces(t) if t else [] for t in texts]
         counts = np.array([0, *(len(c or ()) for c in cut)], np.int64)
-        at = np.array(self._known([p for c in cut if c for p in c]), np.int64)
+        at = self._known([p for c in cut if c for p in c])
         sizes = self.sizes[at]
         ids = join_ranges(self.pool, self.starts[at], sizes)
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
@@ -155,7 +176,7 @@ class CachedEncoder(PieceCache):
         # A tokenizer whose words keep their leading blank encodes " a" unlike "a".
         ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in (" a", "a")]
         self.keeps_blank = ids[0] != ids[1]
-        self.cut, self.plain = self._cut_rule(), self._plain_model()
+        self.cut, self.plain, self.widths = self._cut_rule(), self._plain_model(), self._widths()
         # Words then depend on neither case nor the kind of white space around them.
         self.folds = self.cut is not None and not self.keeps_blank
         # A newline inside a word travels as a zero byte; one between words stays.
@@ -169,8 +190,10 @@ class CachedEncoder(PieceCache):
             return self._folded(text).split() if self.folds and not _SEPARATORS.search(text) else text.split(" ")
         if _BLANK_AFTER_SPACE.search(text):
             return None
-        first, *rest = text.split(" ")
-        return [first, *[" " + p for p in rest]]
+        # All pieces but the first have a blank before them; as names it is the other way round.
+        found = text.split(" ")
+        found[0] = " " + found[0]
+        return found
 
     @staticmethod
     def _folded(text: str) -> str:
@@ -184,7 +207,8 @@ class CachedEncoder(PieceCache):
         file = json.loads(self.tokenizer.to_str())
         cut = file["pre_tokenizer"]
         if cut["type"] == "ByteLevel" and cut["use_regex"] and not file["normalizer"]:
-            return regex.compile(BYTE_LEVEL_WORDS).findall
+            find = regex.compile(BYTE_LEVEL_WORDS).findall
+            return lambda piece: [piece] if piece[1:].isalpha() and piece.startswith(" ") else find(piece)
         if cut["type"] == "Sequence" and [c["type"] for c in cut["pretokenizers"]] == ["Split", "ByteLevel"]:
             kinds = [n["type"] for n in (file["normalizer"] or {}).get("normalizers", [])]
             if kinds == ["NFC", "Replace", "Lowercase"] and cut["pretokenizers"][0]["behavior"] == "Removed":
@@ -214,6 +238,8 @@ class CachedEncoder(PieceCache):
         return list(parts)
 
     def encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if self.keeps_blank:
+            pieces = [p[1:] if p.startswith(" ") else " " + p for p in pieces]
         if self.cut and self._simple(pieces):
             return self._encode_words(list(map(self.cut, pieces)))
         new = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -227,13 +253,27 @@ class CachedEncoder(PieceCache):
             return np.empty(0, np.uint32), sizes
         lines = "\n".join([w.replace("\n", "\0") for w in flat]).encode().decode("latin-1").translate(
             self.shown).split("\n")
-        found = self.plain.encode_batch(
+        found = self.plain.encode_batch_fast(
             ["\n".join(lines[i:i + _LINES]) for i in range(0, len(lines), _LINES)], add_special_tokens=False)
         ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
-        word = np.concatenate([np.array(e.word_ids, np.int64) + i * _LINES for i, e in enumerate(found)])
-        tokens = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(lines)))])
+        # A word ends with the token that ends at the same byte.
+        word_ends = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)))
+        token_ends = np.cumsum(self.widths[ids])
+        tokens = np.searchsorted(token_ends, word_ends, "right")
+        if not np.array_equal(token_ends[tokens - 1], word_ends):
+            raise ValueError("tokens do not cover the bytes of their words")
+        tokens = np.concatenate([[0], tokens])
         return ids, np.diff(tokens[np.concatenate([[0], np.cumsum(sizes)])])
 
+    def _widths(self) -> np.ndarray:
+        """How many bytes each token stands for."""
+        end = self.tokenizer.model.end_of_word_suffix or ""
+        vocabulary = self.tokenizer.get_vocab()
+        widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            widths[i] = len(token.removesuffix(end))
+        return widths
+
     def encode_whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 

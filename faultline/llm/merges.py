@@ -11,6 +11,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 
+# Answers kept for pairs asked again; past this many they are found anew.
+KNOWN_PAIRS = 200_000
+
+
 class MergeRules:
     """``pairs``: (left, right) -> merged token; ``halves``: token -> (left, right).
 
@@ -24,10 +28,11 @@ class MergeRules:
 
     def fits(self, left: int, right: int) -> bool:
         """True if ``left`` followed by ``right`` stays two tokens."""
-        key = (left, right)
-        found = self.known.get(key)
+        found = self.known.get((left, right))
         if found is None:
-            found = self.known[key] = self._fits(left, right)
+            if len(self.known) >= KNOWN_PAIRS:
+                self.known.clear()
+            found = self.known[left, right] = self._fits(left, right)
         return found
 
     def _fits(self, left: int, right: int) -> bool:

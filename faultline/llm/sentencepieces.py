@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.encoding import PieceCache, join_ranges
+from faultline.llm.encoding import PieceCache, few_at_a_time, join_ranges
 from faultline.llm.merges import MergeRules
 
 BLANK = "▁"
@@ -200,7 +200,7 @@ def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = piece_model(model)
-        for b in batches:
+        for b in few_at_a_time(batches):
             texts = [t or "" for t in b["text"]]
             ids = list(pieces.encode_many(texts))
             yield pd.DataFrame({"doc_id": b["doc_id"], "n_tokens": list(map(len, ids)),

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultline.llm.encoding import encoder
+from faultline.llm.encoding import encoder, few_at_a_time
 
 ORC_OPTIONS = {
     "orc.create.index": "true",
@@ -42,7 +42,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder, part, start = encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for b in batches:
+        for b in few_at_a_time(batches):
             ids = [np.append(i, np.uint32(end_id)).astype(np.int32) for i in coder.encode_many(b["text"])]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             ends = start + np.cumsum(sizes)
@@ -64,7 +64,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = stored.groupBy("part").agg(F.max(F.col("start") + F.col("n_tokens")).alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    return stored.join(offsets, "part").select(
+    # Two numbers a file: the stored ids stay where they are read.
+    return stored.join(F.broadcast(offsets), "part").select(
         "doc_id", (F.col("offset") + F.col("start")).alias("start"), "n_tokens", "ids")
 
 
