@@ -239,7 +239,8 @@ def aligned(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", t
                 if sum(map(len, tally)) > TALLY:
                     _carry(waiting, tally)
         if waiting is not None:
-            _carry(waiting, tally)
+            if tally:  # else the last rows carry their counts already
+                _carry(waiting, tally)
             yield waiting
 
     rows = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).alias("text"))

@@ -70,6 +70,14 @@ def test_groups_and_links(spark, paths, most, monkeypatch):
     assert rows == [(i, *r) for i, r in enumerate(plain([*TEXTS, "a"], paths))]
 
 
+def test_counts_handed_over_with_the_last_texts(spark, paths, monkeypatch):
+    monkeypatch.setattr(alignment, "TALLY", 3)  # every group of texts hands over its counts
+    docs = spark.createDataFrame([(i, t, None, 0) for i, t in enumerate(TEXTS)], DOCS)
+    tokens = staged(alignment.aligned(docs, *paths), "tokens")
+    found = alignment.with_pair_counts(tokens, *paths).orderBy("doc_id").select("n_best", "count_sum").collect()
+    assert [tuple(r) for r in found] == [r[5:] for r in plain(TEXTS, paths)]
+
+
 def test_digests_and_stored_ids(spark, paths):
     docs = spark.createDataFrame([(1, TEXTS[0], None, 0), (2, None, None, 0)], DOCS)
     text, digest = (alignment.aligned(docs, *paths, digest=d).orderBy("doc_id").collect() for d in (False, True))
