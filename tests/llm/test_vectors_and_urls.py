@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from faultline.llm import nearest, urls
@@ -25,6 +26,22 @@ def test_exact_top_k_with_ties(spark):
     assert nearest.nearest(df.limit(0), F.col("vec_id") % 20 == 0, F.col("v")).count() == 0
 
 
+def test_many_queries_are_scored_together(monkeypatch):
+    """Clustered vectors in many cells: the best of all queries at once, with ties and repeated ids."""
+    monkeypatch.setattr(nearest, "CELL", 32)
+    rng = np.random.default_rng(5)
+    vectors = (rng.integers(-40, 40, (12, 8))[rng.integers(0, 12, 900)] + rng.integers(-2, 3, (900, 8))).astype("f4")
+    ids = rng.permutation(np.arange(900) // 2 * 2)
+    queries, query_ids = vectors[::9], ids[::9]
+    pivots = nearest.choose_pivots(vectors[:200].astype(float), 6)
+    query, found, scores = nearest.search(query_ids, queries, ids, vectors, pivots, 7)
+    want = []
+    for i, (own, q) in enumerate(zip(query_ids, queries)):
+        all_scores = sorted((-int(v @ q), int(x)) for v, x in zip(vectors, ids) if x != own)
+        want += [(i, x, -s) for s, x in all_scores[:7]]
+    assert [*zip(query.tolist(), found.tolist(), scores.tolist())] == want
+
+
 def test_url_parts_and_rules(spark):
     rows = [(1, "http://A.Example.com/en/1?x=/fr"), (2, "https://www.example.com/en/2#a"), (3, "x.com/en"),
             (4, None), (5, "http://notexample.com"), (6, "http://notexample.com/"), (7, "ftp://a.org?b://c/d"),
