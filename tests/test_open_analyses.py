@@ -69,3 +69,20 @@ def test_exception_families_cover_every_message_once(spark, sf001):
     assert sum(r.messages for r in fam) == with_text.count()
     assert len({r.cluster_id for r in fam}) == len(fam)
     assert all(r.shapes >= 1 and 1 <= r.systems for r in fam)
+
+
+def test_unlike_sets_of_common_members_are_not_compared(spark):
+    """Every member stands in hundreds of sets, yet hardly any two sets meet."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from faultline.operators.clusters import _with_keys, similar_sets
+    rng = random.Random(8)
+    rows = [(i, rng.sample(range(300), 60)) for i in range(2000)]
+    rows.append((2000, rows[7][1][:-3]))
+    df = spark.createDataFrame(rows, "set_id long, grams array<long>")
+    keyed = _with_keys(df, 0.8).select("set_id", "key")
+    meet = keyed.join(keyed.select(F.col("set_id").alias("other"), "key"), "key").where("set_id < other")
+    assert meet.select("set_id", "other").distinct().count() < 200
+    assert [tuple(r) for r in similar_sets(df, 0.8).collect()] == [(7, 2000)]
