@@ -28,6 +28,10 @@ class KeyedLog:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             f"{self.path}/batch_id={batch_id}")
 
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={batch_id}")
+
     def _log(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
@@ -124,7 +128,10 @@ class BacklogBySystem:
         prev_counts = self.counts.read(spark, before=batch_id)
         if batch_id == 0 or prev_counts.limit(1).count() == 0:
             prev_counts = self.base()
-        new = batch.select("row_key", F.col("process_status").alias("n_process_status"),
+        # Stored first and read back: every use of ``batch`` itself would run the
+        # stream's deduplication and aggregate, with all their state, once more.
+        self.changes.write(batch, batch_id)
+        new = self.changes.batch(spark, batch_id).select("row_key", F.col("process_status").alias("n_process_status"),
                            F.col("updated_at").alias("n_updated_at"))
         old = prev_changes.select("row_key", F.col("process_status").alias("o_process_status"),
                                   F.col("updated_at").alias("o_updated_at"))
@@ -140,7 +147,6 @@ class BacklogBySystem:
                               "sys_code", "left").where(
             F.col("_b").isNull() | (F.col("_b") != F.col("backlog"))).drop("_b")
         self.counts.write(changed if batch_id > 0 else counts, batch_id)
-        self.changes.write(batch, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         counts = self.counts.read(spark)

@@ -115,6 +115,27 @@ def test_live_backlog_replayed_batch_changes_nothing(spark, scratch_dir):
     assert sorted(tuple(r) for r in live.read(spark).collect()) == first == [("04", 1), ("05", 1)]
 
 
+def test_live_backlog_computes_each_batch_once(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from faultline.streaming.keyed import BacklogBySystem
+    key = "1004" + "0" * 26
+    current = spark.createDataFrame([(key, "0", T0)], "row_key string, process_status string, write_ts timestamp_ntz")
+    live = BacklogBySystem(current, os.path.join(scratch_dir, "live"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(status):
+        seen.add(1)
+        return status
+
+    batch = spark.createDataFrame(
+        [(key, "2", T0 + dt.timedelta(hours=1), "h", 1)],
+        "row_key string, process_status string, updated_at timestamp_ntz, handler string, changes bigint")
+    live.apply(batch.withColumn("process_status", F.udf(count).asNondeterministic()("process_status")), 0)
+    assert seen.value == 1
+    assert [tuple(r) for r in live.read(spark).collect()] == [("04", 0)]
+
+
 def test_status_upserts_with_bounded_dedupe_state(spark, scratch_dir):
     schema = "update_id bigint, row_key string, process_status string, updated_at timestamp_ntz, handler string"
     rows = [(1, "k", "1", T0, "a"), (1, "k", "1", T0, "a"), (2, "k", "2", T0 + dt.timedelta(hours=1), "b")]
