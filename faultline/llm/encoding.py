@@ -13,19 +13,24 @@ from __future__ import annotations
 
 import json
 import os
-import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import compress
+from itertools import chain, compress, count, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Pieces kept between batches.  Past this many, those met only once are
 # forgotten, which costs time and never changes an id.
 CACHE_PIECES = 400_000
 
-_BLANK_AFTER_SPACE = re.compile(r"\s ")
+_BLANK_AFTER_SPACE = (r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+                      r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] ")
+# Begins the name of a word that has no blank before it.
+_FIRST = "\0"
 # The words that byte-level tokenizers cut texts into.
 BYTE_LEVEL_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                     r"|\s+(?!\S)|\s+")
@@ -33,10 +38,10 @@ BYTE_LEVEL_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 GROUP = 1_000_000
 # Up to this character, lower-casing and composing text need no context.
 _LAST_SIMPLE = "\u024f"
-# Python splits at these, tokenizers do not.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
 # Words passed to the library in one text.
-_LINES = 500
+_LINES = 100
+# After letters, these form one word up to the next blank.
+_MARKS = '.,;:!?"()[]'
 
 
 def byte_characters() -> dict[int, str]:
@@ -54,6 +59,18 @@ def _is_latin(text: str) -> bool:
     return True
 
 
+def _name(word: str) -> str:
+    """The name of a word in texts whose words keep their leading blank.
+
+    Most words have one, so they are named without it; a zero byte marks the rest.
+    """
+    return word[1:] if word.startswith(" ") else _FIRST + word
+
+
+def _word(name: str) -> str:
+    return name[1:] if name.startswith(_FIRST) else " " + name
+
+
 def join_ranges(pool: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """``pool[start:start + size]`` of every range, joined."""
     ends = np.cumsum(size)
@@ -71,70 +88,107 @@ def few_at_a_time(batches: Iterable[pd.DataFrame], rows: int = 500) -> Iterator[
 class PieceCache:
     """Encodes texts piece by piece and remembers the ids of every piece.
 
-    Subclasses say how a text falls into pieces and how new pieces encode.
+    A new piece is cut into words that encode independently, so a word met
+    beside ever new punctuation is encoded once.  Subclasses say how a text
+    falls into pieces, how a piece falls into words and how new words encode.
     """
 
     def __init__(self) -> None:
         self._reset()
 
-    def pieces(self, text: str) -> list[str] | None:
-        """The text's pieces, or None if it must be encoded whole."""
+    def pieces(self, texts: list[str]) -> pa.ListArray:
+        """The pieces of every text, or NULL if it must be encoded whole."""
         raise NotImplementedError
 
-    def kinds(self, pieces: list[str]) -> list[list[str]]:
-        """New pieces, parted into lists that are encoded each in its own way."""
-        return [pieces]
+    def words(self, pieces: list[str]) -> tuple[list[str], np.ndarray]:
+        """The words of all pieces, joined, and how many each piece has.
+
+        A word is named like the piece that holds it alone.
+        """
+        return pieces, np.ones(len(pieces), np.int64)
 
-    def encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of some distinct pieces, joined, and how many each has."""
+    def kinds(self, words: list[str]) -> list[np.ndarray]:
+        """Which new words are encoded together, each time in their own way."""
+        return [np.ones(len(words), bool)]
+
+    def encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some distinct words, joined, and how many each has."""
         raise NotImplementedError
 
     def encode_whole(self, text: str) -> np.ndarray:
         raise NotImplementedError
 
     def _reset(self) -> None:
-        self.index: dict[str, int] = {}
+        # A name looked up for the first time gets the next number.
+        self.index: defaultdict[str, int] = defaultdict(count().__next__)
         self.pool = np.empty(1 << 16, np.uint32)
         self.used = 0
         self.starts = np.empty(1 << 14, np.int64)
         self.sizes = np.empty(1 << 14, np.int64)
         self.uses = np.zeros(1 << 14, np.int64)
 
+    def _numbers(self, names: list[str]) -> np.ndarray:
+        at = np.fromiter(map(self.index.__getitem__, names), np.int64, len(names))
+        while len(self.index) > len(self.starts):
+            self.starts = np.resize(self.starts, 2 * len(self.starts))
+            self.sizes = np.resize(self.sizes, 2 * len(self.sizes))
+            self.uses = np.concatenate([self.uses, np.zeros_like(self.uses)])
+        return at
+
+    def _since(self, first: int) -> list[str]:
+        """The names numbered from ``first`` on."""
+        return list(islice(reversed(self.index), len(self.index) - first))[::-1]
+
     def _forget(self) -> None:
-        """Keep the pieces met twice since the last time, if that makes enough room."""
-        count = len(self.index)
-        often = self.uses[:count] > 1
+        """Keep the pieces met twice since the last time, or oftener if that leaves too little room."""
+        uses, least = self.uses[:len(self.index)], 2
+        while np.count_nonzero(uses >= least) >= CACHE_PIECES // 2:
+            least += 1
+        often = uses >= least
         names = list(compress(self.index, often.tolist()))
-        starts, sizes, pool = self.starts[:count][often], self.sizes[:count][often], self.pool
+        starts, sizes, pool = self.starts[:len(often)][often], self.sizes[:len(often)][often], self.pool
         self._reset()
-        if len(names) < CACHE_PIECES // 2:
-            self._store(names, join_ranges(pool, starts, sizes), sizes)
+        self._store(self._numbers(names), join_ranges(pool, starts, sizes), sizes)
 
-    def _store(self, pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        first, count = len(self.index), len(pieces)
-        while first + count > len(self.starts):
-            self.starts = np.resize(self.starts, 2 * len(self.starts))
-            self.sizes = np.resize(self.sizes, 2 * len(self.sizes))
-            self.uses = np.concatenate([self.uses, np.zeros_like(self.uses)])
+    def _store(self, at: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
         while self.used + len(ids) > len(self.pool):
             self.pool = np.resize(self.pool, 2 * len(self.pool))
         self.pool[self.used:self.used + len(ids)] = ids
-        self.starts[first:first + count] = self.used + np.cumsum(sizes) - sizes
-        self.sizes[first:first + count] = sizes
+        self.starts[at] = self.used + np.cumsum(sizes) - sizes
+        self.sizes[at] = sizes
         self.used += len(ids)
-        self.index.update(zip(pieces, range(first, first + count)))
+
+    def _learn(self, first: int) -> None:
+        """Encode the pieces numbered from ``first`` on."""
+        pieces = self._since(first)
+        words, counts = self.words(pieces)
+        at = self._numbers(words)
+        np.add.at(self.uses, at, 1)
+        own = np.zeros(len(self.index) - first, bool)
+        own[at[at >= first] - first] = True
+        names = pieces + self._since(first + len(pieces))
+        new, names = first + np.flatnonzero(own), list(compress(names, own.tolist()))
+        for some in self.kinds(names):
+            if some.any():
+                self._store(new[some], *self.encode_new(list(compress(names, some.tolist()))))
+        several = ~own[:len(pieces)]
+        at = at[np.repeat(several, counts)]
+        sizes = self.sizes[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts[several])])]
+        self._store(first + np.flatnonzero(several), join_ranges(self.pool, self.starts[at], sizes), np.diff(ends))
 
     def _known(self, pieces: list[str]) -> np.ndarray:
+        """The numbers of distinct pieces."""
         if len(self.index) > CACHE_PIECES:
             self._forget()
-        new = set(pieces).difference(self.index)
-        if new:
-            for some in self.kinds(list(new)):
-                if some:
-                    self._store(some, *self.encode_new(some))
-        at = np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
-        uses = np.bincount(at)
-        self.uses[:len(uses)] += uses
+        first = len(self.index)
+        try:
+            at = self._numbers(pieces)
+            if len(self.index) > first:
+                self._learn(first)
+        except BaseException:
+            self._reset()  # some names have no ids yet
+            raise
         return at
 
     def encode_many(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
@@ -150,14 +204,18 @@ class PieceCache:
         yield from self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
-        cut = [self.pieces(t) if t else [] for t in texts]
-        counts = np.array([0, *(len(c or ()) for c in cut)], np.int64)
-        at = self._known([p for c in cut if c for p in c])
-        sizes = self.sizes[at]
-        ids = join_ranges(self.pool, self.starts[at], sizes)
-        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
-        for i, c in enumerate(cut):
-            yield self.encode_whole(texts[i]) if c is None else ids[ends[i]:ends[i + 1]]
+        if not texts:
+            return
+        cut = self.pieces(texts)
+        coded = cut.flatten().dictionary_encode()
+        place, known = coded.indices.to_numpy(), self._known(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        self.uses[known] += np.bincount(place, minlength=len(known))
+        counts = pc.fill_null(pc.list_value_length(cut), 0).to_numpy()
+        sizes = self.sizes[known][place]
+        ids = join_ranges(self.pool, self.starts[known][place], sizes)
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])].tolist()
+        for text, whole, start, end in zip(texts, cut.is_null().to_pylist(), ends, ends[1:]):
+            yield self.encode_whole(text) if whole else ids[start:end]
 
     def encode(self, text: str | None) -> np.ndarray:
         return next(self.encode_many([text]))
@@ -183,17 +241,16 @@ class CachedEncoder(PieceCache):
         self.shown = byte_characters()
         self.shown[0], self.shown[10] = self.shown[10], "\n"
 
-    def pieces(self, text: str) -> list[str] | None:
-        if any(s in text for s in self.special):
-            return None
+    def pieces(self, texts: list[str]) -> pa.ListArray:
+        whole = [_FIRST in t or any(s in t for s in self.special) for t in texts]
         if not self.keeps_blank:
-            return self._folded(text).split() if self.folds and not _SEPARATORS.search(text) else text.split(" ")
-        if _BLANK_AFTER_SPACE.search(text):
-            return None
-        # All pieces but the first have a blank before them; as names it is the other way round.
-        found = text.split(" ")
-        found[0] = " " + found[0]
-        return found
+            if self.folds:
+                texts = list(map(self._folded, texts))
+            return pc.ascii_split_whitespace(pa.array(texts, pa.string(), mask=np.array(whole)))
+        # All pieces but the first have a blank before them; see _name.
+        found = pa.array([None if w else _FIRST + t for t, w in zip(texts, whole)], pa.string())
+        blank_after_space = pc.match_substring_regex(found, _BLANK_AFTER_SPACE)
+        return pc.split_pattern(pc.if_else(blank_after_space, pa.scalar(None, pa.string()), found), " ")
 
     @staticmethod
     def _folded(text: str) -> str:
@@ -208,12 +265,28 @@ class CachedEncoder(PieceCache):
         cut = file["pre_tokenizer"]
         if cut["type"] == "ByteLevel" and cut["use_regex"] and not file["normalizer"]:
             find = regex.compile(BYTE_LEVEL_WORDS).findall
-            return lambda piece: [piece] if piece[1:].isalpha() and piece.startswith(" ") else find(piece)
+
+            def words(name: str) -> list[str]:
+                if name.isalpha():
+                    return [name]
+                if (body := name.rstrip(_MARKS)).isalpha():
+                    return [body, _FIRST + name[len(body):]]
+                return list(map(_name, find(_word(name))))
+
+            return words
         if cut["type"] == "Sequence" and [c["type"] for c in cut["pretokenizers"]] == ["Split", "ByteLevel"]:
             kinds = [n["type"] for n in (file["normalizer"] or {}).get("normalizers", [])]
             if kinds == ["NFC", "Replace", "Lowercase"] and cut["pretokenizers"][0]["behavior"] == "Removed":
                 find = regex.compile(cut["pretokenizers"][0]["pattern"]["Regex"]).findall
-                return lambda piece: [low] if (low := piece.lower()).isalpha() else find(low)
+
+                def words(name: str) -> list[str]:
+                    if (low := name.lower()).isalpha():
+                        return [low]
+                    if (body := low.rstrip(_MARKS)).isalpha():
+                        return [body, low[len(body):]]
+                    return find(low)
+
+                return words
         return None
 
     def _plain_model(self):
@@ -227,31 +300,38 @@ class CachedEncoder(PieceCache):
     @staticmethod
     def _simple(pieces: list[str]) -> bool:
         joined = "".join(pieces)
-        return "\0" not in joined and (_is_latin(joined) or max(joined) <= _LAST_SIMPLE)
+        return _is_latin(joined) or max(joined) <= _LAST_SIMPLE
 
-    def kinds(self, pieces: list[str]) -> list[list[str]]:
-        if not self.cut or self._simple(pieces):
-            return [pieces]
-        parts: tuple[list[str], list[str]] = ([], [])
-        for p in pieces:
-            parts[max(p, default=" ") > _LAST_SIMPLE or "\0" in p].append(p)
-        return list(parts)
+    def words(self, pieces: list[str]) -> tuple[list[str], np.ndarray]:
+        if not self.cut:
+            return super().words(pieces)
+        if self._simple(pieces):
+            found = list(map(self.cut, pieces))
+        else:
+            found = [[p] if self._is_odd(p) else self.cut(p) for p in pieces]
+        return list(chain.from_iterable(found)), np.fromiter(map(len, found), np.int64, len(found))
 
-    def encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    @staticmethod
+    def _is_odd(piece: str) -> bool:
+        return max(piece, default=" ") > _LAST_SIMPLE
+
+    def kinds(self, words: list[str]) -> list[np.ndarray]:
+        if not self.cut or self._simple(words):
+            return super().kinds(words)
+        odd = np.fromiter(map(self._is_odd, words), bool, len(words))
+        return [~odd, odd]
+
+    def encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if self.keeps_blank:
-            pieces = [p[1:] if p.startswith(" ") else " " + p for p in pieces]
-        if self.cut and self._simple(pieces):
-            return self._encode_words(list(map(self.cut, pieces)))
-        new = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            words = list(map(_word, words))
+        if self.cut and self._simple(words):
+            return self._encode_words(words)
+        new = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         sizes = np.fromiter(map(len, new), np.int64, len(new))
-        return np.fromiter((i for ids in new for i in ids), np.uint32, int(sizes.sum())), sizes
-
-    def _encode_words(self, words: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        flat = [w for ws in words for w in ws]
-        if not flat:
-            return np.empty(0, np.uint32), sizes
-        lines = "\n".join([w.replace("\n", "\0") for w in flat]).encode().decode("latin-1").translate(
+        return np.fromiter(chain.from_iterable(new), np.uint32, int(sizes.sum())), sizes
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lines = "\n".join([w.replace("\n", "\0") for w in words]).encode().decode("latin-1").translate(
             self.shown).split("\n")
         found = self.plain.encode_batch_fast(
             ["\n".join(lines[i:i + _LINES]) for i in range(0, len(lines), _LINES)], add_special_tokens=False)
@@ -262,8 +342,7 @@ class CachedEncoder(PieceCache):
         tokens = np.searchsorted(token_ends, word_ends, "right")
         if not np.array_equal(token_ends[tokens - 1], word_ends):
             raise ValueError("tokens do not cover the bytes of their words")
-        tokens = np.concatenate([[0], tokens])
-        return ids, np.diff(tokens[np.concatenate([[0], np.cumsum(sizes)])])
+        return ids, np.diff(tokens, prepend=0)
 
     def _widths(self) -> np.ndarray:
         """How many bytes each token stands for."""

@@ -16,9 +16,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from operator import add
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +34,8 @@ WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Slots that remember which pairs of pieces may stand side by side.
 SLOT_BITS = 21
+# Bits of a hash that tell most substrings from pieces.
+KEY_BITS = 20
 
 
 def _code_points(words: list[str]) -> np.ndarray:
@@ -85,6 +91,11 @@ class PieceModel(PieceCache):
             some = [k for k, i in enumerate(made) if len(text[i]) == n]
             if some:
                 keys[some] = self._prefixes(_code_points([text[made[k]] for k in some]))[:, -1]
+        # Which ends of hashes occur at all; few other substrings pass.
+        self.some = np.zeros(1 << KEY_BITS, bool)
+        self.some[keys & np.uint64((1 << KEY_BITS) - 1)] = True
+        # Characters that stand side by side in some piece; merges never cross others.
+        self.joined = {t[k:k + 2] for t in map(text.get, made) for k in range(len(t) - 1)}
         by_key = np.argsort(keys)
         self.keys, self.key_ids = keys[by_key], np.array(made, np.int64)[by_key]
         # A character without a piece stands alone, as its UTF-8 bytes.
@@ -105,11 +116,31 @@ class PieceModel(PieceCache):
             out[:, j + 1] = out[:, j] * BASE + mixed[:, j]
         return out
 
-    def pieces(self, text: str) -> list[str]:
+    def pieces(self, texts: list[str]) -> pa.ListArray:
+        return pc.split_pattern(pa.array(map(self._spaced, texts), pa.string()), " ")
+
+    def _spaced(self, text: str) -> str | None:
+        """The normal form, which has no blanks of its own, with one between pieces."""
         text = self.library.normalize(text)
+        if " " in text:
+            return None
         if text.startswith(BLANK) and BLANK * 2 not in text and not text.endswith(BLANK):
-            return [BLANK + w for w in text[1:].split(BLANK)]
-        return WORD.findall(text)
+            return text[0] + text[1:].replace(BLANK, " " + BLANK)
+        return " ".join(WORD.findall(text))
+
+    def encode_whole(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode(text), np.uint32)
+
+    def words(self, pieces: list[str]) -> tuple[list[str], np.ndarray]:
+        found = list(map(self._cut, pieces))
+        return list(chain.from_iterable(found)), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _cut(self, piece: str) -> list[str]:
+        """The parts of a piece that no merge joins."""
+        if self.joined.issuperset(map(add, piece, piece[1:])):
+            return [piece] if piece else []
+        ends = [i for i, pair in enumerate(map(add, piece, piece[1:]), 1) if pair not in self.joined]
+        return [piece[i:j] for i, j in zip([0, *ends], [*ends, len(piece)])]
 
     def _may_follow(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         width, unknown = self.unknown + 1, self.unknown
@@ -140,8 +171,11 @@ class PieceModel(PieceCache):
             sizes = np.arange(1, min(end, self.longest) + 1)
             starts = end - sizes
             wanted = prefix[:, end, None] - prefix[:, starts] * power[sizes]
-            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-            found = np.where(self.keys[at] == wanted, self.key_ids[at], -1)
+            found = np.full(wanted.shape, -1, np.int64)
+            likely = self.some[wanted & np.uint64((1 << KEY_BITS) - 1)]
+            some = wanted[likely]
+            at = np.minimum(np.searchsorted(self.keys, some), len(self.keys) - 1)
+            found[likely] = np.where(self.keys[at] == some, self.key_ids[at], -1)
             found[:, 0] = np.where(found[:, 0] < 0, self.unknown, found[:, 0])
             before = piece[:, starts]
             possible = (found >= 0) & ((starts == 0) | (before >= 0))
@@ -155,29 +189,43 @@ class PieceModel(PieceCache):
             begin[:, end] = starts[best]
         return piece, begin
 
-    def encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         by_length: dict[int, list[int]] = {}
-        for i, p in enumerate(pieces):
-            by_length.setdefault(len(p), []).append(i)
-        found: list[list[int]] = [[]] * len(pieces)
+        for i, w in enumerate(words):
+            by_length.setdefault(len(w), []).append(i)
+        sizes = np.zeros(len(words), np.int64)
+        runs: list[tuple[np.ndarray, np.ndarray]] = []  # words, their ids
         for length, members in by_length.items():
             step = max(1, (1 << 20) // (length * self.longest))
             for some in (members[k:k + step] for k in range(0, len(members), step)):
-                words = [pieces[i] for i in some]
-                piece, begin = (x.tolist() for x in self._viterbi(words))
-                for i, word, tokens, starts in zip(some, words, piece, begin):
-                    ids: list[int] = []
-                    end = length
-                    while end:
-                        token, start = tokens[end], starts[end]
-                        if token == self.unknown:
-                            ids += [self.first_byte + b for b in reversed(word[start].encode())]
-                        else:
-                            ids.append(token)
-                        end = start
-                    found[i] = ids[::-1]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((t for ids in found for t in ids), np.uint32, int(sizes.sum())), sizes
+                ids, counts = self._followed_back([words[i] for i in some])
+                sizes[some] = counts
+                runs.append((np.array(some), ids))
+        starts = np.empty(len(words), np.int64)
+        at = 0
+        for some, ids in runs:
+            starts[some] = at + np.cumsum(sizes[some]) - sizes[some]
+            at += len(ids)
+        return join_ranges(np.concatenate([ids for _, ids in runs]), starts, sizes), sizes
+
+    def _followed_back(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of equally long words, joined, and how many each has."""
+        piece, begin = self._viterbi(words)
+        lane = np.arange(len(words))
+        end = np.full(len(words), len(words[0]))
+        steps = []
+        while end.any():
+            steps.append(np.where(end > 0, piece[lane, end], -1))
+            end = begin[lane, end]
+        tokens = np.stack(steps[::-1], axis=1)
+        used = tokens >= 0
+        ids, counts = tokens[used], used.sum(axis=1)
+        if (ids == self.unknown).any():
+            # No piece holds such a character, so it is a word of its own.
+            spelled = [[self.first_byte + b for b in w.encode()] if t == self.unknown else [t]
+                       for w, t in zip(words, ids.tolist())]
+            ids, counts = np.array(list(chain.from_iterable(spelled))), np.array(list(map(len, spelled)))
+        return ids.astype(np.uint32), counts
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the blank that encoding puts first."""

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.llm import packing, pseudonyms, quality, repeats, sentencepieces, simhash, token_counts, token_files
+from faultline.llm import (
+    encoding, packing, pseudonyms, quality, repeats, sentencepieces, simhash, token_counts, token_files)
 from faultline.session import scratch_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -302,6 +303,19 @@ def test_sentence_pieces_equal_the_library(docs, empty):
     assert sentencepieces.encoded(empty, path).count() == 0
 
 
+@pytest.mark.parametrize("make, name", [
+    (encoding.CachedEncoder, "byte_bpe_50k.json"), (encoding.CachedEncoder, "word_bpe_49k.json"),
+    (sentencepieces.PieceModel, "piece_bpe_32k.model")])
+def test_a_word_beside_new_marks_is_encoded_once(make, name, monkeypatch):
+    coder, new = make(tokenizer(name)), []
+    encode_new = coder.encode_new
+    monkeypatch.setattr(coder, "encode_new", lambda words: new.extend(words) or encode_new(words))
+    texts = ["a plain", "a plain, a plain.", "a plain;\na plain!?", "a plain\n"]
+    found = [ids.tolist() for ids in coder.encode_many(texts)] + [coder.encode("a plain:").tolist()]
+    assert found == [make(tokenizer(name)).encode(t).tolist() for t in [*texts, "a plain:"]]
+    assert len([w for w in new if "plain" in w]) == 1
+
+
 def test_pipeline_stages_return_documents(spark, docs, empty):
     import corpus_pipeline
 
