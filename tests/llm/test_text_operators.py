@@ -316,6 +316,16 @@ def test_a_word_beside_new_marks_is_encoded_once(make, name, monkeypatch):
     assert len([w for w in new if "plain" in w]) == 1
 
 
+def test_a_full_cache_keeps_the_most_used_words(monkeypatch):
+    monkeypatch.setattr(encoding, "CACHE_PIECES", 40)
+    coder, new = encoding.CachedEncoder(tokenizer("word_bpe_49k.json")), []
+    list(coder.encode_many([" ".join(sorted(set(prose(6).split()))[:60] * 3 + ["often"] * 9)]))
+    encode_new = coder.encode_new
+    monkeypatch.setattr(coder, "encode_new", lambda words: new.extend(words) or encode_new(words))
+    coder.encode("often seldom")
+    assert new == ["seldom"]
+
+
 def test_pipeline_stages_return_documents(spark, docs, empty):
     import corpus_pipeline
 
