@@ -1,12 +1,12 @@
 """Exact token ids at corpus speed: the tokenizers library behind a word cache.
 
 Both kinds of tokenizer file served here cut a text into words before they
-merge anything, and never merge across a cut.  A text is therefore split at
-blanks, each distinct piece is encoded once by the library, and the ids of a
-text are the joined ids of its pieces.  Texts for which splitting at blanks
-could change the library's own cuts (a blank after other white space, the
-tokenizer's special strings) go to the library whole, so the ids always equal
-those of ``Tokenizer.encode(text, add_special_tokens=False)``.
+merge anything, and never merge across a cut.  The texts of a group are
+therefore cut at once, from the kinds of their characters, each distinct word
+is merged once by the library, and the ids of a text are the joined ids of its
+words.  Texts that hold one of the tokenizer's special strings go to the library
+whole, and so do all texts if the file cuts them in another way, so the ids
+always equal those of ``Tokenizer.encode(text, add_special_tokens=False)``.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, compress, count, islice
+from itertools import compress, count, islice
 
 import numpy as np
 import pandas as pd
@@ -27,21 +27,15 @@ import pyarrow.compute as pc
 # forgotten, which costs time and never changes an id.
 CACHE_PIECES = 400_000
 
-_BLANK_AFTER_SPACE = (r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-                      r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] ")
-# Begins the name of a word that has no blank before it.
-_FIRST = "\0"
-# The words that byte-level tokenizers cut texts into.
-BYTE_LEVEL_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
-                    r"|\s+(?!\S)|\s+")
-# Characters encoded together.
-GROUP = 1_000_000
+# The words of tokenizers that ignore case and white space.  Byte-level ones, whose files do not state
+# their rule, cut 's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
+LOWER_CASE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LETTER, _NUMBER, _OTHER, _SPACE, _UNSEEN = range(5)
 # Up to this character, lower-casing and composing text need no context.
-_LAST_SIMPLE = "\u024f"
-# Words passed to the library in one text.
-_LINES = 100
-# After letters, these form one word up to the next blank.
-_MARKS = '.,;:!?"()[]'
+_LAST_SIMPLE = 0x24F
+# Words passed to the library in one text, and the byte between them, which UTF-8 never has.
+_LINE = 100
+_BETWEEN = 0xFF
 
 
 def byte_characters() -> dict[int, str]:
@@ -59,16 +53,8 @@ def _is_latin(text: str) -> bool:
     return True
 
 
-def _name(word: str) -> str:
-    """The name of a word in texts whose words keep their leading blank.
-
-    Most words have one, so they are named without it; a zero byte marks the rest.
-    """
-    return word[1:] if word.startswith(" ") else _FIRST + word
-
-
-def _word(name: str) -> str:
-    return name[1:] if name.startswith(_FIRST) else " " + name
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
 def join_ranges(pool: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -85,7 +71,31 @@ def few_at_a_time(batches: Iterable[pd.DataFrame], rows: int = 500) -> Iterator[
             yield b.iloc[i:i + rows].reset_index(drop=True)
 
 
-class PieceCache:
+class TextEncoder:
+    """Encodes texts in groups of about ``group`` characters."""
+
+    group = 1_000_000
+
+    def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
+        raise NotImplementedError
+
+    def encode_many(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text, as unsigned 32-bit integers; none for NULL."""
+        group: list[str] = []
+        size = 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size > self.group:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def encode(self, text: str | None) -> np.ndarray:
+        return next(self.encode_many([text]))
+
+
+class PieceCache(TextEncoder):
     """Encodes texts piece by piece and remembers the ids of every piece.
 
     A new piece is cut into words that encode independently, so a word met
@@ -107,10 +117,6 @@ class PieceCache:
         """
         return pieces, np.ones(len(pieces), np.int64)
 
-    def kinds(self, words: list[str]) -> list[np.ndarray]:
-        """Which new words are encoded together, each time in their own way."""
-        return [np.ones(len(words), bool)]
-
     def encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some distinct words, joined, and how many each has."""
         raise NotImplementedError
@@ -168,9 +174,8 @@ class PieceCache:
         own[at[at >= first] - first] = True
         names = pieces + self._since(first + len(pieces))
         new, names = first + np.flatnonzero(own), list(compress(names, own.tolist()))
-        for some in self.kinds(names):
-            if some.any():
-                self._store(new[some], *self.encode_new(list(compress(names, some.tolist()))))
+        if names:
+            self._store(new, *self.encode_new(names))
         several = ~own[:len(pieces)]
         at = at[np.repeat(several, counts)]
         sizes = self.sizes[at]
@@ -191,18 +196,6 @@ class PieceCache:
             raise
         return at
 
-    def encode_many(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        """The ids of each text, as unsigned 32-bit integers; none for NULL."""
-        group: list[str] = []
-        size = 0
-        for text in texts:
-            group.append(text or "")
-            size += len(group[-1])
-            if size > GROUP:
-                yield from self._encode_group(group)
-                group, size = [], 0
-        yield from self._encode_group(group)
-
     def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
         if not texts:
             return
@@ -217,132 +210,52 @@ class PieceCache:
         for text, whole, start, end in zip(texts, cut.is_null().to_pylist(), ends, ends[1:]):
             yield self.encode_whole(text) if whole else ids[start:end]
 
-    def encode(self, text: str | None) -> np.ndarray:
-        return next(self.encode_many([text]))
 
+class CachedEncoder(TextEncoder):
+    """Token ids of many texts for one ``tokenizers`` file.
+
+    Known words lie in one Arrow array, so that the words of a group of texts
+    are looked up together.
+    """
 
-class CachedEncoder(PieceCache):
-    """Token ids of many texts for one ``tokenizers`` file."""
+    group = 4_000_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # A tokenizer whose words keep their leading blank encodes " a" unlike "a".
-        ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in (" a", "a")]
-        self.keeps_blank = ids[0] != ids[1]
-        self.cut, self.plain, self.widths = self._cut_rule(), self._plain_model(), self._widths()
-        # Words then depend on neither case nor the kind of white space around them.
-        self.folds = self.cut is not None and not self.keeps_blank
-        # A newline inside a word travels as a zero byte; one between words stays.
-        self.shown = byte_characters()
-        self.shown[0], self.shown[10] = self.shown[10], "\n"
-
-    def pieces(self, texts: list[str]) -> pa.ListArray:
-        whole = [_FIRST in t or any(s in t for s in self.special) for t in texts]
-        if not self.keeps_blank:
-            if self.folds:
-                texts = list(map(self._folded, texts))
-            return pc.ascii_split_whitespace(pa.array(texts, pa.string(), mask=np.array(whole)))
-        # All pieces but the first have a blank before them; see _name.
-        found = pa.array([None if w else _FIRST + t for t, w in zip(texts, whole)], pa.string())
-        blank_after_space = pc.match_substring_regex(found, _BLANK_AFTER_SPACE)
-        return pc.split_pattern(pc.if_else(blank_after_space, pa.scalar(None, pa.string()), found), " ")
-
-    @staticmethod
-    def _folded(text: str) -> str:
-        """Lower case, where that needs no context; texts in Latin-1 are composed already."""
-        return text.lower() if _is_latin(text) else text
-
-    def _cut_rule(self):
-        """How this file cuts simple pieces into words, or None if that is not known here."""
-        import regex
-
         file = json.loads(self.tokenizer.to_str())
-        cut = file["pre_tokenizer"]
-        if cut["type"] == "ByteLevel" and cut["use_regex"] and not file["normalizer"]:
-            find = regex.compile(BYTE_LEVEL_WORDS).findall
-
-            def words(name: str) -> list[str]:
-                if name.isalpha():
-                    return [name]
-                if (body := name.rstrip(_MARKS)).isalpha():
-                    return [body, _FIRST + name[len(body):]]
-                return list(map(_name, find(_word(name))))
-
-            return words
-        if cut["type"] == "Sequence" and [c["type"] for c in cut["pretokenizers"]] == ["Split", "ByteLevel"]:
-            kinds = [n["type"] for n in (file["normalizer"] or {}).get("normalizers", [])]
-            if kinds == ["NFC", "Replace", "Lowercase"] and cut["pretokenizers"][0]["behavior"] == "Removed":
-                find = regex.compile(cut["pretokenizers"][0]["pattern"]["Regex"]).findall
-
-                def words(name: str) -> list[str]:
-                    if (low := name.lower()).isalpha():
-                        return [low]
-                    if (body := low.rstrip(_MARKS)).isalpha():
-                        return [body, low[len(body):]]
-                    return find(low)
-
-                return words
-        return None
-
-    def _plain_model(self):
-        """The library's merges alone, for words that are already cut: one a line."""
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        plain = Tokenizer(self.tokenizer.model)
-        plain.pre_tokenizer = pre_tokenizers.Split("\n", "removed")
-        return plain
+        self.keeps_blank = self._is_byte_level(file)
+        self.cuts = self.keeps_blank or self._is_word_level(file)
+        # The library's merges alone, for words that are already cut.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.widths = self._widths()
+        self.shown = np.array([ord(c) for _, c in sorted(byte_characters().items())], np.uint32)
+        self.shown[_BETWEEN] = ord(" ")
+        self.character_kinds = np.full(0x110000, _UNSEEN, np.uint8)
+        self.names = pa.array([], pa.string())
+        self.pool = np.empty(0, np.uint32)
+        self.starts, self.sizes, self.uses = (np.empty(0, np.int64) for _ in range(3))
 
     @staticmethod
-    def _simple(pieces: list[str]) -> bool:
-        joined = "".join(pieces)
-        return _is_latin(joined) or max(joined) <= _LAST_SIMPLE
-
-    def words(self, pieces: list[str]) -> tuple[list[str], np.ndarray]:
-        if not self.cut:
-            return super().words(pieces)
-        if self._simple(pieces):
-            found = list(map(self.cut, pieces))
-        else:
-            found = [[p] if self._is_odd(p) else self.cut(p) for p in pieces]
-        return list(chain.from_iterable(found)), np.fromiter(map(len, found), np.int64, len(found))
+    def _is_byte_level(file: dict) -> bool:
+        """Does this file cut unchanged texts into words that keep their leading blank?"""
+        cut = file["pre_tokenizer"] or {}
+        return (cut.get("type") == "ByteLevel" and cut["use_regex"] and not cut["add_prefix_space"]
+                and not file["normalizer"])
 
     @staticmethod
-    def _is_odd(piece: str) -> bool:
-        return max(piece, default=" ") > _LAST_SIMPLE
-
-    def kinds(self, words: list[str]) -> list[np.ndarray]:
-        if not self.cut or self._simple(words):
-            return super().kinds(words)
-        odd = np.fromiter(map(self._is_odd, words), bool, len(words))
-        return [~odd, odd]
-
-    def encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if self.keeps_blank:
-            words = list(map(_word, words))
-        if self.cut and self._simple(words):
-            return self._encode_words(words)
-        new = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, new), np.int64, len(new))
-        return np.fromiter(chain.from_iterable(new), np.uint32, int(sizes.sum())), sizes
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lines = "\n".join([w.replace("\n", "\0") for w in words]).encode().decode("latin-1").translate(
-            self.shown).split("\n")
-        found = self.plain.encode_batch_fast(
-            ["\n".join(lines[i:i + _LINES]) for i in range(0, len(lines), _LINES)], add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
-        # A word ends with the token that ends at the same byte.
-        word_ends = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)))
-        token_ends = np.cumsum(self.widths[ids])
-        tokens = np.searchsorted(token_ends, word_ends, "right")
-        if not np.array_equal(token_ends[tokens - 1], word_ends):
-            raise ValueError("tokens do not cover the bytes of their words")
-        return ids, np.diff(tokens, prepend=0)
+    def _is_word_level(file: dict) -> bool:
+        """Does this file cut composed lower-case texts into ``LOWER_CASE_WORDS``?"""
+        kinds = [n["type"] for n in (file["normalizer"] or {}).get("normalizers", [])]
+        cuts = (file["pre_tokenizer"] or {}).get("pretokenizers", [])
+        return (kinds == ["NFC", "Replace", "Lowercase"] and [c["type"] for c in cuts] == ["Split", "ByteLevel"]
+                and cuts[0]["pattern"].get("Regex") == LOWER_CASE_WORDS
+                and cuts[0]["behavior"] == "Removed" and cuts[0]["invert"]
+                and not cuts[1]["use_regex"] and not cuts[1]["add_prefix_space"])
 
     def _widths(self) -> np.ndarray:
         """How many bytes each token stands for."""
@@ -353,6 +266,144 @@ class CachedEncoder(PieceCache):
             widths[i] = len(token.removesuffix(end))
         return widths
 
+    def _normal(self, text: str) -> str:
+        """The text as the library cuts it."""
+        if self.keeps_blank:
+            return text
+        if _is_latin(text) or _code_points(text).max() <= _LAST_SIMPLE:
+            return text.lower()
+        return self.tokenizer.normalizer.normalize_str(text)
+
+    def _kinds(self, codes: np.ndarray) -> np.ndarray:
+        """Letter, number, white space or other, as the library sees each character."""
+        kinds = self.character_kinds[codes]
+        if (new := kinds == _UNSEEN).any():
+            from tokenizers import Regex, pre_tokenizers
+
+            seen = np.unique(codes[new])
+            text = "".join(map(chr, seen.tolist()))
+            self.character_kinds[seen] = _OTHER
+            for kind, rule in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
+                found = pre_tokenizers.Split(Regex(rule), "removed", invert=True).pre_tokenize_str(text)
+                self.character_kinds[[ord(c) for c, _ in found]] = kind
+            kinds = self.character_kinds[codes]
+        return kinds
+
+    def _word_starts(self, codes: np.ndarray, kinds: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Which characters begin a word or white space; ``begins``: which begin a text."""
+        # Three more places, so that contractions may end the last text.
+        starts = np.ones(len(codes) + 3, bool)
+        starts[1:len(codes)] = changes = kinds[1:] != kinds[:-1]
+        if self.keeps_blank:
+            # Before a word, the last white space stands alone, or is part of the word if it is a blank.
+            last = changes & (kinds[:-1] == _SPACE) & ~begins[1:]
+            starts[:len(codes) - 1] |= last
+            starts[1:len(codes)] &= ~(last & (codes[:-1] == ord(" ")))
+        else:
+            starts[:len(codes)] |= kinds == _NUMBER
+        starts[:len(codes)] |= begins
+        marks = np.flatnonzero(codes == ord("'"))
+        marks = marks[starts[marks]]
+        if len(marks):
+            after = np.concatenate([codes, np.zeros(3, codes.dtype)])
+            ended = np.concatenate([begins, np.ones(3, bool)])
+            first, second = after[marks + 1], after[marks + 2]
+            short = np.isin(first, [ord(c) for c in "stmd"]) & ~ended[marks + 1]
+            long = np.zeros(len(marks), bool)
+            for a, b in ("re", "ve", "ll"):
+                long |= (first == ord(a)) & (second == ord(b))
+            long &= ~ended[marks + 1] & ~ended[marks + 2]
+            starts[marks[short | long] + 1] = False
+            starts[marks[short] + 2] = True
+            starts[marks[long] + 3] = True
+        return starts[:len(codes)]
+
+    def _words(self, texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
+        """The words of all texts, joined, and how many each text has."""
+        joined = "".join(texts)
+        if not joined:
+            return pa.array([], pa.string()), np.zeros(len(texts), np.int64)
+        codes = np.frombuffer(joined.encode("latin-1"), np.uint8) if _is_latin(joined) else _code_points(joined)
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+        begins = np.zeros(len(codes) + 1, bool)
+        begins[0] = begins[ends] = True
+        kinds = self._kinds(codes)
+        starts = self._word_starts(codes, kinds, begins[:-1])
+        if not self.keeps_blank:
+            kept = kinds != _SPACE
+            counts = np.diff(np.searchsorted(np.flatnonzero(starts & kept), ends), prepend=0)
+            codes, starts = codes[kept], starts[kept]
+            joined = codes.tobytes().decode("latin-1" if codes.dtype == np.uint8 else "utf-32-le")
+            at = np.flatnonzero(starts)
+        else:
+            at = np.flatnonzero(starts)
+            counts = np.diff(np.searchsorted(at, ends), prepend=0)
+        data = joined.encode()
+        if len(data) > len(joined):
+            at = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)[at]
+        offsets = np.append(at, len(data)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data)), counts
+
+    def encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some distinct words, joined, and how many each has."""
+        sizes = np.fromiter(map(len, map(str.encode, words)), np.int64, len(words))
+        ends = np.cumsum(sizes)
+        data = np.insert(np.frombuffer("".join(words).encode(), np.uint8), ends, _BETWEEN)
+        shown = self.shown[data].tobytes().decode("utf-32-le")
+        cuts = [0, *(ends + np.arange(1, len(ends) + 1))[_LINE - 1:-1:_LINE].tolist(), len(shown)]
+        found = self.plain.encode_batch_fast([shown[i:j] for i, j in zip(cuts, cuts[1:])], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        # A word ends with the token that ends at the same byte.
+        token_ends = np.cumsum(self.widths[ids])
+        tokens = np.searchsorted(token_ends, ends, "right")
+        if not np.array_equal(token_ends[tokens - 1], ends):
+            raise ValueError("tokens do not cover the bytes of their words")
+        return ids, np.diff(tokens, prepend=0)
+
+    def _forget(self) -> None:
+        """Keep the words met twice, or oftener if that leaves too little room."""
+        least = 2
+        while np.count_nonzero(self.uses >= least) >= CACHE_PIECES // 2:
+            least += 1
+        often = self.uses >= least
+        self.names = self.names.filter(pa.array(often))
+        self.pool = join_ranges(self.pool, self.starts[often], self.sizes[often])
+        self.sizes = self.sizes[often]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.uses = np.zeros(len(self.sizes), np.int64)
+
+    def _known(self, words: pa.StringArray) -> np.ndarray:
+        """The numbers of distinct words."""
+        if len(self.names) > CACHE_PIECES:
+            self._forget()
+        at = pc.fill_null(pc.index_in(words, value_set=self.names), -1).to_numpy().astype(np.int64)
+        new = at < 0
+        if new.any():
+            names = words.filter(pa.array(new))
+            ids, sizes = self.encode_new(names.to_numpy(zero_copy_only=False).tolist())
+            at[new] = np.arange(len(self.names), len(self.names) + len(names))
+            self.names = pa.concat_arrays([self.names, names])
+            self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.uses = np.concatenate([self.uses, np.zeros(len(sizes), np.int64)])
+            self.pool = np.concatenate([self.pool, ids])
+        return at
+
+    def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
+        if not texts:
+            return
+        normal = list(map(self._normal, texts)) if self.cuts else texts
+        whole = [not self.cuts or any(s in t for s in self.special) for t in texts]
+        words, counts = self._words(["" if w else t for w, t in zip(whole, normal)])
+        coded = words.dictionary_encode()
+        place, known = coded.indices.to_numpy(), self._known(coded.dictionary)
+        self.uses[known] += np.bincount(place, minlength=len(known))
+        sizes = self.sizes[known][place]
+        ids = join_ranges(self.pool, self.starts[known][place], sizes)
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])].tolist()
+        for text, all_of_it, start, end in zip(texts, whole, ends, ends[1:]):
+            yield self.encode_whole(text) if all_of_it else ids[start:end]
+
     def encode_whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 

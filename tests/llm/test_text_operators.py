@@ -316,6 +316,21 @@ def test_a_word_beside_new_marks_is_encoded_once(make, name, monkeypatch):
     assert len([w for w in new if "plain" in w]) == 1
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_only_special_strings_send_a_whole_text_to_the_library(name, monkeypatch):
+    from tokenizers import Tokenizer
+
+    library, coder, whole = Tokenizer.from_file(tokenizer(name)), encoding.CachedEncoder(tokenizer(name)), []
+    encode_whole = coder.encode_whole
+    monkeypatch.setattr(coder, "encode_whole", lambda text: whole.append(text) or encode_whole(text))
+    # Made up for the test: white space, contractions and characters of every kind side by side.
+    texts = ["It's one.\n  It'S two,\t 'tis\r\n", "we'll've 's''s 12\u00bd3", "a\0b \0", "", " ", "x \n", "\n y'",
+             "re", "\u0130I\u03a3 \u2019s\u3000\u6f22\u5b57 e\u0301\u00a0 \U0001f600", "a<|endoftext|> b"]
+    for text, ids in zip(texts, coder.encode_many(texts), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert whole == texts[-1:]
+
+
 def test_a_full_cache_keeps_the_most_used_words(monkeypatch):
     monkeypatch.setattr(encoding, "CACHE_PIECES", 40)
     coder, new = encoding.CachedEncoder(tokenizer("word_bpe_49k.json")), []
