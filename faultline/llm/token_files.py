@@ -13,12 +13,16 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultline.llm.encoding import encoder, few_at_a_time
+from faultline.llm.encoding import encoder
+
+# Rows encoded and handed on together: few, since each holds all ids of a text.
+ROWS = 1000
 
 ORC_OPTIONS = {
     "orc.create.index": "true",
@@ -40,19 +44,23 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     share an id stay neighbours, ordered by their text.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, part, start = encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for b in few_at_a_time(batches):
-            ids = [np.append(i, np.uint32(end_id)).astype(np.int32) for i in coder.encode_many(b["text"])]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            ends = start + np.cumsum(sizes)
-            yield pd.DataFrame({"doc_id": b["doc_id"], "part": np.int32(part),
-                                "start": ends - sizes, "n_tokens": sizes, "ids": ids})
-            start = int(ends[-1]) if len(ends) else start
+        end = np.array([end_id], np.uint32)
+        for b in (b.slice(i, ROWS) for b in batches for i in range(0, len(b), ROWS)):
+            ids = list(coder.encode_many(b["text"].to_pylist()))
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) + 1
+            ends = np.cumsum(sizes)
+            joined = np.concatenate([x for i in ids for x in (i, end)]).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": b["doc_id"], "part": np.full(len(b), part, np.int32),
+                "start": start + ends - sizes, "n_tokens": sizes,
+                "ids": pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), joined)})
+            start += int(ends[-1])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInPandas(run, "doc_id long, part int, start long, n_tokens long, ids array<int>")
+     .mapInArrow(run, "doc_id long, part int, start long, n_tokens long, ids array<int>")
      .write.options(**ORC_OPTIONS).orc(path))
 
 
@@ -78,9 +86,13 @@ def find_documents(spark: SparkSession, path: str, doc_ids: Iterable[int]) -> Da
 def checksums(stored: DataFrame) -> DataFrame:
     """``stored`` with the crc32 of the ids (little-endian, 32 bits each) in their place."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            crc = [zlib.crc32(np.asarray(x, "<u4").tobytes()) for x in b.pop("ids")]
-            yield b.assign(ids_crc32=np.array(crc, np.int64))
-
-    return stored.mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+            data = memoryview(b["ids"].flatten().to_numpy().astype("<i4")).cast("B")
+            ends = 4 * np.cumsum(pc.list_value_length(b["ids"]).to_numpy().astype(np.int64))
+            crc = [zlib.crc32(data[i:j]) for i, j in zip([0, *ends.tolist()], ends.tolist())]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": b["doc_id"], "start": b["start"], "n_tokens": b["n_tokens"],
+                "ids_crc32": np.array(crc, np.int64)})
+
+    return stored.select("doc_id", "start", "n_tokens", "ids").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -289,6 +289,17 @@ def test_token_files_round_trip(spark, docs, empty):
     assert token_files.read_token_files(spark, path).count() == 0
 
 
+def test_stored_ids_are_digested_in_arrow_batches(spark, docs, monkeypatch):
+    monkeypatch.setattr(token_files, "ROWS", 3)
+    path = scratch_path(spark, "test-token-ids")
+    token_files.write_token_files(docs, path, tokenizer("word_bpe_49k.json"), end_id=2)
+    stored = token_files.read_token_files(spark, path)
+    digests = token_files.checksums(stored)
+    assert "MapInPandas" not in digests._jdf.queryExecution().toString()
+    expected = [(r["start"], r["n_tokens"], zlib.crc32(np.array(r["ids"], "<u4").tobytes())) for r in stored.collect()]
+    assert sorted((r["start"], r["n_tokens"], r["ids_crc32"]) for r in digests.collect()) == sorted(expected)
+
+
 def test_sentence_pieces_equal_the_library(docs, empty):
     from sentencepiece import SentencePieceProcessor
 
